@@ -37,7 +37,7 @@ def parse_decimal(c) -> Column:
 def parse_date(c) -> Column:
     """Date of valid yyyy-MM-dd text, else null ('2008-02-30' and 'n/a' are null)."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def is_zero_text(c) -> Column:
