@@ -144,4 +144,45 @@ __all__ = [
     "departures_by_origin_carrier", "departures_by_origin_dest", "arrivals_by_route_carrier",
     "airports_with_on_time_departures", "routes_with_on_time_arrivals",
     "hub_carrier_lookup", "busiest_route_carrier_lookup", "busiest_key",
+    "on_time_summary", "rankings_from_summary",
 ]
+
+
+# Summary keys: everything the five rankings group by.
+SUMMARY_KEYS = ("AirlineId", "DayOfWeek", "Origin", "Dest", "Carrier")
+
+
+def on_time_summary(flights: DataFrame) -> DataFrame:
+    """On-time arrival and departure counts per (AirlineId, DayOfWeek, Origin, Dest, Carrier) text.
+
+    The five rankings are all sums over this summary. Its size is bounded by the
+    number of airline/weekday/route/carrier combinations, not by the number of
+    flights, so one scan and one partially aggregated shuffle of the flights feed
+    all five, and the summary itself is cheap to keep.
+    """
+    return flights.groupBy(*SUMMARY_KEYS).agg(
+        F.count_if(is_zero_text("ArrDelayMinutes")).alias("arrivals"),
+        F.count_if(is_zero_text("DepDelayMinutes")).alias("departures"),
+    ).where((F.col("arrivals") > 0) | (F.col("departures") > 0))
+
+
+def rankings_from_summary(summary: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The five batch rankings computed from :func:`on_time_summary`."""
+    def summed(keys, weight):
+        return (summary.groupBy(*keys).agg(F.sum(weight).alias(COUNT)).where(F.col(COUNT) > 0))
+
+    airlines = summed([F.col("AirlineId").alias("airline_id")], "arrivals")
+    weekdays = summed([parse_whole("DayOfWeek").alias("day_of_week")], "arrivals")
+    return {
+        "top_airlines": top_k(airlines, "airline_id", k),
+        "weekday_ranking": sort_by_count(weekdays, "day_of_week"),
+        "top_carriers_by_airport": top_members_per_group(
+            summary.select(F.col("Origin").alias("airport"), "Carrier", "departures"),
+            ["airport"], "Carrier", "top10carriers", k, weight="departures"),
+        "top_destinations_by_airport": top_members_per_group(
+            summary.select(F.col("Origin").alias("airport"), "Dest", "departures"),
+            ["airport"], "Dest", "top10ontimedest", k, weight="departures"),
+        "top_carriers_by_route": top_members_per_group(
+            summary.select(F.col("Origin").alias("origin"), F.col("Dest").alias("dest"), "Carrier", "arrivals"),
+            ["origin", "dest"], "Carrier", "carriers", k, weight="arrivals"),
+    }

@@ -57,10 +57,16 @@ def top_members_per_group(
     member: str,
     name: str,
     k: int = 10,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Count rows per (keys, member), skipping null keys and members, and list the top ``k``."""
+    """Count rows per (keys, member), skipping null keys and members, and list the top ``k``.
+
+    With ``weight`` the rows are pre-aggregated counts and are summed instead; groups
+    whose total is zero are dropped.
+    """
     cond = F.col(member).isNotNull()
     for key in keys:
         cond = cond & F.col(key).isNotNull()
-    counts = df.where(cond).groupBy(*keys, member).agg(F.count(F.lit(1)).alias(COUNT))
+    total = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = df.where(cond).groupBy(*keys, member).agg(total.alias(COUNT)).where(F.col(COUNT) > 0)
     return ranked_list(top_k_per_group(counts, keys, member, k), keys, member, name)

@@ -10,7 +10,10 @@ from skyrank.operators import punctuality as P
 from skyrank.operators.flights import on_time_arrivals as _arrivals
 from skyrank.operators.flights import on_time_departures as _departures
 from skyrank.operators.flights import project_flight_columns
-from skyrank.sources.tables import raw_flights
+from skyrank.session import scratch_path
+from skyrank.sources.csv import read_csv
+from skyrank.sources.keyed import write_to_store, write_upsert
+from skyrank.sources.tables import raw_flights, read_table
 
 # DuckDB predicates shared by the reference SQL below: text that is a decimal number equal to zero.
 _NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
@@ -194,3 +197,72 @@ def hub_carrier_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def busiest_route_carrier_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """On-time arrivals by carrier on the busiest directed route."""
     return P.busiest_route_carrier_lookup(_flights(spark, folder))
+
+
+# Keys of the three keyed ranking tables.
+AIRPORT_KEYS = ("airport",)
+ROUTE_KEYS = ("origin", "dest")
+
+UPSERT_AIRPORT_RANKINGS_SQL = f"""
+WITH new AS ({TOP_CARRIERS_BY_AIRPORT_SQL})
+SELECT airport, top10carriers FROM new
+UNION ALL
+SELECT * FROM airport_rankings_saved s WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.airport = s.airport)
+"""
+
+UPSERT_ROUTE_RANKINGS_SQL = f"""
+WITH new AS ({TOP_CARRIERS_BY_ROUTE_SQL})
+SELECT origin, dest, carriers FROM new
+UNION ALL
+SELECT * FROM route_rankings_saved s
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.origin = s.origin AND n.dest = s.dest)
+"""
+
+
+def _upsert_into_saved(spark: SparkSession, folder: str, saved: str, new: DataFrame, keys) -> DataFrame:
+    root = scratch_path(spark, saved)
+    return spark.read.parquet(
+        write_upsert(spark, new, keys, root, initial=read_table(spark, folder, saved)))
+
+
+def upsert_airport_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved airport-keyed carrier table after upserting the current rankings (a new snapshot)."""
+    return _upsert_into_saved(spark, folder, "airport_rankings_saved",
+                              top_carriers_by_airport(spark, folder), AIRPORT_KEYS)
+
+
+def upsert_route_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved route-keyed carrier table after upserting the current rankings (a new snapshot)."""
+    return _upsert_into_saved(spark, folder, "route_rankings_saved",
+                              top_carriers_by_route(spark, folder), ROUTE_KEYS)
+
+
+# Keyed tables written by the batch rankings job, with their keys.
+KEYED_RANKINGS = {
+    "top_carriers_by_airport": ("otdperf", AIRPORT_KEYS),
+    "top_destinations_by_airport": ("otdestperf2", AIRPORT_KEYS),
+    "top_carriers_by_route": ("source_destination_airline2", ROUTE_KEYS),
+}
+
+
+def batch_rankings_job(spark: SparkSession, cleaned_path: str, out_root: str | None = None,
+                       k: int = 10, keyspace: str | None = None, store_format: str | None = None,
+                       show: bool = True) -> dict[str, DataFrame]:
+    """Read the cleaned CSV folder once, print two rankings and upsert three into keyed tables.
+
+    The flights are reduced once to :func:`on_time_summary`, which is checkpointed to
+    the shared folder: it is small, it cuts the lineage back to the CSV scan, and all
+    five rankings read it. Keyed tables go to a store connector when ``keyspace`` is
+    given, else to file snapshots under ``out_root``. Returns the five rankings.
+    """
+    summary = P.on_time_summary(project_flight_columns(read_csv(spark, cleaned_path))).checkpoint()
+    results = P.rankings_from_summary(summary, k)
+    if show:
+        results["top_airlines"].show(k, truncate=False)
+        results["weekday_ranking"].show(k, truncate=False)
+    for name, (table, keys) in KEYED_RANKINGS.items():
+        if keyspace:
+            write_to_store(results[name], table, keyspace, **({"fmt": store_format} if store_format else {}))
+        else:
+            write_upsert(spark, results[name], keys, f"{(out_root or scratch_path(spark, 'rankings'))}/{table}")
+    return results

@@ -51,8 +51,13 @@ def write_to_store(df: DataFrame, table: str, keyspace: str, fmt: str = "org.apa
      .mode("append").save())
 
 
-def latest_snapshot(spark: SparkSession, root: str, prefix: str = "batch=") -> str | None:
-    """Path of the newest complete snapshot ``<root>/<prefix><n>`` (with a _SUCCESS marker), or None."""
+def latest_snapshot(spark: SparkSession, root: str, below: int | None = None,
+                    prefix: str = "batch=") -> tuple[str, int] | None:
+    """(path, version) of the newest complete snapshot ``<root>/<prefix><n>``, or None.
+
+    Only folders with a _SUCCESS marker count, so a write cut short by a failure is
+    never read. ``below`` restricts the search to versions smaller than it.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -67,6 +72,39 @@ def latest_snapshot(spark: SparkSession, root: str, prefix: str = "batch=") -> s
             n = int(name[len(prefix):])
         except ValueError:
             continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")) and (best is None or n > best):
+        if below is not None and n >= below:
+            continue
+        if (best is None or n > best) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             best = n
-    return None if best is None else f"{root.rstrip('/')}/{prefix}{best}"
+    return None if best is None else (f"{root.rstrip('/')}/{prefix}{best}", best)
+
+
+def write_upsert(spark: SparkSession, new: DataFrame, keys: Sequence[str], root: str,
+                 version: int | None = None, initial: DataFrame | None = None,
+                 newest_by: str | None = None) -> str:
+    """Upsert ``new`` into the file-backed keyed table under ``root``; return the new snapshot path.
+
+    The table is the newest snapshot below ``version`` (or ``initial`` when there is
+    none). The result goes to ``<root>/batch=<version>``; without ``version`` the next
+    number is used. Writing the same version again from the same input writes the same
+    rows, which makes a replayed streaming micro-batch harmless.
+    """
+    prev = latest_snapshot(spark, root, below=version)
+    saved = spark.read.parquet(prev[0]) if prev else initial
+    if saved is None:
+        merged = new
+    elif newest_by is None:
+        merged = upsert(saved, new, keys)
+    else:
+        merged = upsert_newest(saved, new, keys, newest_by)
+    if version is None:
+        version = prev[1] + 1 if prev else 0
+    out = f"{root.rstrip('/')}/batch={version}"
+    merged.write.mode("overwrite").parquet(out)
+    return out
+
+
+def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of the file-backed keyed table under ``root``, or None if nothing was written."""
+    latest = latest_snapshot(spark, root)
+    return spark.read.parquet(latest[0]) if latest else None
