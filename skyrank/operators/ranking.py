@@ -28,11 +28,11 @@ def top_k_per_group(
 ) -> DataFrame:
     """Keep the best ``k`` members of each key group, numbered 1..k in ``pos``.
 
-    Order is count descending, then member ascending (code-point order); ties at the
+    Order is count descending, then member ascending (code-point order, null last); ties at the
     cut are not extended. The ``row_number <= k`` filter lets Spark insert a partial
     WindowGroupLimit before the shuffle, so at most k rows per group and map task move.
     """
-    w = Window.partitionBy(*keys).orderBy(F.desc(count_col), F.asc(member))
+    w = Window.partitionBy(*keys).orderBy(F.desc(count_col), F.asc_nulls_last(member))
     return counts.withColumn(pos, F.row_number().over(w)).where(F.col(pos) <= k)
 
 
