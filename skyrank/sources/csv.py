@@ -22,8 +22,12 @@ READ_OPTIONS = {
     **CSV_OPTIONS,
     "inferSchema": "false",
     "mode": "FAILFAST",
-    # Column names come from each file's header, so files whose columns are in a
-    # different order are aligned by name rather than silently shifted.
+    # An unquoted empty field is null; a quoted "" is the empty string. Spark's default
+    # null marker "" would turn both into null, so the marker is a character that the
+    # writer never emits on its own.
+    "nullValue": "\u0000",
+    # Every file's header is checked against the column names, so a file whose columns
+    # are in a different order fails the read instead of being silently shifted.
     "enforceSchema": "false",
 }
 
