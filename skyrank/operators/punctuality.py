@@ -12,6 +12,7 @@ from skyrank.functions.parse import is_zero_text, parse_whole
 from skyrank.operators.counts import busiest_key, count_by_keys, distinct_keys, key_lookup
 from skyrank.operators.flights import on_time_arrivals, on_time_departures
 from skyrank.operators.ranking import COUNT, sort_by_count, top_k, top_members_per_group
+from skyrank.session import shared_root
 
 
 def airline_counts(flights: DataFrame) -> DataFrame:
@@ -103,12 +104,14 @@ def routes_with_on_time_arrivals(flights: DataFrame) -> DataFrame:
 
 
 def _carrier_lookup(flights: DataFrame, keys: list[str], on_time) -> DataFrame:
-    # One aggregate feeds both the busiest-key choice and the carrier counts, so the
-    # flights are scanned and shuffled once; Spark reuses the exchange for both branches.
+    # One aggregate feeds both the busiest-key choice and the carrier counts. It holds one
+    # row per (key, carrier), a number bounded by the airports and carriers that exist, and
+    # is checkpointed to the shared folder so the flights are scanned and shuffled once.
+    shared_root(flights.sparkSession)
     per = flights.groupBy(*keys, "Carrier").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(on_time).alias(COUNT),
-    )
+    ).checkpoint(eager=True)
     totals = per.groupBy(*keys).agg(F.sum("rows").alias("rows"))
     chosen = busiest_key_from_totals(totals, keys)
     return sort_by_count(
