@@ -98,10 +98,14 @@ def publish_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_flights_job(spark: SparkSession, cleaned_path: str, topic: str, brokers: str,
-                        fmt: str = "kafka") -> None:
-    """Read the cleaned CSV folder and publish every flight to ``topic`` on ``brokers``."""
+                        fmt: str = "kafka", options: dict | None = None) -> None:
+    """Read the cleaned CSV folder and publish every flight to ``topic`` on ``brokers``.
+
+    ``fmt`` and ``options`` select another sink with the same key/value rows (for
+    example ``parquet`` with a ``path``) where no broker is reachable.
+    """
     write_messages(M.encode_flight_messages(project_flight_columns(read_csv(spark, cleaned_path))),
-                   topic, brokers, fmt)
+                   topic, brokers, fmt, options)
 
 
 def decode_flight_messages(spark: SparkSession, folder: str) -> DataFrame:

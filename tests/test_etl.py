@@ -118,3 +118,21 @@ ORACLES = [
 def test_matches_reference_sql(spark, data_dir, folder, name, sql):
     path = f"{data_dir}/{folder}"
     assert rows(getattr(E, name)(spark, path).collect()) == rows(duck(path).sql(sql).fetchall())
+
+
+def test_clean_publish_decode_chain(spark, workdir):
+    """Raw CSV by year -> cleaned CSV -> published messages -> decoded fields equal the cleaned rows."""
+    raw = golden_raw(spark)
+    write_csv(raw, f"{workdir}/raw/2024")
+    E.clean_flights_job(spark, f"{workdir}/raw", f"{workdir}/clean")
+    with pytest.raises(Exception):
+        E.clean_flights_job(spark, f"{workdir}/raw", f"{workdir}/clean")
+    cleaned = read_csv(spark, f"{workdir}/clean")
+    assert rows(cleaned.collect()) == rows(project_flight_columns(raw).collect())
+    E.publish_flights_job(spark, f"{workdir}/clean", "flights", "unused:9092", fmt="parquet",
+                          options={"path": f"{workdir}/topic"})
+    landed = spark.read.parquet(f"{workdir}/topic").select(
+        F.col("value").cast("binary").alias("value"), F.lit("flights").alias("topic"),
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"))
+    decoded = decode_flight_messages(landed, keep=())
+    assert rows(decoded.collect()) == rows(cleaned.select(*STREAM_FIELDS).collect())
