@@ -24,23 +24,6 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond).select(*keys).distinct()
 
 
-def busiest_key(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
-    """One-row DataFrame with the non-null key combination held by most rows.
-
-    Ties go to the smallest key in code-point order. The result stays a DataFrame so
-    that callers join against it instead of pulling the key to the driver.
-    """
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return (
-        count_by_keys(df.where(cond), keys, name)
-        .orderBy(F.desc(name), *[F.asc(k) for k in keys])
-        .limit(1)
-    )
-
-
 def key_lookup(counts: DataFrame, key_row: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Restrict ``counts`` to the key combination(s) in ``key_row`` (a bounded, tiny frame)."""
     return counts.join(F.broadcast(key_row.select(*keys)), on=list(keys), how="left_semi")

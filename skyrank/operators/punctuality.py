@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.functions.parse import is_zero_text, parse_whole
-from skyrank.operators.counts import busiest_key, count_by_keys, distinct_keys, key_lookup
+from skyrank.operators.counts import count_by_keys, distinct_keys, key_lookup
 from skyrank.operators.flights import on_time_arrivals, on_time_departures
 from skyrank.operators.ranking import COUNT, sort_by_count, top_k, top_members_per_group
 from skyrank.session import shared_root
@@ -146,7 +146,7 @@ __all__ = [
     "top_carriers_by_airport", "top_destinations_by_airport", "top_carriers_by_route",
     "departures_by_origin_carrier", "departures_by_origin_dest", "arrivals_by_route_carrier",
     "airports_with_on_time_departures", "routes_with_on_time_arrivals",
-    "hub_carrier_lookup", "busiest_route_carrier_lookup", "busiest_key",
+    "hub_carrier_lookup", "busiest_route_carrier_lookup", "busiest_key_from_totals",
     "on_time_summary", "rankings_from_summary",
 ]
 

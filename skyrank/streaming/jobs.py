@@ -41,14 +41,18 @@ def weekday_ranking(spark: SparkSession, messages: DataFrame, root: str, duratio
 
 
 def top_carriers_by_airport(spark: SparkSession, messages: DataFrame, root: str,
-                            duration: str = "60 seconds", k: int = 10) -> tuple[DataFrame, DataFrame]:
+                            duration: str = "60 seconds", k: int = 10,
+                            watermark: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Per window and airport the carrier list, and the airport-keyed table of latest-window lists.
 
-    Each micro-batch ranks the complete windowed counts, writes the per-window lists
-    and upserts every airport's newest list into the keyed table; an older window
-    never replaces a newer one.
+    Each micro-batch ranks the windowed counts, writes the per-window lists and upserts
+    every airport's newest list into the keyed table; an older window never replaces a
+    newer one. Without ``watermark`` the counts run in complete mode and every batch
+    re-ranks all windows. With it, windows are ranked once, when the watermark closes
+    them, and their state is evicted, so state and work per batch stay bounded on a long
+    run; windows still open when the input ends are not ranked.
     """
-    counts = S.airport_carrier_window_counts(messages, duration)
+    counts = S.airport_carrier_window_counts(messages, duration, watermark=watermark)
     lists_root, keyed_root = f"{root}/lists", f"{root}/keyed"
 
     def write(batch, batch_id):
@@ -60,7 +64,11 @@ def top_carriers_by_airport(spark: SparkSession, messages: DataFrame, root: str,
         finally:
             lists.unpersist()
 
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sink=write))
+    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sink=write,
+                                   mode="append" if watermark else "complete"))
+    if watermark:
+        # Append mode delivers each window once, so the lists are the union of all batches.
+        return spark.read.parquet(f"{lists_root}/batch=*"), _final(spark, keyed_root)
     return _final(spark, lists_root), _final(spark, keyed_root)
 
 
@@ -108,13 +116,15 @@ def watermarked_airline_counts(spark: SparkSession, messages: DataFrame, root: s
 
 
 def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, timeout_seconds: float = 900,
-                           console: bool = True, k: int = 10, processing_time: str = "10 seconds"):
+                           console: bool = True, k: int = 10, processing_time: str = "10 seconds",
+                           watermark: str | None = None):
     """Keep the five rankings current for a bounded run.
 
     The airline and weekday rankings print the complete sorted tables on the console
     (or to ``root`` when ``console`` is false); the three list rankings are upserted
     into keyed tables under ``root``. All queries run side by side until
-    ``timeout_seconds``, then stop. Returns the stopped queries.
+    ``timeout_seconds``, then stop. With ``watermark`` the per-window airport lists are
+    ranked once per closed window and their state is evicted. Returns the stopped queries.
     """
     def leaderboard(counts, name):
         sink = None if console else S.snapshot_writer(spark, f"{root}/{name}")
@@ -128,9 +138,9 @@ def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, tim
     queries = [
         leaderboard(S.airline_window_counts(messages_factory(), "1800 seconds"), "airline_ranking"),
         leaderboard(S.weekday_window_counts(messages_factory(), "4 seconds"), "weekday_ranking"),
-        S.start_complete(S.airport_carrier_window_counts(messages_factory(), "60 seconds"),
+        S.start_complete(S.airport_carrier_window_counts(messages_factory(), "60 seconds", watermark=watermark),
                          f"{root}/checkpoints/carriers_by_airport", sink=carriers_by_airport,
-                         processing_time=processing_time),
+                         processing_time=processing_time, mode="append" if watermark else "complete"),
         S.start_complete(S.airport_destination_counts(messages_factory()),
                          f"{root}/checkpoints/destinations_by_airport",
                          sink=S.keyed_writer(spark, f"{root}/otdestperf_tasks2", ["airport"],

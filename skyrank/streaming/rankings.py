@@ -72,10 +72,16 @@ def weekday_window_counts(messages: DataFrame, duration: str = "4 seconds",
 
 
 def airport_carrier_window_counts(messages: DataFrame, duration: str = "60 seconds",
-                                  time_col: str | None = "timestamp") -> DataFrame:
-    """On-time departures per window, origin airport and carrier; null airports or carriers skipped."""
+                                  time_col: str | None = "timestamp", watermark: str | None = None) -> DataFrame:
+    """On-time departures per window, origin airport and carrier; null airports or carriers skipped.
+
+    With ``watermark`` (a delay such as ``"2 hours"``) the counts are on message time and
+    a window's state is dropped once the watermark passes its end.
+    """
     flights = on_time_departures(decoded_flights(messages, time_col or "timestamp"))
     flights = flights.where(F.col("Origin").isNotNull() & F.col("Carrier").isNotNull())
+    if watermark:
+        flights = flights.withWatermark(time_col or "timestamp", watermark)
     return tumbling_counts(flights.withColumnRenamed("Origin", "airport"), ["airport", "Carrier"], duration, time_col)
 
 
@@ -153,15 +159,17 @@ def keyed_writer(spark: SparkSession, root: str, keys: Sequence[str],
 
 def start_complete(counts: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
                    fmt: str = "console", query_name: str | None = None, sort: bool = False,
-                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                   available_now: bool = True, processing_time: str | None = None,
+                   mode: str = "complete") -> StreamingQuery:
     """Start a complete-mode query: every trigger re-emits the whole (optionally sorted) count table.
 
     With ``sink`` the table goes to that ``foreachBatch`` function, else to format ``fmt``
-    (``console`` prints it). Progress and state live in ``checkpoint``.
+    (``console`` prints it). Progress and state live in ``checkpoint``. ``mode="append"``
+    suits watermarked windows: each closed window's counts are delivered exactly once.
     """
     if sort:
         counts = counts.orderBy(F.desc(COUNT))
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.foreachBatch(sink) if sink else writer.format(fmt)

@@ -81,3 +81,19 @@ def test_watermark_emits_closed_windows_once(spark, landed, workdir):
     keyed = out.groupBy("window_start", "airline_id").count()
     assert keyed.where("count > 1").count() == 0
     assert out.count() > 0
+
+
+def test_watermarked_lists_equal_complete_lists_for_closed_windows(spark, workdir):
+    # Land the messages in time order, one file per third of the hour, so none is late.
+    folder = f"{workdir}/ordered"
+    df = spark.createDataFrame(_messages(), MESSAGE_SCHEMA)
+    for lo, hi in [(0, 80), (80, 160), (160, 240)]:
+        df.where(f"offset >= {lo} AND offset < {hi}").coalesce(1).write.mode("append").parquet(folder)
+    complete, _ = jobs.top_carriers_by_airport(spark, stream_landed_messages(spark, folder, 1), f"{workdir}/c")
+    closed, keyed = jobs.top_carriers_by_airport(spark, stream_landed_messages(spark, folder, 1), f"{workdir}/w",
+                                                 watermark="0 seconds")
+    assert closed.count() > 0
+    assert rows(closed.collect()) == rows(complete.join(closed.select("window_start"), "window_start", "left_semi")
+                                          .distinct().collect())
+    latest = closed.groupBy("airport").agg(F.max("window_start").alias("window_start"))
+    assert rows(keyed.select("airport", "window_start").collect()) == rows(latest.collect())
