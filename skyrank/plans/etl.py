@@ -97,7 +97,7 @@ def publish_flights(spark: SparkSession, folder: str) -> DataFrame:
     return M.encode_flight_messages(project_flight_columns(raw_flights(spark, folder)))
 
 
-def publish_flights_job(spark: SparkSession, cleaned_path: str, topic: str, brokers: str,
+def publish_flights_job(spark: SparkSession, cleaned_path: str, topic: str, brokers: str | None = None,
                         fmt: str = "kafka", options: dict | None = None) -> None:
     """Read the cleaned CSV folder and publish every flight to ``topic`` on ``brokers``.
 

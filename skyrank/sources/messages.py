@@ -11,24 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from skyrank.schema import MESSAGE_SCHEMA
 
 
-def write_messages(messages: DataFrame, topic: str, brokers: str, fmt: str = "kafka",
+def configured_brokers(spark: SparkSession, brokers: str | None = None) -> str:
+    """``brokers`` if given, else the session's ``spark.kafka.broker`` setting."""
+    found = brokers or spark.sparkContext.getConf().get("spark.kafka.broker", None)
+    if not found:
+        raise ValueError("pass brokers or set spark.kafka.broker")
+    return found
+
+
+def write_messages(messages: DataFrame, topic: str, brokers: str | None = None, fmt: str = "kafka",
                    options: dict | None = None) -> None:
-    """Batch-write ``key``/``value`` rows as messages to ``topic`` on ``brokers``."""
+    """Batch-write ``key``/``value`` rows as messages to ``topic`` on ``brokers`` (or the configured ones)."""
     (messages.select("key", "value").write.format(fmt)
-     .option("kafka.bootstrap.servers", brokers).option("topic", topic)
+     .option("kafka.bootstrap.servers", configured_brokers(messages.sparkSession, brokers)).option("topic", topic)
      .options(**(options or {})).save())
 
 
-def read_messages(spark: SparkSession, topic: str, brokers: str, options: dict | None = None) -> DataFrame:
+def read_messages(spark: SparkSession, topic: str, brokers: str | None = None,
+                  options: dict | None = None) -> DataFrame:
     """The whole topic as a batch DataFrame, from the earliest to the latest offset."""
-    return (spark.read.format("kafka").option("kafka.bootstrap.servers", brokers)
+    return (spark.read.format("kafka").option("kafka.bootstrap.servers", configured_brokers(spark, brokers))
             .option("subscribe", topic).option("startingOffsets", "earliest")
             .option("endingOffsets", "latest").options(**(options or {})).load())
 
 
-def stream_messages(spark: SparkSession, topic: str, brokers: str, options: dict | None = None) -> DataFrame:
-    """The topic as a stream, starting from the earliest offset."""
-    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+def stream_messages(spark: SparkSession, topic: str, brokers: str | None = None,
+                    options: dict | None = None) -> DataFrame:
+    """The topic as a stream, starting from the earliest offset.
+
+    Pass ``maxOffsetsPerTrigger`` in ``options`` to bound the size of a micro-batch.
+    """
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", configured_brokers(spark, brokers))
             .option("subscribe", topic).option("startingOffsets", "earliest")
             .options(**(options or {})).load())
 

@@ -21,22 +21,27 @@ def _final(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airline_ranking(spark: SparkSession, messages: DataFrame, root: str,
-                    duration: str = "1800 seconds", k: int | None = None) -> DataFrame:
+                    duration: str = "1800 seconds", k: int | None = None,
+                    timeout_seconds: float | None = None) -> DataFrame:
     """Per window and airline id, on-time arrivals; with ``k``, only each window's top ``k``.
 
-    Returns the final complete table, sorted by count descending.
+    Every trigger writes the complete table sorted by count (or the per-window top ``k``,
+    cut inside the micro-batch). The run ends when the available messages are consumed
+    or after ``timeout_seconds``. Returns the final table, sorted by count descending.
     """
     counts = S.airline_window_counts(messages, duration)
     transform = (lambda b: S.top_airlines_per_window(b, k)) if k else None
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint",
-                                   sink=S.snapshot_writer(spark, f"{root}/table", transform)))
+    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sort=not k,
+                                   sink=S.snapshot_writer(spark, f"{root}/table", transform)), timeout_seconds)
     return _final(spark, f"{root}/table").orderBy(F.desc(COUNT), F.asc_nulls_last("airline_id"))
 
 
-def weekday_ranking(spark: SparkSession, messages: DataFrame, root: str, duration: str = "4 seconds") -> DataFrame:
-    """Per window and weekday, on-time arrivals; the final complete table sorted by count."""
+def weekday_ranking(spark: SparkSession, messages: DataFrame, root: str, duration: str = "4 seconds",
+                    timeout_seconds: float | None = None) -> DataFrame:
+    """Per window and weekday, on-time arrivals; every trigger writes the complete table sorted by count."""
     counts = S.weekday_window_counts(messages, duration)
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sink=S.snapshot_writer(spark, f"{root}/table")))
+    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sort=True,
+                                   sink=S.snapshot_writer(spark, f"{root}/table")), timeout_seconds)
     return _final(spark, f"{root}/table").orderBy(F.desc(COUNT), F.asc_nulls_last("day_of_week"))
 
 
