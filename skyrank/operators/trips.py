@@ -116,3 +116,26 @@ def one_trip_per_key(trips: DataFrame, keys: Sequence[str] = ("x", "y", "z", "dt
     best = F.min(F.struct("x_y_flight", "y_z_flight", "arr_delay")).alias("best")
     return trips.groupBy(*keys).agg(best).select(
         *keys, "best.arr_delay", "best.x_y_flight", "best.y_z_flight")
+
+
+# Spark SQL over the two leg views registered by :func:`register_leg_views`: each view holds
+# the per-(route, date) minimum-delay legs of its side, so the join yields the answers directly.
+BEST_TRIPS_OVER_VIEWS_SQL = """
+SELECT DISTINCT a.origin AS x, a.dest AS y, b.dest AS z, date_format(a.flight_date, 'dd/MM') AS dt,
+       a.arr_delay + b.arr_delay AS arr_delay, a.flight_label AS x_y_flight, b.flight_label AS y_z_flight
+FROM first_legs a
+JOIN second_legs b ON b.origin = a.dest AND b.flight_date = date_add(a.flight_date, {gap_days})
+"""
+
+
+def register_leg_views(legs: DataFrame, cutoff: int = 1200) -> None:
+    """Register ``first_legs`` and ``second_legs`` temp views of reduced trip legs for SQL users."""
+    legs = trip_legs(legs)
+    _reduced(legs.where(F.col("dep_time") <= cutoff), []).createOrReplaceTempView("first_legs")
+    _reduced(legs.where(F.col("dep_time") >= cutoff), []).createOrReplaceTempView("second_legs")
+
+
+def best_two_leg_trips_sql(legs: DataFrame, gap_days: int = 2, cutoff: int = 1200) -> DataFrame:
+    """:func:`best_two_leg_trips` written as Spark SQL over the leg views; same plan, same rows."""
+    register_leg_views(legs, cutoff)
+    return legs.sparkSession.sql(BEST_TRIPS_OVER_VIEWS_SQL.format(gap_days=int(gap_days)))

@@ -6,7 +6,8 @@ from skyrank.operators import legs as L
 from skyrank.operators import trips as T
 from skyrank.operators.flights import project_flight_columns
 from skyrank.session import scratch_path
-from skyrank.sources.keyed import upsert, write_snapshot
+from skyrank.sources.csv import read_one_year
+from skyrank.sources.keyed import upsert, write_snapshot, write_to_store, write_upsert
 from skyrank.sources.tables import raw_flights, read_table
 
 TRIP_YEAR = "2008"
@@ -174,3 +175,23 @@ def store_best_two_leg_trips(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "trips")
     write_snapshot(merged, out)
     return spark.read.parquet(out)
+
+
+def best_two_leg_trips_job(spark: SparkSession, raw_root: str, year: str | int = TRIP_YEAR,
+                           keyed_root: str | None = None, keyspace: str | None = None,
+                           store_format: str | None = None) -> DataFrame:
+    """Read one year's raw flight CSVs (``raw_root/<year>/*.csv``), find the best trips and store them.
+
+    The trip table is keyed by (x, y, z, dt) with one row per key (the tied row with the
+    smallest flight labels). It goes to a store connector when ``keyspace`` is given
+    (table ``x_y_z_tbl``), else to a new file snapshot under ``keyed_root``.
+    Returns the trips with all ties.
+    """
+    legs = L.flight_legs(project_flight_columns(read_one_year(spark, raw_root, year)))
+    found = T.best_two_leg_trips(legs, GAP_DAYS, CUTOFF)
+    per_key = T.one_trip_per_key(found, TRIP_KEYS)
+    if keyspace:
+        write_to_store(per_key, "x_y_z_tbl", keyspace, **({"fmt": store_format} if store_format else {}))
+    elif keyed_root:
+        write_upsert(spark, per_key, TRIP_KEYS, keyed_root)
+    return found

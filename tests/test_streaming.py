@@ -97,3 +97,16 @@ def test_watermarked_lists_equal_complete_lists_for_closed_windows(spark, workdi
                                           .distinct().collect())
     latest = closed.groupBy("airport").agg(F.max("window_start").alias("window_start"))
     assert rows(keyed.select("airport", "window_start").collect()) == rows(latest.collect())
+
+
+def test_restart_with_more_input_continues_counts(spark, workdir):
+    folder, root = f"{workdir}/grow", f"{workdir}/grow-run"
+    df = spark.createDataFrame(_messages(), MESSAGE_SCHEMA)
+    df.where("offset < 120").coalesce(1).write.mode("append").parquet(folder)
+    S.bounded_run(jobs.route_ranking_query(spark, stream_landed_messages(spark, folder, 1), root))
+    first = P.top_carriers_by_route(decode_flight_messages(df.where("offset < 120")))
+    assert rows(read_keyed(spark, f"{root}/keyed").collect()) == rows(first.collect())
+    df.where("offset >= 120").coalesce(1).write.mode("append").parquet(folder)
+    S.bounded_run(jobs.route_ranking_query(spark, stream_landed_messages(spark, folder, 1), root))
+    assert rows(read_keyed(spark, f"{root}/keyed").collect()) == rows(
+        P.top_carriers_by_route(decode_flight_messages(df)).collect())

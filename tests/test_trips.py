@@ -95,3 +95,20 @@ def test_store_keeps_one_row_per_key_and_saved_nulls(spark, data_dir):
     untouched = saved.join(P.best_two_leg_trips(spark, path).select("x", "y", "z", "dt"),
                            ["x", "y", "z", "dt"], "left_anti")
     assert untouched.exceptAll(out).count() == 0
+
+
+def test_sql_over_leg_views_equals_dataframe_plan(spark, data_dir):
+    legs = L.flight_legs(L.year_rows(project_flight_columns(
+        spark.read.parquet(f"{data_dir}/sf0.01/ontime_raw.parquet")), "2008"))
+    assert rows(T.best_two_leg_trips_sql(legs).collect()) == rows(T.best_two_leg_trips(legs).collect())
+
+
+def test_year_folder_job_stores_one_row_per_key(spark, workdir):
+    from skyrank.sources.csv import write_csv
+    from skyrank.sources.keyed import read_keyed
+    write_csv(golden_raw(spark), f"{workdir}/raw/2024")
+    found = P.best_two_leg_trips_job(spark, f"{workdir}/raw", 2024, keyed_root=f"{workdir}/trips")
+    assert found.count() == 4
+    stored = rows(read_keyed(spark, f"{workdir}/trips").collect())
+    assert stored == rows([("BOS", "ORD", "BOS", "28/02", -5.0, "AA10", "AA13"),
+                           ("BOS", "ORD", "SFO", "28/02", -2.0, "AA10", "UA21")])
