@@ -3,6 +3,8 @@
 Each job takes a streaming DataFrame of messages in the Kafka source schema (from
 :func:`skyrank.sources.messages.stream_messages` or landed files) and a work root
 on the shared file system holding its checkpoint and its output tables.
+``state_partitions`` sizes the state store of the streaming aggregation; it is fixed
+when a query first starts and kept in its checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ def _final(spark: SparkSession, root: str) -> DataFrame:
 
 def airline_ranking(spark: SparkSession, messages: DataFrame, root: str,
                     duration: str = "1800 seconds", k: int | None = None,
-                    timeout_seconds: float | None = None) -> DataFrame:
+                    timeout_seconds: float | None = None, state_partitions: int | None = None) -> DataFrame:
     """Per window and airline id, on-time arrivals; with ``k``, only each window's top ``k``.
 
     Every trigger writes the complete table sorted by count (or the per-window top ``k``,
@@ -32,22 +34,39 @@ def airline_ranking(spark: SparkSession, messages: DataFrame, root: str,
     counts = S.airline_window_counts(messages, duration)
     transform = (lambda b: S.top_airlines_per_window(b, k)) if k else None
     S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sort=not k,
-                                   sink=S.snapshot_writer(spark, f"{root}/table", transform)), timeout_seconds)
+                                   sink=S.snapshot_writer(spark, f"{root}/table", transform),
+                                   state_partitions=state_partitions), timeout_seconds)
     return _final(spark, f"{root}/table").orderBy(F.desc(COUNT), F.asc_nulls_last("airline_id"))
 
 
 def weekday_ranking(spark: SparkSession, messages: DataFrame, root: str, duration: str = "4 seconds",
-                    timeout_seconds: float | None = None) -> DataFrame:
+                    timeout_seconds: float | None = None, state_partitions: int | None = None) -> DataFrame:
     """Per window and weekday, on-time arrivals; every trigger writes the complete table sorted by count."""
     counts = S.weekday_window_counts(messages, duration)
     S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sort=True,
-                                   sink=S.snapshot_writer(spark, f"{root}/table")), timeout_seconds)
+                                   sink=S.snapshot_writer(spark, f"{root}/table"),
+                                   state_partitions=state_partitions), timeout_seconds)
     return _final(spark, f"{root}/table").orderBy(F.desc(COUNT), F.asc_nulls_last("day_of_week"))
 
 
+def airport_lists_writer(spark: SparkSession, lists_root: str | None, keyed_root: str, k: int = 10):
+    """``foreachBatch`` function: rank windowed counts, write per-window lists, upsert newest lists."""
+    def write(batch, batch_id):
+        lists = S.carrier_lists_per_window(batch, k).persist()
+        try:
+            if lists_root:
+                S.snapshot_writer(spark, lists_root)(lists, batch_id)
+            S.keyed_writer(spark, keyed_root, ["airport"], S.latest_window_lists,
+                           newest_by="window_start")(lists, batch_id)
+        finally:
+            lists.unpersist()
+    return write
+
+
 def top_carriers_by_airport(spark: SparkSession, messages: DataFrame, root: str,
                             duration: str = "60 seconds", k: int = 10,
-                            watermark: str | None = None) -> tuple[DataFrame, DataFrame]:
+                            watermark: str | None = None,
+                            state_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Per window and airport the carrier list, and the airport-keyed table of latest-window lists.
 
     Each micro-batch ranks the windowed counts, writes the per-window lists and upserts
@@ -59,106 +78,118 @@ def top_carriers_by_airport(spark: SparkSession, messages: DataFrame, root: str,
     """
     counts = S.airport_carrier_window_counts(messages, duration, watermark=watermark)
     lists_root, keyed_root = f"{root}/lists", f"{root}/keyed"
-
-    def write(batch, batch_id):
-        lists = S.carrier_lists_per_window(batch, k).persist()
-        try:
-            S.snapshot_writer(spark, lists_root)(lists, batch_id)
-            S.keyed_writer(spark, keyed_root, ["airport"], S.latest_window_lists,
-                           newest_by="window_start")(lists, batch_id)
-        finally:
-            lists.unpersist()
-
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sink=write,
-                                   mode="append" if watermark else "complete"))
+    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint",
+                                   sink=airport_lists_writer(spark, lists_root, keyed_root, k),
+                                   mode="append" if watermark else "complete",
+                                   state_partitions=state_partitions))
     if watermark:
         # Append mode delivers each window once, so the lists are the union of all batches.
         return spark.read.parquet(f"{lists_root}/batch=*"), _final(spark, keyed_root)
     return _final(spark, lists_root), _final(spark, keyed_root)
 
 
-def top_destinations_by_airport(spark: SparkSession, messages: DataFrame, root: str, k: int = 10) -> DataFrame:
+def top_destinations_by_airport(spark: SparkSession, messages: DataFrame, root: str, k: int = 10,
+                                state_partitions: int | None = None) -> DataFrame:
     """The airport-keyed destination table after the stream: running counts, top ``k`` per airport."""
     counts = S.airport_destination_counts(messages)
     sink = S.keyed_writer(spark, f"{root}/keyed", ["airport"], lambda b: S.destination_lists(b, k))
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sink=sink))
+    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sink=sink, state_partitions=state_partitions))
     return _final(spark, f"{root}/keyed")
 
 
 def route_ranking_query(spark: SparkSession, messages: DataFrame, root: str, k: int = 10,
-                        processing_time: str | None = None):
+                        processing_time: str | None = None, state_partitions: int | None = None):
     """Start the running route ranking (counts in state, lists upserted per micro-batch)."""
     counts = S.route_carrier_counts(messages)
     sink = S.keyed_writer(spark, f"{root}/keyed", ["origin", "dest"], lambda b: S.route_carrier_lists(b, k))
-    return S.start_complete(counts, f"{root}/checkpoint", sink=sink, processing_time=processing_time)
+    return S.start_complete(counts, f"{root}/checkpoint", sink=sink, processing_time=processing_time,
+                            state_partitions=state_partitions)
 
 
-def top_carriers_by_route(spark: SparkSession, messages: DataFrame, root: str, k: int = 10) -> DataFrame:
+def top_carriers_by_route(spark: SparkSession, messages: DataFrame, root: str, k: int = 10,
+                          state_partitions: int | None = None) -> DataFrame:
     """The route-keyed carrier table after the stream."""
-    S.bounded_run(route_ranking_query(spark, messages, root, k))
+    S.bounded_run(route_ranking_query(spark, messages, root, k, state_partitions=state_partitions))
     return _final(spark, f"{root}/keyed")
 
 
 def top_carriers_by_route_with_restart(spark: SparkSession, messages_factory, root: str, k: int = 10,
-                                       stop_after: int = 1) -> DataFrame:
+                                       stop_after: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Run the route ranking, stop it after ``stop_after`` micro-batches, restart it from its
     checkpoint and run it to the end. ``messages_factory()`` opens the message stream.
 
     Progress and counts come back from the checkpoint, so every message is counted once.
     """
-    first = route_ranking_query(spark, messages_factory(), root, k, processing_time="2 seconds")
+    first = route_ranking_query(spark, messages_factory(), root, k, processing_time="2 seconds",
+                                state_partitions=state_partitions)
     S.stop_after_batches(first, stop_after)
     S.bounded_run(route_ranking_query(spark, messages_factory(), root, k))
     return _final(spark, f"{root}/keyed")
 
 
 def watermarked_airline_counts(spark: SparkSession, messages: DataFrame, root: str,
-                               duration: str = "1800 seconds", delay: str = "2 hours") -> DataFrame:
+                               duration: str = "1800 seconds", delay: str = "2 hours",
+                               state_partitions: int | None = None) -> DataFrame:
     """Closed windows of on-time arrivals per airline, each written once (append mode)."""
     S.bounded_run(S.start_watermarked_airline_counts(messages, f"{root}/table", f"{root}/checkpoint",
-                                                     duration, delay))
+                                                     duration, delay, state_partitions=state_partitions))
     return spark.read.parquet(f"{root}/table")
 
 
+KEYED_STREAM_TABLES = ("otdperf_tasks2", "otdestperf_tasks2", "source_destination_airline2_tasks2")
+
+
 def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, timeout_seconds: float = 900,
                            console: bool = True, k: int = 10, processing_time: str = "10 seconds",
-                           watermark: str | None = None):
+                           watermark: str | None = None, available_now: bool = False,
+                           state_partitions: int | None = None):
     """Keep the five rankings current for a bounded run.
 
     The airline and weekday rankings print the complete sorted tables on the console
     (or to ``root`` when ``console`` is false); the three list rankings are upserted
-    into keyed tables under ``root``. All queries run side by side until
-    ``timeout_seconds``, then stop. With ``watermark`` the per-window airport lists are
-    ranked once per closed window and their state is evicted. Returns the stopped queries.
+    into keyed tables under ``root`` (named in :data:`KEYED_STREAM_TABLES`). The queries
+    run side by side with a ``processing_time`` trigger until ``timeout_seconds``, then
+    stop; with ``available_now`` each consumes the messages present at start and ends on
+    its own (``timeout_seconds`` still bounds the run). With ``watermark`` the per-window
+    airport lists are ranked once per closed window and their state is evicted.
+    Returns the queries.
     """
+    trigger = {"available_now": True} if available_now else {"processing_time": processing_time}
+
     def leaderboard(counts, name):
         sink = None if console else S.snapshot_writer(spark, f"{root}/{name}")
         return S.start_complete(counts, f"{root}/checkpoints/{name}", sink=sink, fmt="console",
-                                query_name=name, sort=True, processing_time=processing_time)
-
-    def carriers_by_airport(batch, batch_id):
-        S.keyed_writer(spark, f"{root}/otdperf_tasks2", ["airport"], S.latest_window_lists,
-                       newest_by="window_start")(S.carrier_lists_per_window(batch, k), batch_id)
+                                query_name=name, sort=True, state_partitions=state_partitions, **trigger)
 
+    airport_tables, dest_table, route_table = KEYED_STREAM_TABLES
     queries = [
         leaderboard(S.airline_window_counts(messages_factory(), "1800 seconds"), "airline_ranking"),
         leaderboard(S.weekday_window_counts(messages_factory(), "4 seconds"), "weekday_ranking"),
         S.start_complete(S.airport_carrier_window_counts(messages_factory(), "60 seconds", watermark=watermark),
-                         f"{root}/checkpoints/carriers_by_airport", sink=carriers_by_airport,
-                         processing_time=processing_time, mode="append" if watermark else "complete"),
+                         f"{root}/checkpoints/carriers_by_airport",
+                         sink=airport_lists_writer(spark, None, f"{root}/{airport_tables}", k),
+                         mode="append" if watermark else "complete", state_partitions=state_partitions,
+                         **trigger),
         S.start_complete(S.airport_destination_counts(messages_factory()),
                          f"{root}/checkpoints/destinations_by_airport",
-                         sink=S.keyed_writer(spark, f"{root}/otdestperf_tasks2", ["airport"],
+                         sink=S.keyed_writer(spark, f"{root}/{dest_table}", ["airport"],
                                              lambda b: S.destination_lists(b, k)),
-                         processing_time=processing_time),
+                         state_partitions=state_partitions, **trigger),
         S.start_complete(S.route_carrier_counts(messages_factory()),
                          f"{root}/checkpoints/carriers_by_route",
-                         sink=S.keyed_writer(spark, f"{root}/source_destination_airline2_tasks2",
-                                             ["origin", "dest"], lambda b: S.route_carrier_lists(b, k)),
-                         processing_time=processing_time),
+                         sink=S.keyed_writer(spark, f"{root}/{route_table}", ["origin", "dest"],
+                                             lambda b: S.route_carrier_lists(b, k)),
+                         state_partitions=state_partitions, **trigger),
     ]
-    spark.streams.awaitAnyTermination(timeout_seconds)
+    if available_now:
+        for q in queries:
+            q.awaitTermination(timeout_seconds)
+    else:
+        spark.streams.awaitAnyTermination(timeout_seconds)
     for q in queries:
         if q.isActive:
             q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
     return queries

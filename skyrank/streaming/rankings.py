@@ -157,15 +157,34 @@ def keyed_writer(spark: SparkSession, root: str, keys: Sequence[str],
     return write
 
 
+def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with ``state_partitions`` shuffle (and state store) partitions.
+
+    A streaming query copies the session settings when it starts and records the
+    partition count in its checkpoint, so the setting is applied around ``start`` only
+    and the caller's session is left as it was.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_complete(counts: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
                    fmt: str = "console", query_name: str | None = None, sort: bool = False,
                    available_now: bool = True, processing_time: str | None = None,
-                   mode: str = "complete") -> StreamingQuery:
+                   mode: str = "complete", state_partitions: int | None = None) -> StreamingQuery:
     """Start a complete-mode query: every trigger re-emits the whole (optionally sorted) count table.
 
     With ``sink`` the table goes to that ``foreachBatch`` function, else to format ``fmt``
     (``console`` prints it). Progress and state live in ``checkpoint``. ``mode="append"``
     suits watermarked windows: each closed window's counts are delivered exactly once.
+    ``state_partitions`` sizes the state store (default: the session's shuffle partitions).
     """
     if sort:
         counts = counts.orderBy(F.desc(COUNT))
@@ -177,7 +196,7 @@ def start_complete(counts: DataFrame, checkpoint: str, sink: Callable[[DataFrame
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_partitions(writer, counts.sparkSession, state_partitions)
 
 
 def bounded_run(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
@@ -205,7 +224,8 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_seconds: flo
 
 def start_watermarked_airline_counts(messages: DataFrame, path: str, checkpoint: str,
                                      duration: str = "1800 seconds", delay: str = "2 hours",
-                                     fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+                                     fmt: str = "parquet", available_now: bool = True,
+                                     state_partitions: int | None = None) -> StreamingQuery:
     """Windowed on-time arrivals per airline on message time, emitted once per window when it closes.
 
     The watermark trails the newest message time by ``delay``; a window is written in
@@ -219,4 +239,4 @@ def start_watermarked_airline_counts(messages: DataFrame, path: str, checkpoint:
               .option("path", path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_partitions(writer, messages.sparkSession, state_partitions)
