@@ -110,3 +110,19 @@ def test_restart_with_more_input_continues_counts(spark, workdir):
     S.bounded_run(jobs.route_ranking_query(spark, stream_landed_messages(spark, folder, 1), root))
     assert rows(read_keyed(spark, f"{root}/keyed").collect()) == rows(
         P.top_carriers_by_route(decode_flight_messages(df)).collect())
+
+
+def test_combined_job_tables_equal_batch_rankings(spark, landed, workdir):
+    batch, folder = landed
+    root = f"{workdir}/job"
+    jobs.streaming_rankings_job(spark, lambda: stream_landed_messages(spark, folder, 1), root,
+                                timeout_seconds=300, console=False, available_now=True, state_partitions=4)
+    flights = decode_flight_messages(batch)
+    airport_table, dest_table, route_table = jobs.KEYED_STREAM_TABLES
+    assert rows(read_keyed(spark, f"{root}/{route_table}").collect()) == rows(
+        P.top_carriers_by_route(flights).collect())
+    assert rows(read_keyed(spark, f"{root}/{dest_table}").collect()) == rows(
+        P.top_destinations_by_airport(flights).collect())
+    airline = read_keyed(spark, f"{root}/airline_ranking")
+    assert airline.groupBy().sum("on_time_count").first()[0] == P.on_time_arrivals(flights).count()
+    assert read_keyed(spark, f"{root}/{airport_table}").count() == P.top_carriers_by_airport(flights).count()
