@@ -80,16 +80,19 @@ def parse_failures(flights: DataFrame) -> DataFrame:
         + [(c, parse_date(c)) for c in DATE_COLUMNS]
     )
     checked = [c for c, _ in checks]
+    fails = {c: F.col(c).isNotNull() & parsed.isNull() for c, parsed in checks}
+    any_fail = None
+    for cond in fails.values():
+        any_fail = cond if any_fail is None else any_fail | cond
     triples = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(c).alias("raw_value"),
-            (F.col(c).isNotNull() & parsed.isNull()).alias("failed"),
-        )
-        for c, parsed in checks
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), fails[c].alias("failed"))
+        for c in checked
     ])
+    # Rows that parse cleanly (nearly all) are dropped by a plain predicate before any
+    # array is built; only failing rows are unpivoted.
     return (
         flights.select(*resolve_columns(flights, checked))
+        .where(any_fail)
         .select(F.explode(F.filter(triples, lambda t: t["failed"])).alias("f"))
         .groupBy(F.col("f.column_name").alias("column_name"), F.col("f.raw_value").alias("raw_value"))
         .agg(F.count(F.lit(1)).alias("row_count"))

@@ -30,10 +30,36 @@ def trip_legs(legs: DataFrame) -> DataFrame:
     return usable_legs(legs, require_dep_time=True)
 
 
-def _reduced(legs: DataFrame, by: Sequence[str]) -> DataFrame:
-    keys = [*by, "origin", "dest", "flight_date"]
-    # Departure time is not part of the answer; equal (route, date, label, delay) legs collapse.
-    return best_with_ties(legs, keys).select(*keys, "flight_label", "arr_delay").distinct()
+def _with_sides(legs: DataFrame, cutoff: int) -> DataFrame:
+    """Each leg tagged ``side`` 1 (first leg, departs at or before ``cutoff``) and/or 2 (second
+    leg, departs at or after it); a leg at exactly ``cutoff`` is both."""
+    sides = F.filter(
+        F.array(F.when(F.col("dep_time") <= cutoff, F.lit(1)), F.when(F.col("dep_time") >= cutoff, F.lit(2))),
+        lambda s: s.isNotNull(),
+    )
+    return legs.select("*", F.explode(sides).alias("side"))
+
+
+def best_legs_per_side(legs: DataFrame, cutoff: int = 1200, by: Sequence[str] = ()) -> DataFrame:
+    """Per side and (by..., route, date), the distinct legs of minimum delay, ties kept.
+
+    Both sides come from one scan and one shuffle: the side is part of the window key.
+    Departure time is not part of the answer, so equal (route, date, label, delay) legs collapse.
+    """
+    keys = [*by, "side", "origin", "dest", "flight_date"]
+    return (best_with_ties(_with_sides(trip_legs(legs), cutoff), keys)
+            .select(*keys, "flight_label", "arr_delay").distinct())
+
+
+def one_side(best: DataFrame, side: int) -> DataFrame:
+    """The legs of one side of :func:`best_legs_per_side`.
+
+    The test is written as one CASE over the side and a non-key column (always true for
+    trip legs, whose delay is known), which Catalyst cannot push below the window. Both
+    sides therefore keep an identical subtree, and Spark reuses its shuffle instead of
+    scanning and shuffling the flights a second time.
+    """
+    return best.where(F.when(F.col("side") == side, F.col("arr_delay").isNotNull()).otherwise(F.lit(False)))
 
 
 def best_two_leg_trips(legs: DataFrame, gap_days: int = 2, cutoff: int = 1200,
@@ -43,10 +69,10 @@ def best_two_leg_trips(legs: DataFrame, gap_days: int = 2, cutoff: int = 1200,
     ``legs`` comes from :func:`skyrank.operators.legs.flight_legs`; ``by`` names extra
     columns both legs must share (for example ``year``), added to every key.
     """
-    legs = trip_legs(legs)
     by = list(by)
-    first = _reduced(legs.where(F.col("dep_time") <= cutoff), by).alias("a")
-    second = _reduced(legs.where(F.col("dep_time") >= cutoff), by).alias("b")
+    best = best_legs_per_side(legs, cutoff, by)
+    first = one_side(best, 1).alias("a")
+    second = one_side(best, 2).alias("b")
     cond = [F.col("a.dest") == F.col("b.origin"),
             F.date_add(F.col("a.flight_date"), gap_days) == F.col("b.flight_date")]
     cond += [F.col(f"a.{k}") == F.col(f"b.{k}") for k in by]
@@ -67,15 +93,10 @@ def best_two_leg_trips(legs: DataFrame, gap_days: int = 2, cutoff: int = 1200,
 def _sided(legs: DataFrame, cutoff: int, gap_days: int) -> DataFrame:
     """Each distinct trip leg tagged with its side(s) and the hub/date it connects at.
 
-    A leg at exactly ``cutoff`` is both a first and a second leg. First legs connect at
-    their destination, on their date plus the gap; second legs at their origin, on their date.
+    First legs connect at their destination, on their date plus the gap; second legs at
+    their origin, on their date.
     """
-    legs = trip_legs(legs).distinct()
-    sides = F.filter(
-        F.array(F.when(F.col("dep_time") <= cutoff, F.lit(1)), F.when(F.col("dep_time") >= cutoff, F.lit(2))),
-        lambda s: s.isNotNull(),
-    )
-    return legs.select("*", F.explode(sides).alias("side")).select(
+    return _with_sides(trip_legs(legs).distinct(), cutoff).select(
         "side",
         F.when(F.col("side") == 1, F.col("dest")).otherwise(F.col("origin")).alias("hub"),
         F.when(F.col("side") == 1, F.date_add("flight_date", gap_days)).otherwise(F.col("flight_date"))
@@ -130,9 +151,9 @@ JOIN second_legs b ON b.origin = a.dest AND b.flight_date = date_add(a.flight_da
 
 def register_leg_views(legs: DataFrame, cutoff: int = 1200) -> None:
     """Register ``first_legs`` and ``second_legs`` temp views of reduced trip legs for SQL users."""
-    legs = trip_legs(legs)
-    _reduced(legs.where(F.col("dep_time") <= cutoff), []).createOrReplaceTempView("first_legs")
-    _reduced(legs.where(F.col("dep_time") >= cutoff), []).createOrReplaceTempView("second_legs")
+    best = best_legs_per_side(legs, cutoff)
+    one_side(best, 1).createOrReplaceTempView("first_legs")
+    one_side(best, 2).createOrReplaceTempView("second_legs")
 
 
 def best_two_leg_trips_sql(legs: DataFrame, gap_days: int = 2, cutoff: int = 1200) -> DataFrame:

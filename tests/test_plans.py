@@ -45,3 +45,12 @@ def test_trip_join_is_an_equi_join_on_airport_and_date(spark, data_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin [dest#" in p and "date_add(" in p
+
+
+def test_trip_sides_share_one_scan(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = plan(trips.best_two_leg_trips(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert p.count("FileScan parquet") == 1 and "ReusedExchange" in p
