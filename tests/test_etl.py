@@ -74,6 +74,7 @@ def test_messages_round_trip(spark):
 
 
 def test_escaping(spark):
+    # Made-up carrier text holding a quote, a backslash and control characters.
     df = spark.createDataFrame([("2024", 'a"b\\c\n\té')], "Year string, Carrier string")
     (row,) = encode_flight_messages(df, columns=["Year", "Carrier"]).collect()
     assert row.value == '{"Year":"2024","Carrier":"a\\"b\\\\c\\n\\té"}'

@@ -62,8 +62,8 @@ def frame(spark, data):
                                         "UniqueCarrier string, FlightNum string, ArrDelay string, Year string")
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(leg, min_size=0, max_size=40))
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(leg, min_size=0, max_size=60))
 def test_best_trips_match_brute_force(spark, data):
     df = frame(spark, data).repartition(3)
     got = sorted(tuple(r) for r in T.best_two_leg_trips(L.flight_legs(df)).collect())
