@@ -10,7 +10,7 @@ from skyrank.operators import punctuality as P
 from skyrank.operators.flights import on_time_arrivals as _arrivals
 from skyrank.operators.flights import on_time_departures as _departures
 from skyrank.operators.flights import project_flight_columns
-from skyrank.session import scratch_path
+from skyrank.session import scratch_path, shared_root
 from skyrank.sources.csv import read_csv
 from skyrank.sources.keyed import write_to_store, write_upsert
 from skyrank.sources.tables import raw_flights, read_table
@@ -255,6 +255,7 @@ def batch_rankings_job(spark: SparkSession, cleaned_path: str, out_root: str | N
     five rankings read it. Keyed tables go to a store connector when ``keyspace`` is
     given, else to file snapshots under ``out_root``. Returns the five rankings.
     """
+    shared_root(spark)
     summary = P.on_time_summary(project_flight_columns(read_csv(spark, cleaned_path))).checkpoint()
     results = P.rankings_from_summary(summary, k)
     if show:

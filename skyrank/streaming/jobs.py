@@ -24,19 +24,24 @@ def _final(spark: SparkSession, root: str) -> DataFrame:
 
 def airline_ranking(spark: SparkSession, messages: DataFrame, root: str,
                     duration: str = "1800 seconds", k: int | None = None,
-                    timeout_seconds: float | None = None, state_partitions: int | None = None) -> DataFrame:
+                    timeout_seconds: float | None = None, state_partitions: int | None = None,
+                    watermark: str | None = None) -> DataFrame:
     """Per window and airline id, on-time arrivals; with ``k``, only each window's top ``k``.
 
     Every trigger writes the complete table sorted by count (or the per-window top ``k``,
     cut inside the micro-batch). The run ends when the available messages are consumed
     or after ``timeout_seconds``. Returns the final table, sorted by count descending.
+    With ``watermark``, each window is written once when it closes (append mode) and its
+    state is dropped; the result then holds the closed windows only.
     """
-    counts = S.airline_window_counts(messages, duration)
+    counts = S.airline_window_counts(messages, duration, watermark=watermark)
     transform = (lambda b: S.top_airlines_per_window(b, k)) if k else None
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sort=not k,
+    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sort=not (k or watermark),
                                    sink=S.snapshot_writer(spark, f"{root}/table", transform),
+                                   mode="append" if watermark else "complete",
                                    state_partitions=state_partitions), timeout_seconds)
-    return _final(spark, f"{root}/table").orderBy(F.desc(COUNT), F.asc_nulls_last("airline_id"))
+    table = spark.read.parquet(f"{root}/table/batch=*") if watermark else _final(spark, f"{root}/table")
+    return table.orderBy(F.desc(COUNT), F.asc_nulls_last("airline_id"))
 
 
 def weekday_ranking(spark: SparkSession, messages: DataFrame, root: str, duration: str = "4 seconds",

@@ -56,17 +56,21 @@ def running_counts(flights: DataFrame, keys: Sequence[str]) -> DataFrame:
 # -- the five counted streams ------------------------------------------------------
 
 
+def _watermarked(flights: DataFrame, time_col: str | None, watermark: str | None) -> DataFrame:
+    return flights.withWatermark(time_col or "timestamp", watermark) if watermark else flights
+
+
 def airline_window_counts(messages: DataFrame, duration: str = "1800 seconds",
-                          time_col: str | None = "timestamp") -> DataFrame:
+                          time_col: str | None = "timestamp", watermark: str | None = None) -> DataFrame:
     """On-time arrivals per window and airline id (AirlineId text; null is a group)."""
-    flights = on_time_arrivals(decoded_flights(messages, time_col or "timestamp"))
+    flights = _watermarked(on_time_arrivals(decoded_flights(messages, time_col or "timestamp")), time_col, watermark)
     return tumbling_counts(flights.withColumnRenamed("AirlineId", "airline_id"), ["airline_id"], duration, time_col)
 
 
 def weekday_window_counts(messages: DataFrame, duration: str = "4 seconds",
-                          time_col: str | None = "timestamp") -> DataFrame:
+                          time_col: str | None = "timestamp", watermark: str | None = None) -> DataFrame:
     """On-time arrivals per window and weekday code (unparseable codes are null)."""
-    flights = on_time_arrivals(decoded_flights(messages, time_col or "timestamp"))
+    flights = _watermarked(on_time_arrivals(decoded_flights(messages, time_col or "timestamp")), time_col, watermark)
     return tumbling_counts(flights.withColumn("day_of_week", parse_whole("DayOfWeek")),
                            ["day_of_week"], duration, time_col)
 
@@ -79,9 +83,8 @@ def airport_carrier_window_counts(messages: DataFrame, duration: str = "60 secon
     a window's state is dropped once the watermark passes its end.
     """
     flights = on_time_departures(decoded_flights(messages, time_col or "timestamp"))
-    flights = flights.where(F.col("Origin").isNotNull() & F.col("Carrier").isNotNull())
-    if watermark:
-        flights = flights.withWatermark(time_col or "timestamp", watermark)
+    flights = _watermarked(flights.where(F.col("Origin").isNotNull() & F.col("Carrier").isNotNull()),
+                           time_col, watermark)
     return tumbling_counts(flights.withColumnRenamed("Origin", "airport"), ["airport", "Carrier"], duration, time_col)
 
 
@@ -233,8 +236,7 @@ def start_watermarked_airline_counts(messages: DataFrame, path: str, checkpoint:
     older than the watermark are ignored. The file sink's metadata log makes the
     output exactly-once across restarts.
     """
-    flights = on_time_arrivals(decoded_flights(messages)).withWatermark("timestamp", delay)
-    counts = tumbling_counts(flights.withColumnRenamed("AirlineId", "airline_id"), ["airline_id"], duration)
+    counts = airline_window_counts(messages, duration, watermark=delay)
     writer = (counts.writeStream.outputMode("append").format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint))
     if available_now:

@@ -126,3 +126,17 @@ def test_combined_job_tables_equal_batch_rankings(spark, landed, workdir):
     airline = read_keyed(spark, f"{root}/airline_ranking")
     assert airline.groupBy().sum("on_time_count").first()[0] == P.on_time_arrivals(flights).count()
     assert read_keyed(spark, f"{root}/{airport_table}").count() == P.top_carriers_by_airport(flights).count()
+
+
+def test_watermarked_top_k_equals_complete_top_k_for_closed_windows(spark, workdir):
+    # Time-ordered landing, as in the watermarked list test, so no message is late.
+    folder = f"{workdir}/ordered-k"
+    df = spark.createDataFrame(_messages(), MESSAGE_SCHEMA)
+    for lo, hi in [(0, 80), (80, 160), (160, 240)]:
+        df.where(f"offset >= {lo} AND offset < {hi}").coalesce(1).write.mode("append").parquet(folder)
+    complete = jobs.airline_ranking(spark, stream_landed_messages(spark, folder, 1), f"{workdir}/ck", "600 seconds", k=2)
+    closed = jobs.airline_ranking(spark, stream_landed_messages(spark, folder, 1), f"{workdir}/wk", "600 seconds", k=2,
+                                  watermark="0 seconds")
+    assert closed.count() > 0
+    expected = complete.join(closed.select("window_start").distinct(), "window_start", "left_semi")
+    assert rows(closed.collect()) == rows(expected.select(*closed.columns).collect())
