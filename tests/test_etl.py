@@ -137,3 +137,16 @@ def test_clean_publish_decode_chain(spark, workdir):
         F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"))
     decoded = decode_flight_messages(landed, keep=())
     assert rows(decoded.collect()) == rows(cleaned.select(*STREAM_FIELDS).collect())
+
+
+def test_quarantine_keeps_malformed_lines_apart(spark, workdir):
+    import os
+    os.makedirs(f"{workdir}/bad")
+    # Made-up CSV with one line that has too many fields.
+    with open(f"{workdir}/bad/part-0.csv", "w") as fh:
+        fh.write("a,b\n1,2\n3,4,5\n6,\n")
+    with pytest.raises(Exception):
+        read_csv(spark, f"{workdir}/bad").collect()
+    got = read_csv(spark, f"{workdir}/bad", corrupt_column="_bad").cache()
+    assert rows(got.where("_bad IS NULL").select("a", "b").collect()) == [("1", "2"), ("6", None)]
+    assert [r._bad for r in got.where("_bad IS NOT NULL").collect()] == ["3,4,5"]
