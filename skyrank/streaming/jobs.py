@@ -36,7 +36,7 @@ def airline_ranking(spark: SparkSession, messages: DataFrame, root: str,
     """
     counts = S.airline_window_counts(messages, duration, watermark=watermark)
     transform = (lambda b: S.top_airlines_per_window(b, k)) if k else None
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sort=not (k or watermark),
+    S.bounded_run(S.start_counts(counts, f"{root}/checkpoint", sort=not (k or watermark),
                                    sink=S.snapshot_writer(spark, f"{root}/table", transform),
                                    mode="append" if watermark else "complete",
                                    state_partitions=state_partitions), timeout_seconds)
@@ -48,7 +48,7 @@ def weekday_ranking(spark: SparkSession, messages: DataFrame, root: str, duratio
                     timeout_seconds: float | None = None, state_partitions: int | None = None) -> DataFrame:
     """Per window and weekday, on-time arrivals; every trigger writes the complete table sorted by count."""
     counts = S.weekday_window_counts(messages, duration)
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sort=True,
+    S.bounded_run(S.start_counts(counts, f"{root}/checkpoint", sort=True,
                                    sink=S.snapshot_writer(spark, f"{root}/table"),
                                    state_partitions=state_partitions), timeout_seconds)
     return _final(spark, f"{root}/table").orderBy(F.desc(COUNT), F.asc_nulls_last("day_of_week"))
@@ -83,7 +83,7 @@ def top_carriers_by_airport(spark: SparkSession, messages: DataFrame, root: str,
     """
     counts = S.airport_carrier_window_counts(messages, duration, watermark=watermark)
     lists_root, keyed_root = f"{root}/lists", f"{root}/keyed"
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint",
+    S.bounded_run(S.start_counts(counts, f"{root}/checkpoint",
                                    sink=airport_lists_writer(spark, lists_root, keyed_root, k),
                                    mode="append" if watermark else "complete",
                                    state_partitions=state_partitions))
@@ -98,7 +98,7 @@ def top_destinations_by_airport(spark: SparkSession, messages: DataFrame, root:
     """The airport-keyed destination table after the stream: running counts, top ``k`` per airport."""
     counts = S.airport_destination_counts(messages)
     sink = S.keyed_writer(spark, f"{root}/keyed", ["airport"], lambda b: S.destination_lists(b, k))
-    S.bounded_run(S.start_complete(counts, f"{root}/checkpoint", sink=sink, state_partitions=state_partitions))
+    S.bounded_run(S.start_counts(counts, f"{root}/checkpoint", sink=sink, state_partitions=state_partitions))
     return _final(spark, f"{root}/keyed")
 
 
@@ -107,7 +107,7 @@ def route_ranking_query(spark: SparkSession, messages: DataFrame, root: str, k:
     """Start the running route ranking (counts in state, lists upserted per micro-batch)."""
     counts = S.route_carrier_counts(messages)
     sink = S.keyed_writer(spark, f"{root}/keyed", ["origin", "dest"], lambda b: S.route_carrier_lists(b, k))
-    return S.start_complete(counts, f"{root}/checkpoint", sink=sink, processing_time=processing_time,
+    return S.start_counts(counts, f"{root}/checkpoint", sink=sink, processing_time=processing_time,
                             state_partitions=state_partitions)
 
 
@@ -163,24 +163,24 @@ def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, tim
 
     def leaderboard(counts, name):
         sink = None if console else S.snapshot_writer(spark, f"{root}/{name}")
-        return S.start_complete(counts, f"{root}/checkpoints/{name}", sink=sink, fmt="console",
+        return S.start_counts(counts, f"{root}/checkpoints/{name}", sink=sink, fmt="console",
                                 query_name=name, sort=True, state_partitions=state_partitions, **trigger)
 
     airport_tables, dest_table, route_table = KEYED_STREAM_TABLES
     queries = [
         leaderboard(S.airline_window_counts(messages_factory(), "1800 seconds"), "airline_ranking"),
         leaderboard(S.weekday_window_counts(messages_factory(), "4 seconds"), "weekday_ranking"),
-        S.start_complete(S.airport_carrier_window_counts(messages_factory(), "60 seconds", watermark=watermark),
+        S.start_counts(S.airport_carrier_window_counts(messages_factory(), "60 seconds", watermark=watermark),
                          f"{root}/checkpoints/carriers_by_airport",
                          sink=airport_lists_writer(spark, None, f"{root}/{airport_tables}", k),
                          mode="append" if watermark else "complete", state_partitions=state_partitions,
                          **trigger),
-        S.start_complete(S.airport_destination_counts(messages_factory()),
+        S.start_counts(S.airport_destination_counts(messages_factory()),
                          f"{root}/checkpoints/destinations_by_airport",
                          sink=S.keyed_writer(spark, f"{root}/{dest_table}", ["airport"],
                                              lambda b: S.destination_lists(b, k)),
                          state_partitions=state_partitions, **trigger),
-        S.start_complete(S.route_carrier_counts(messages_factory()),
+        S.start_counts(S.route_carrier_counts(messages_factory()),
                          f"{root}/checkpoints/carriers_by_route",
                          sink=S.keyed_writer(spark, f"{root}/{route_table}", ["origin", "dest"],
                                              lambda b: S.route_carrier_lists(b, k)),

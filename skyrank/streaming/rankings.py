@@ -1,10 +1,12 @@
 """Streaming punctuality rankings.
 
 Counting happens in Structured Streaming state; ranking does not, because Spark
-rejects ``row_number`` and ``collect_list`` over a stream. Every query therefore
-keeps counts in *complete* mode and ranks each micro-batch's complete table inside
+rejects ``row_number`` and ``collect_list`` over a stream. By default the counts run
+in *complete* mode and each micro-batch's complete table is ranked inside
 ``foreachBatch`` (update mode would deliver only changed counts, and unchanged
-leaders would drop out of the lists). Writes made from ``foreachBatch`` are keyed by
+leaders would drop out of the lists). Windowed counts can instead carry a watermark
+and run in *append* mode: every closed window then arrives once, complete, and is
+ranked once, and its state is dropped. Writes made from ``foreachBatch`` are keyed by
 the batch id and overwrite that batch's own output, so a batch replayed after a
 failure writes the same rows again.
 
@@ -178,11 +180,11 @@ def start_with_partitions(writer, spark: SparkSession, state_partitions: int | N
         spark.conf.set(key, before)
 
 
-def start_complete(counts: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
+def start_counts(counts: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
                    fmt: str = "console", query_name: str | None = None, sort: bool = False,
                    available_now: bool = True, processing_time: str | None = None,
                    mode: str = "complete", state_partitions: int | None = None) -> StreamingQuery:
-    """Start a complete-mode query: every trigger re-emits the whole (optionally sorted) count table.
+    """Start a counting query; in complete mode every trigger re-emits the whole (optionally sorted) table.
 
     With ``sink`` the table goes to that ``foreachBatch`` function, else to format ``fmt``
     (``console`` prints it). Progress and state live in ``checkpoint``. ``mode="append"``
