@@ -51,3 +51,23 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job step."""
     return f"{shared_root(spark)}/skyrank/{name}-{uuid.uuid4().hex}"
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 ** 2,
+                max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes`` (compressed Parquet on disk).
+
+    AQE can merge small shuffle partitions but never splits a large one (except for
+    skewed joins), so the initial partition count is sized for the largest shuffle these
+    jobs run, a de-duplication over every leg, at about one target-size partition per
+    ``target_partition_bytes`` of input; AQE then coalesces the many small shuffles of
+    pre-aggregated counts down to the advisory size.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
