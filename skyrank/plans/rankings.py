@@ -237,7 +237,8 @@ def upsert_route_rankings(spark: SparkSession, folder: str) -> DataFrame:
                               top_carriers_by_route(spark, folder), ROUTE_KEYS)
 
 
-# Keyed tables written by the batch rankings job, with their keys.
+# Keyed tables written by the batch rankings job (names as existing readers of the store
+# expect them), with their keys.
 KEYED_RANKINGS = {
     "top_carriers_by_airport": ("otdperf", AIRPORT_KEYS),
     "top_destinations_by_airport": ("otdestperf2", AIRPORT_KEYS),

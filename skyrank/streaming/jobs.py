@@ -141,6 +141,8 @@ def watermarked_airline_counts(spark: SparkSession, messages: DataFrame, root: s
     return spark.read.parquet(f"{root}/table")
 
 
+# Names of the keyed tables the streaming job keeps (airport carriers, airport destinations,
+# route carriers), as existing readers of the store expect them.
 KEYED_STREAM_TABLES = ("otdperf_tasks2", "otdestperf_tasks2", "source_destination_airline2_tasks2")
 
 
