@@ -15,7 +15,7 @@ from skyrank.sources.csv import read_csv
 from skyrank.sources.keyed import write_to_store, write_upsert
 from skyrank.sources.tables import raw_flights, read_table
 
-# DuckDB predicates shared by the reference SQL below: text that is a decimal number equal to zero.
+# DuckDB predicates shared by the result SQL below: text that is a decimal number equal to zero.
 _NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
 ARRIVED_ON_TIME_SQL = f"(regexp_full_match(ArrDelayMinutes, {_NUMBER}) AND TRY_CAST(ArrDelayMinutes AS DOUBLE) = 0)"
 DEPARTED_ON_TIME_SQL = f"(regexp_full_match(DepDelayMinutes, {_NUMBER}) AND TRY_CAST(DepDelayMinutes AS DOUBLE) = 0)"

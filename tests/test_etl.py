@@ -106,7 +106,7 @@ def test_decode_edge_cases(spark):
     assert failures == {i: reason for i, (_, _, reason) in enumerate(values) if reason}
 
 
-ORACLES = [
+RESULT_SQL = [
     ("typed_flights", E.TYPED_FLIGHTS_SQL), ("flight_parse_failures", E.FLIGHT_PARSE_FAILURES_SQL),
     ("clean_flights", E.CLEAN_FLIGHTS_SQL), ("publish_flights", E.PUBLISH_FLIGHTS_SQL),
     ("decode_flight_messages", E.DECODE_FLIGHT_MESSAGES_SQL),
@@ -115,8 +115,8 @@ ORACLES = [
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,sql", ORACLES, ids=[n for n, _ in ORACLES])
-def test_matches_reference_sql(spark, data_dir, folder, name, sql):
+@pytest.mark.parametrize("name,sql", RESULT_SQL, ids=[n for n, _ in RESULT_SQL])
+def test_matches_result_sql(spark, data_dir, folder, name, sql):
     path = f"{data_dir}/{folder}"
     assert rows(getattr(E, name)(spark, path).collect()) == rows(duck(path).sql(sql).fetchall())
 

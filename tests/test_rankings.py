@@ -48,7 +48,7 @@ def test_global_rankings_are_ordered(spark, data_dir):
     assert got == sorted(got, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
 
 
-ORACLES = [
+RESULT_SQL = [
     ("top_airlines", R.TOP_AIRLINES_SQL), ("weekday_ranking", R.WEEKDAY_RANKING_SQL),
     ("on_time_arrivals_by_airline", R.AIRLINE_LEADERBOARD_SQL),
     ("top_carriers_by_airport", R.TOP_CARRIERS_BY_AIRPORT_SQL),
@@ -68,8 +68,8 @@ ORACLES = [
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,sql", ORACLES, ids=[n for n, _ in ORACLES])
-def test_matches_reference_sql(spark, data_dir, folder, name, sql):
+@pytest.mark.parametrize("name,sql", RESULT_SQL, ids=[n for n, _ in RESULT_SQL])
+def test_matches_result_sql(spark, data_dir, folder, name, sql):
     path = f"{data_dir}/{folder}"
     assert rows(getattr(R, name)(spark, path).collect()) == rows(duck(path).sql(sql).fetchall())
 

@@ -30,7 +30,7 @@ def parse(origin, dest, time, date, label, delay):
         return None
     if origin is None or dest is None:
         return None
-    return origin, dest, t, d, "Q" + label, x
+    return origin, dest, t, d, "ZZ" + label, x
 
 
 def brute_force(data, gap=2, cutoff=1200, by_year=False):
@@ -57,7 +57,7 @@ def brute_force(data, gap=2, cutoff=1200, by_year=False):
 
 
 def frame(spark, data):
-    rows_ = [(o, d, t, dt, "Q", f, x, y) for o, d, t, dt, f, x, y in data]
+    rows_ = [(o, d, t, dt, "ZZ", f, x, y) for o, d, t, dt, f, x, y in data]
     return spark.createDataFrame(rows_, "Origin string, Dest string, DepTime string, FlightDate string, "
                                         "UniqueCarrier string, FlightNum string, ArrDelay string, Year string")
 

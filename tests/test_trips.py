@@ -60,16 +60,16 @@ def test_pair_counts_equal_brute_force(golden_legs, spark, data_dir):
 
 def test_noon_leg_is_both_first_and_second(spark):
     # Made-up legs: one noon flight into Y and one noon flight out of Y two days later.
-    data = [("2008", "2008-01-01", "X", "Y", "1200", "Q1", "1", "5.00"),
-            ("2008", "2008-01-03", "Y", "Z", "1200", "Q1", "2", "-1.00")]
+    data = [("2008", "2008-01-01", "X", "Y", "1200", "ZZ", "1", "5.00"),
+            ("2008", "2008-01-03", "Y", "Z", "1200", "ZZ", "2", "-1.00")]
     df = spark.createDataFrame(data, "Year string, FlightDate string, Origin string, Dest string, "
                                      "DepTime string, UniqueCarrier string, FlightNum string, ArrDelay string")
     legs = L.flight_legs(df)
-    assert rows(T.best_two_leg_trips(legs).collect()) == [("X", "Y", "Z", "01/01", 4.0, "Q11", "Q12")]
+    assert rows(T.best_two_leg_trips(legs).collect()) == [("X", "Y", "Z", "01/01", 4.0, "ZZ1", "ZZ2")]
     assert rows(T.connection_pairs_per_hub(legs).collect()) == [("Y", 1, 1, 1)]
 
 
-ORACLES = [
+RESULT_SQL = [
     ("distinct_legs", P.DISTINCT_LEGS_SQL), ("morning_legs", P.MORNING_LEGS_SQL),
     ("afternoon_legs", P.AFTERNOON_LEGS_SQL), ("least_delayed_legs", P.LEAST_DELAYED_LEGS_SQL),
     ("connection_pairs_per_hub", P.CONNECTION_PAIRS_PER_HUB_SQL),
@@ -81,8 +81,8 @@ ORACLES = [
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,sql", ORACLES, ids=[n for n, _ in ORACLES])
-def test_matches_reference_sql(spark, data_dir, folder, name, sql):
+@pytest.mark.parametrize("name,sql", RESULT_SQL, ids=[n for n, _ in RESULT_SQL])
+def test_matches_result_sql(spark, data_dir, folder, name, sql):
     path = f"{data_dir}/{folder}"
     assert rows(getattr(P, name)(spark, path).collect()) == rows(duck(path).sql(sql).fetchall())
 
