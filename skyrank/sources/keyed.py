@@ -108,3 +108,27 @@ def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
     """The current rows of the file-backed keyed table under ``root``, or None if nothing was written."""
     latest = latest_snapshot(spark, root)
     return spark.read.parquet(latest[0]) if latest else None
+
+
+class SnapshotRetention:
+    """Keeps the newest ``keep`` snapshot folders written by this process and deletes older ones.
+
+    Only folders recorded here, that is written by this process during this run, are
+    ever deleted; snapshots from earlier runs or other writers are left alone. Keep at
+    least two: an upsert reads the previous snapshot while writing the next.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 3):
+        if keep < 2:
+            raise ValueError("keep at least two snapshots")
+        self.spark, self.keep, self.written = spark, keep, []
+
+    def record(self, path: str) -> None:
+        if path in self.written:
+            return
+        self.written.append(path)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            jvm = self.spark.sparkContext._jvm
+            target = jvm.org.apache.hadoop.fs.Path(old)
+            target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

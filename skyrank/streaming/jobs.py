@@ -54,15 +54,18 @@ def weekday_ranking(spark: SparkSession, messages: DataFrame, root: str, duratio
     return _final(spark, f"{root}/table").orderBy(F.desc(COUNT), F.asc_nulls_last("day_of_week"))
 
 
-def airport_lists_writer(spark: SparkSession, lists_root: str | None, keyed_root: str, k: int = 10):
+def airport_lists_writer(spark: SparkSession, lists_root: str | None, keyed_root: str, k: int = 10,
+                         keep: int | None = None):
     """``foreachBatch`` function: rank windowed counts, write per-window lists, upsert newest lists."""
+    lists_writer = S.snapshot_writer(spark, lists_root, keep=keep) if lists_root else None
+    keyed = S.keyed_writer(spark, keyed_root, ["airport"], S.latest_window_lists, newest_by="window_start", keep=keep)
+
     def write(batch, batch_id):
         lists = S.carrier_lists_per_window(batch, k).persist()
         try:
-            if lists_root:
-                S.snapshot_writer(spark, lists_root)(lists, batch_id)
-            S.keyed_writer(spark, keyed_root, ["airport"], S.latest_window_lists,
-                           newest_by="window_start")(lists, batch_id)
+            if lists_writer:
+                lists_writer(lists, batch_id)
+            keyed(lists, batch_id)
         finally:
             lists.unpersist()
     return write
@@ -149,7 +152,7 @@ KEYED_STREAM_TABLES = ("otdperf_tasks2", "otdestperf_tasks2", "source_destinatio
 def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, timeout_seconds: float = 900,
                            console: bool = True, k: int = 10, processing_time: str = "10 seconds",
                            watermark: str | None = None, available_now: bool = False,
-                           state_partitions: int | None = None):
+                           state_partitions: int | None = None, keep_snapshots: int | None = 3):
     """Keep the five rankings current for a bounded run.
 
     The airline and weekday rankings print the complete sorted tables on the console
@@ -158,13 +161,14 @@ def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, tim
     run side by side with a ``processing_time`` trigger until ``timeout_seconds``, then
     stop; with ``available_now`` each consumes the messages present at start and ends on
     its own (``timeout_seconds`` still bounds the run). With ``watermark`` the per-window
-    airport lists are ranked once per closed window and their state is evicted.
+    airport lists are ranked once per closed window and their state is evicted. Each
+    table keeps the newest ``keep_snapshots`` snapshots this run wrote (None keeps all).
     Returns the queries.
     """
     trigger = {"available_now": True} if available_now else {"processing_time": processing_time}
 
     def leaderboard(counts, name):
-        sink = None if console else S.snapshot_writer(spark, f"{root}/{name}")
+        sink = None if console else S.snapshot_writer(spark, f"{root}/{name}", keep=keep_snapshots)
         return S.start_counts(counts, f"{root}/checkpoints/{name}", sink=sink, fmt="console",
                                 query_name=name, sort=True, state_partitions=state_partitions, **trigger)
 
@@ -174,18 +178,18 @@ def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, tim
         leaderboard(S.weekday_window_counts(messages_factory(), "4 seconds"), "weekday_ranking"),
         S.start_counts(S.airport_carrier_window_counts(messages_factory(), "60 seconds", watermark=watermark),
                          f"{root}/checkpoints/carriers_by_airport",
-                         sink=airport_lists_writer(spark, None, f"{root}/{airport_tables}", k),
+                         sink=airport_lists_writer(spark, None, f"{root}/{airport_tables}", k, keep_snapshots),
                          mode="append" if watermark else "complete", state_partitions=state_partitions,
                          **trigger),
         S.start_counts(S.airport_destination_counts(messages_factory()),
                          f"{root}/checkpoints/destinations_by_airport",
                          sink=S.keyed_writer(spark, f"{root}/{dest_table}", ["airport"],
-                                             lambda b: S.destination_lists(b, k)),
+                                             lambda b: S.destination_lists(b, k), keep=keep_snapshots),
                          state_partitions=state_partitions, **trigger),
         S.start_counts(S.route_carrier_counts(messages_factory()),
                          f"{root}/checkpoints/carriers_by_route",
                          sink=S.keyed_writer(spark, f"{root}/{route_table}", ["origin", "dest"],
-                                             lambda b: S.route_carrier_lists(b, k)),
+                                             lambda b: S.route_carrier_lists(b, k), keep=keep_snapshots),
                          state_partitions=state_partitions, **trigger),
     ]
     if available_now:

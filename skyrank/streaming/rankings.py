@@ -25,7 +25,7 @@ from skyrank.functions.messages import decode_flight_messages
 from skyrank.functions.parse import parse_whole
 from skyrank.operators.flights import on_time_arrivals, on_time_departures
 from skyrank.operators.ranking import COUNT, ranked_list, top_k_per_group
-from skyrank.sources.keyed import write_upsert
+from skyrank.sources.keyed import SnapshotRetention, write_upsert
 
 WINDOW_COLUMNS = ("window_start", "window_end")
 
@@ -141,24 +141,40 @@ def route_carrier_lists(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def snapshot_writer(spark: SparkSession, root: str,
-                    transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch's (transformed) complete table to ``root/batch=<id>``."""
+                    transform: Callable[[DataFrame], DataFrame] | None = None,
+                    keep: int | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing each batch's (transformed) complete table to ``root/batch=<id>``.
+
+    With ``keep``, only the newest ``keep`` snapshots written by this run are kept, so a
+    long run does not accumulate one table copy per trigger.
+    """
+    retention = SnapshotRetention(spark, keep) if keep else None
+
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+        path = f"{root.rstrip('/')}/batch={batch_id}"
+        out.write.mode("overwrite").parquet(path)
+        if retention:
+            retention.record(path)
     return write
 
 
 def keyed_writer(spark: SparkSession, root: str, keys: Sequence[str],
                  transform: Callable[[DataFrame], DataFrame], newest_by: str | None = None,
-                 initial: DataFrame | None = None) -> Callable[[DataFrame, int], None]:
+                 initial: DataFrame | None = None, keep: int | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function upserting each batch's lists into the keyed table under ``root``.
 
     Version ``batch_id`` is computed from the newest snapshot before it, so a replayed
-    batch rewrites the same snapshot instead of applying its rows twice.
+    batch rewrites the same snapshot instead of applying its rows twice. ``keep`` bounds
+    the snapshots this run leaves behind, as in :func:`snapshot_writer`.
     """
+    retention = SnapshotRetention(spark, keep) if keep else None
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_upsert(spark, transform(batch), keys, root, version=batch_id, initial=initial, newest_by=newest_by)
+        path = write_upsert(spark, transform(batch), keys, root, version=batch_id, initial=initial,
+                            newest_by=newest_by)
+        if retention:
+            retention.record(path)
     return write
 
 

@@ -28,3 +28,17 @@ def test_replayed_version_rewrites_same_snapshot(spark, workdir):
     write_upsert(spark, b, ["k"], workdir, version=1)
     assert latest_snapshot(spark, workdir)[1] == 1
     assert rows(read_keyed(spark, workdir).collect()) == [("A", 1), ("B", 2)]
+
+
+def test_retention_prunes_only_this_runs_old_snapshots(spark, workdir):
+    import os
+
+    from skyrank.streaming.rankings import keyed_writer
+    earlier = spark.createDataFrame([("Z", 0)], "k string, v int")
+    write_upsert(spark, earlier, ["k"], workdir, version=0)  # written by an earlier run
+    write = keyed_writer(spark, workdir, ["k"], lambda b: b, keep=2)
+    for i in range(1, 6):
+        write(spark.createDataFrame([(f"K{i}", i)], "k string, v int"), i)
+    assert sorted(os.listdir(workdir)) == ["batch=0", "batch=4", "batch=5"]
+    assert rows(read_keyed(spark, workdir).collect()) == [("K1", 1), ("K2", 2), ("K3", 3), ("K4", 4), ("K5", 5),
+                                                         ("Z", 0)]
