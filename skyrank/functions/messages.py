@@ -54,9 +54,15 @@ def parse_flight_json(text: Column, fields: Sequence[str] = STREAM_FIELDS) -> tu
 
 def decode_flight_messages(messages: DataFrame, fields: Sequence[str] = STREAM_FIELDS,
                            keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
-    """The ``keep`` columns plus one string column per field; malformed values give all-null fields."""
+    """The ``keep`` columns plus one string column per field; malformed values give all-null fields.
+
+    The parsed struct is produced by its own projection and then read by every field, so
+    each message is parsed exactly once (Catalyst keeps an expensive expression that is
+    used many times in its own projection rather than inlining it into each use).
+    """
     parsed, ok = parse_flight_json(message_text("value"), fields)
-    return messages.select(*keep, *[F.when(ok, parsed[f]).alias(f) for f in fields])
+    return (messages.select(*keep, parsed.alias("_parsed"), ok.alias("_ok"))
+            .select(*keep, *[F.when(F.col("_ok"), F.col("_parsed")[f]).alias(f) for f in fields]))
 
 
 def message_decode_failures(messages: DataFrame) -> DataFrame:

@@ -39,7 +39,10 @@ def stream_messages(spark: SparkSession, topic: str, brokers: str | None = None,
                     options: dict | None = None) -> DataFrame:
     """The topic as a stream, starting from the earliest offset.
 
-    Pass ``maxOffsetsPerTrigger`` in ``options`` to bound the size of a micro-batch.
+    Pass ``maxOffsetsPerTrigger`` in ``options`` to bound the size of a micro-batch, and
+    ``minPartitions`` to split a micro-batch into more tasks than the topic has
+    partitions (decoding is the per-message cost, and a topic keyed by year keeps a
+    whole year in one partition).
     """
     return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", configured_brokers(spark, brokers))
             .option("subscribe", topic).option("startingOffsets", "earliest")
