@@ -131,6 +131,36 @@ def two_day_connection_pairs(legs: DataFrame, gap_days: int = 2, cutoff: int = 1
     )
 
 
+def best_trip_per_key(legs: DataFrame, gap_days: int = 2, cutoff: int = 1200) -> DataFrame:
+    """One trip per (x, y, z, dt): minimum delay, then the smallest (x_y_flight, y_z_flight).
+
+    The tied pairs of a (x, y, z, date) are all combinations of the first side's tied
+    legs with the second side's, so the smallest label pair is the smallest first-leg
+    label with the smallest second-leg label. Each side is therefore reduced by a plain
+    aggregate, ``min(struct(delay, label))`` per (route, date), which Spark combines
+    map-side, and the join is one-to-one per key: ties never multiply.
+    """
+    best = (_with_sides(trip_legs(legs), cutoff)
+            .groupBy("side", "origin", "dest", "flight_date")
+            .agg(F.min(F.struct("arr_delay", "flight_label")).alias("best"))
+            .select("side", "origin", "dest", "flight_date", "best.arr_delay", "best.flight_label"))
+    first = one_side(best, 1).alias("a")
+    second = one_side(best, 2).alias("b")
+    cond = [F.col("a.dest") == F.col("b.origin"),
+            F.date_add(F.col("a.flight_date"), gap_days) == F.col("b.flight_date")]
+    trips = first.join(second, on=cond, how="inner").select(
+        F.col("a.origin").alias("x"),
+        F.col("a.dest").alias("y"),
+        F.col("b.dest").alias("z"),
+        day_month_label(F.col("a.flight_date")).alias("dt"),
+        (F.col("a.arr_delay") + F.col("b.arr_delay")).alias("arr_delay"),
+        F.col("a.flight_label").alias("x_y_flight"),
+        F.col("b.flight_label").alias("y_z_flight"),
+    )
+    # dd/MM drops the year: should two first-leg dates share a key, keep the smallest labels.
+    return one_trip_per_key(trips)
+
+
 def one_trip_per_key(trips: DataFrame, keys: Sequence[str] = ("x", "y", "z", "dt")) -> DataFrame:
     """One row per trip-table key: the tied row with the smallest (x_y_flight, y_z_flight)."""
     keys = list(keys)

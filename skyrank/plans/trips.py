@@ -164,14 +164,10 @@ SELECT * FROM trips_saved s WHERE NOT EXISTS (
 """
 
 
-def upsert_trips(saved: DataFrame, trips: DataFrame) -> DataFrame:
-    """The trip table after writing ``trips``: one row per (x, y, z, dt), new keys replacing saved ones."""
-    return upsert(saved, T.one_trip_per_key(trips, TRIP_KEYS), TRIP_KEYS)
-
-
 def store_best_two_leg_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute the 2008 best trips, upsert them into a new snapshot of the saved trip table, read it back."""
-    merged = upsert_trips(read_table(spark, folder, "trips_saved"), best_two_leg_trips(spark, folder))
+    """Compute the 2008 best trip per (x, y, z, dt), upsert into a new snapshot of the saved trip table, read it back."""
+    new = T.best_trip_per_key(_year_legs(spark, folder), GAP_DAYS, CUTOFF)
+    merged = upsert(read_table(spark, folder, "trips_saved"), new, TRIP_KEYS)
     out = scratch_path(spark, "trips")
     write_snapshot(merged, out)
     return spark.read.parquet(out)
@@ -189,7 +185,7 @@ def best_two_leg_trips_job(spark: SparkSession, raw_root: str, year: str | int =
     """
     legs = L.flight_legs(project_flight_columns(read_one_year(spark, raw_root, year)))
     found = T.best_two_leg_trips(legs, GAP_DAYS, CUTOFF)
-    per_key = T.one_trip_per_key(found, TRIP_KEYS)
+    per_key = T.best_trip_per_key(legs, GAP_DAYS, CUTOFF)
     if keyspace:
         write_to_store(per_key, "x_y_z_tbl", keyspace, **({"fmt": store_format} if store_format else {}))
     elif keyed_root:

@@ -112,3 +112,11 @@ def test_year_folder_job_stores_one_row_per_key(spark, workdir):
     stored = rows(read_keyed(spark, f"{workdir}/trips").collect())
     assert stored == rows([("BOS", "ORD", "BOS", "28/02", -5.0, "AA10", "AA13"),
                            ("BOS", "ORD", "SFO", "28/02", -2.0, "AA10", "UA21")])
+
+
+def test_best_trip_per_key_equals_smallest_tie(spark, data_dir):
+    legs = L.flight_legs(L.year_rows(project_flight_columns(
+        spark.read.parquet(f"{data_dir}/sf0.01/ontime_raw.parquet")), "2008"))
+    direct = T.best_trip_per_key(legs)
+    via_ties = T.one_trip_per_key(T.best_two_leg_trips(legs))
+    assert rows(direct.collect()) == rows(via_ties.select(*direct.columns).collect())
