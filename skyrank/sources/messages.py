@@ -21,10 +21,15 @@ def configured_brokers(spark: SparkSession, brokers: str | None = None) -> str:
 
 def write_messages(messages: DataFrame, topic: str, brokers: str | None = None, fmt: str = "kafka",
                    options: dict | None = None) -> None:
-    """Batch-write ``key``/``value`` rows as messages to ``topic`` on ``brokers`` (or the configured ones)."""
-    (messages.select("key", "value").write.format(fmt)
-     .option("kafka.bootstrap.servers", configured_brokers(messages.sparkSession, brokers)).option("topic", topic)
-     .options(**(options or {})).save())
+    """Batch-write ``key``/``value`` rows as messages to ``topic`` on ``brokers`` (or the configured ones).
+
+    Another ``fmt`` (for example ``parquet`` with a ``path`` option) lands the same rows as
+    files; brokers are then not needed.
+    """
+    writer = messages.select("key", "value").write.format(fmt).option("topic", topic)
+    if fmt == "kafka":
+        writer = writer.option("kafka.bootstrap.servers", configured_brokers(messages.sparkSession, brokers))
+    writer.options(**(options or {})).save()
 
 
 def read_messages(spark: SparkSession, topic: str, brokers: str | None = None,

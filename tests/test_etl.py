@@ -130,8 +130,7 @@ def test_clean_publish_decode_chain(spark, workdir):
         E.clean_flights_job(spark, f"{workdir}/raw", f"{workdir}/clean")
     cleaned = read_csv(spark, f"{workdir}/clean")
     assert rows(cleaned.collect()) == rows(project_flight_columns(raw).collect())
-    E.publish_flights_job(spark, f"{workdir}/clean", "flights", "unused:9092", fmt="parquet",
-                          options={"path": f"{workdir}/topic"})
+    E.publish_flights_job(spark, f"{workdir}/clean", "flights", fmt="parquet", options={"path": f"{workdir}/topic"})
     landed = spark.read.parquet(f"{workdir}/topic").select(
         F.col("value").cast("binary").alias("value"), F.lit("flights").alias("topic"),
         F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"))
