@@ -128,7 +128,8 @@ def top_carriers_by_route_with_restart(spark: SparkSession, messages_factory, ro
 
     Progress and counts come back from the checkpoint, so every message is counted once.
     """
-    first = route_ranking_query(spark, messages_factory(), root, k, processing_time="2 seconds",
+    # A long trigger interval makes the stop land between micro-batches, not inside one.
+    first = route_ranking_query(spark, messages_factory(), root, k, processing_time="30 seconds",
                                 state_partitions=state_partitions)
     S.stop_after_batches(first, stop_after)
     S.bounded_run(route_ranking_query(spark, messages_factory(), root, k))

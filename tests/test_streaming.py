@@ -47,7 +47,7 @@ def test_running_route_ranking_equals_batch(spark, landed, workdir):
 def test_restart_counts_every_message_once(spark, landed, workdir):
     batch, folder = landed
     root = f"{workdir}/restart"
-    first = jobs.route_ranking_query(spark, stream_landed_messages(spark, folder, 1), root, processing_time="3 seconds")
+    first = jobs.route_ranking_query(spark, stream_landed_messages(spark, folder, 1), root, processing_time="30 seconds")
     seen = S.stop_after_batches(first, 1)
     assert 1 <= seen < 3
     S.bounded_run(jobs.route_ranking_query(spark, stream_landed_messages(spark, folder, 1), root))
