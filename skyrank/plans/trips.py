@@ -165,7 +165,11 @@ SELECT * FROM trips_saved s WHERE NOT EXISTS (
 
 
 def store_best_two_leg_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute the 2008 best trip per (x, y, z, dt), upsert into a new snapshot of the saved trip table, read it back."""
+    """The saved trip table after upserting the 2008 best trip per (x, y, z, dt).
+
+    The merged table is written as a new snapshot (the saved table is never overwritten)
+    and read back.
+    """
     new = T.best_trip_per_key(_year_legs(spark, folder), GAP_DAYS, CUTOFF)
     merged = upsert(read_table(spark, folder, "trips_saved"), new, TRIP_KEYS)
     out = scratch_path(spark, "trips")
@@ -180,8 +184,9 @@ def best_two_leg_trips_job(spark: SparkSession, raw_root: str, year: str | int =
 
     The trip table is keyed by (x, y, z, dt) with one row per key (the tied row with the
     smallest flight labels). It goes to a store connector when ``keyspace`` is given
-    (table ``x_y_z_tbl``), else to a new file snapshot under ``keyed_root``.
-    Returns the trips with all ties.
+    (table ``x_y_z_tbl``, the name existing readers of the store expect), else to a new
+    file snapshot under ``keyed_root``. Returns the trips with all ties as a lazy
+    DataFrame; reading it scans the year's files again.
     """
     legs = L.flight_legs(project_flight_columns(read_one_year(spark, raw_root, year)))
     found = T.best_two_leg_trips(legs, GAP_DAYS, CUTOFF)
