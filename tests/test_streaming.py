@@ -140,3 +140,12 @@ def test_watermarked_top_k_equals_complete_top_k_for_closed_windows(spark, workd
     assert closed.count() > 0
     expected = complete.join(closed.select("window_start").distinct(), "window_start", "left_semi")
     assert rows(closed.collect()) == rows(expected.select(*closed.columns).collect())
+
+
+def test_processing_time_windows_count_every_on_time_message(spark, landed, workdir):
+    batch, folder = landed
+    counts = S.airline_window_counts(stream_landed_messages(spark, folder, 1), "1800 seconds", time_col=None)
+    S.bounded_run(S.start_counts(counts, f"{workdir}/pt/ck", sink=S.snapshot_writer(spark, f"{workdir}/pt/t")))
+    table = read_keyed(spark, f"{workdir}/pt/t")
+    assert table.groupBy().sum("on_time_count").first()[0] == P.on_time_arrivals(S.decoded_flights(batch)).count()
+    assert table.where(F.col("window_start") < F.lit(datetime.datetime(2025, 1, 1))).count() == 0
