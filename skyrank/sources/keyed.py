@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skyrank.sources.files import child_dirs, delete_tree, exists
+
 
 def upsert(saved: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after writing ``new`` into ``saved``: saved rows of absent keys, plus all new rows.
@@ -58,25 +60,17 @@ def latest_snapshot(spark: SparkSession, root: str, below: int | None = None,
     Only folders with a _SUCCESS marker count, so a write cut short by a failure is
     never read. ``below`` restricts the search to versions smaller than it.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        try:
+    versions = []
+    for name in child_dirs(spark, root):
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
             n = int(name[len(prefix):])
-        except ValueError:
-            continue
-        if below is not None and n >= below:
-            continue
-        if (best is None or n > best) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = n
-    return None if best is None else (f"{root.rstrip('/')}/{prefix}{best}", best)
+            if below is None or n < below:
+                versions.append(n)
+    for n in sorted(versions, reverse=True):
+        path = f"{root.rstrip('/')}/{prefix}{n}"
+        if exists(spark, f"{path}/_SUCCESS"):
+            return path, n
+    return None
 
 
 def write_upsert(spark: SparkSession, new: DataFrame, keys: Sequence[str], root: str,
@@ -128,7 +122,4 @@ class SnapshotRetention:
             return
         self.written.append(path)
         while len(self.written) > self.keep:
-            old = self.written.pop(0)
-            jvm = self.spark.sparkContext._jvm
-            target = jvm.org.apache.hadoop.fs.Path(old)
-            target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+            delete_tree(self.spark, self.written.pop(0))
