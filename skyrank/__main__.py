@@ -4,6 +4,7 @@
     python -m skyrank rankings --cleaned hdfs:///cleaned --keyspace aviation_online
     python -m skyrank trips --raw s3a://bucket/raw --year 2008 --out hdfs:///trips
     python -m skyrank publish --cleaned hdfs:///cleaned --topic flight-messages
+    python -m skyrank decode --topic flight-messages --out hdfs:///decoded
     python -m skyrank stream --topic flight-messages --work hdfs:///stream-work --timeout 900
 """
 
@@ -40,6 +41,11 @@ def parser() -> argparse.ArgumentParser:
     publish.add_argument("--topic", required=True)
     publish.add_argument("--brokers", help="default: the spark.kafka.broker setting")
 
+    decode = jobs.add_parser("decode", help="whole topic -> decoded rows and quarantined messages")
+    decode.add_argument("--topic", required=True)
+    decode.add_argument("--brokers")
+    decode.add_argument("--out", required=True)
+
     stream = jobs.add_parser("stream", help="keep the five rankings current for a bounded run")
     stream.add_argument("--topic", required=True)
     stream.add_argument("--brokers")
@@ -69,6 +75,10 @@ def run(argv: list[str] | None = None, spark=None) -> int:
     elif args.job == "publish":
         from skyrank.plans.etl import publish_flights_job
         publish_flights_job(spark, args.cleaned, args.topic, args.brokers)
+    elif args.job == "decode":
+        from skyrank.plans.etl import decode_messages_job
+        from skyrank.sources.messages import read_messages
+        decode_messages_job(read_messages(spark, args.topic, args.brokers), args.out)
     elif args.job == "stream":
         from skyrank.sources.messages import stream_messages
         from skyrank.streaming.jobs import streaming_rankings_job

@@ -74,3 +74,22 @@ def message_decode_failures(messages: DataFrame) -> DataFrame:
         text.alias("value_text"),
         F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("malformed_json")).alias("reason"),
     )
+
+
+def sort_messages(messages: DataFrame, fields: Sequence[str] = STREAM_FIELDS) -> DataFrame:
+    """Every message once, with ``status`` 'decoded' (fields filled) or 'quarantined' (reason set).
+
+    Decoded and failed messages come out of one parse of one scan; writing the result
+    partitioned by ``status`` keeps the two sets in separate folders.
+    """
+    text = message_text("value")
+    parsed, ok = parse_flight_json(text, fields)
+    step = messages.select("topic", "partition", "offset", text.alias("value_text"),
+                           F.col("value").isNull().alias("_null"), parsed.alias("_parsed"), ok.alias("_ok"))
+    return step.select(
+        "topic", "partition", "offset",
+        *[F.when(F.col("_ok"), F.col("_parsed")[f]).alias(f) for f in fields],
+        F.when(~F.col("_ok"), F.col("value_text")).alias("value_text"),
+        F.when(F.col("_null"), F.lit("null_value")).when(~F.col("_ok"), F.lit("malformed_json")).alias("reason"),
+        F.when(F.col("_ok"), F.lit("decoded")).otherwise(F.lit("quarantined")).alias("status"),
+    )

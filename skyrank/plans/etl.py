@@ -108,6 +108,16 @@ def publish_flights_job(spark: SparkSession, cleaned_path: str, topic: str, brok
                    topic, brokers, fmt, options)
 
 
+def decode_messages_job(messages: DataFrame, out: str) -> None:
+    """Decode a batch of messages into ``out/status=decoded`` and set bad ones apart in ``out/status=quarantined``.
+
+    One scan and one parse serve both folders. ``messages`` comes from
+    :func:`skyrank.sources.messages.read_messages` (the whole topic from the earliest
+    offset) or any table in the same schema. Fails if ``out`` exists.
+    """
+    M.sort_messages(messages).write.partitionBy("status").mode("errorifexists").parquet(out)
+
+
 def decode_flight_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed message decoded into the 14 stream fields, with its topic, partition and offset."""
     return M.decode_flight_messages(flight_messages(spark, folder))

@@ -149,3 +149,17 @@ def test_quarantine_keeps_malformed_lines_apart(spark, workdir):
     got = read_csv(spark, f"{workdir}/bad", corrupt_column="_bad").cache()
     assert rows(got.where("_bad IS NULL").select("a", "b").collect()) == [("1", "2"), ("6", None)]
     assert [r._bad for r in got.where("_bad IS NOT NULL").collect()] == ["3,4,5"]
+
+
+def test_decode_job_keeps_failures_apart(spark, data_dir, workdir):
+    path = f"{data_dir}/sf0.01"
+    messages = spark.read.parquet(f"{path}/flight_messages.parquet")
+    E.decode_messages_job(messages, f"{workdir}/decoded")
+    decoded = spark.read.parquet(f"{workdir}/decoded/status=decoded")
+    quarantined = spark.read.parquet(f"{workdir}/decoded/status=quarantined")
+    assert decoded.count() + quarantined.count() == messages.count()
+    assert rows(quarantined.select("topic", "partition", "offset", "value_text", "reason").collect()) == rows(
+        E.message_decode_failures(spark, path).collect())
+    good = E.decode_flight_messages(spark, path).join(quarantined.select("topic", "partition", "offset"),
+                                                       ["topic", "partition", "offset"], "left_anti")
+    assert rows(decoded.select(*good.columns).collect()) == rows(good.collect())
