@@ -40,6 +40,7 @@ def parser() -> argparse.ArgumentParser:
     publish.add_argument("--cleaned", required=True)
     publish.add_argument("--topic", required=True)
     publish.add_argument("--brokers", help="default: the spark.kafka.broker setting")
+    publish.add_argument("--partitions", type=int, help="spread over this many topic partitions")
 
     decode = jobs.add_parser("decode", help="whole topic -> decoded rows and quarantined messages")
     decode.add_argument("--topic", required=True)
@@ -74,7 +75,7 @@ def run(argv: list[str] | None = None, spark=None) -> int:
                                store_format=args.store_format)
     elif args.job == "publish":
         from skyrank.plans.etl import publish_flights_job
-        publish_flights_job(spark, args.cleaned, args.topic, args.brokers)
+        publish_flights_job(spark, args.cleaned, args.topic, args.brokers, partitions=args.partitions)
     elif args.job == "decode":
         from skyrank.plans.etl import decode_messages_job
         from skyrank.sources.messages import read_messages

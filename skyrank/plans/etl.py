@@ -98,14 +98,15 @@ def publish_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_flights_job(spark: SparkSession, cleaned_path: str, topic: str, brokers: str | None = None,
-                        fmt: str = "kafka", options: dict | None = None) -> None:
+                        fmt: str = "kafka", options: dict | None = None, partitions: int | None = None) -> None:
     """Read the cleaned CSV folder and publish every flight to ``topic`` on ``brokers``.
 
     ``fmt`` and ``options`` select another sink with the same key/value rows (for
-    example ``parquet`` with a ``path``) where no broker is reachable.
+    example ``parquet`` with a ``path``) where no broker is reachable. ``partitions``
+    spreads the messages over that many topic partitions instead of one per year.
     """
     write_messages(M.encode_flight_messages(project_flight_columns(read_csv(spark, cleaned_path))),
-                   topic, brokers, fmt, options)
+                   topic, brokers, fmt, options, partitions)
 
 
 def decode_messages_job(messages: DataFrame, out: str) -> None:

@@ -7,6 +7,7 @@ without a broker.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyrank.schema import MESSAGE_SCHEMA
 
@@ -19,14 +20,27 @@ def configured_brokers(spark: SparkSession, brokers: str | None = None) -> str:
     return found
 
 
+def spread_partitions(messages: DataFrame, partitions: int) -> DataFrame:
+    """Add a ``partition`` column spreading messages evenly over ``partitions`` topic partitions.
+
+    Kafka's default partitioner hashes the key; with the year as key a whole year lands
+    in one partition. An explicit ``partition`` (from a hash of the value) spreads the
+    load while the key stays the year; ordering per key is then not kept.
+    """
+    return messages.withColumn("partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
+
+
 def write_messages(messages: DataFrame, topic: str, brokers: str | None = None, fmt: str = "kafka",
-                   options: dict | None = None) -> None:
+                   options: dict | None = None, partitions: int | None = None) -> None:
     """Batch-write ``key``/``value`` rows as messages to ``topic`` on ``brokers`` (or the configured ones).
 
     Another ``fmt`` (for example ``parquet`` with a ``path`` option) lands the same rows as
-    files; brokers are then not needed.
+    files; brokers are then not needed. ``partitions`` spreads the messages over that many
+    topic partitions (see :func:`spread_partitions`).
     """
-    writer = messages.select("key", "value").write.format(fmt).option("topic", topic)
+    rows = spread_partitions(messages, partitions) if partitions else messages
+    cols = ["key", "value", "partition"] if partitions else ["key", "value"]
+    writer = rows.select(*cols).write.format(fmt).option("topic", topic)
     if fmt == "kafka":
         writer = writer.option("kafka.bootstrap.servers", configured_brokers(messages.sparkSession, brokers))
     writer.options(**(options or {})).save()

@@ -163,3 +163,11 @@ def test_decode_job_keeps_failures_apart(spark, data_dir, workdir):
     good = E.decode_flight_messages(spark, path).join(quarantined.select("topic", "partition", "offset"),
                                                        ["topic", "partition", "offset"], "left_anti")
     assert rows(decoded.select(*good.columns).collect()) == rows(good.collect())
+
+
+def test_spread_partitions_balances_one_key(spark):
+    from skyrank.sources.messages import spread_partitions
+    # Made-up messages that all carry the same key, as a single year would.
+    df = spark.range(4000).select(F.lit("2008").alias("key"), F.col("id").cast("string").alias("value"))
+    counts = [r["count"] for r in spread_partitions(df, 8).groupBy("partition").count().collect()]
+    assert len(counts) == 8 and min(counts) > 350
