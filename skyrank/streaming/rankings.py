@@ -165,7 +165,8 @@ def keyed_writer(spark: SparkSession, root: str, keys: Sequence[str],
     """``foreachBatch`` function upserting each batch's lists into the keyed table under ``root``.
 
     Version ``batch_id`` is computed from the newest snapshot before it, so a replayed
-    batch rewrites the same snapshot instead of applying its rows twice. ``keep`` bounds
+    batch rewrites the same snapshot instead of applying its rows twice. Versions are the
+    query's batch ids, so ``root`` belongs to one query and its checkpoint. ``keep`` bounds
     the snapshots this run leaves behind, as in :func:`snapshot_writer`.
     """
     retention = SnapshotRetention(spark, keep) if keep else None
