@@ -1,7 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
-
 from skyrank.functions.parse import flight_label, is_zero_text, parse_date, parse_decimal, parse_whole
 
 
@@ -46,4 +44,3 @@ def test_zero_filter_pushes_not_null_to_scan(spark, data_dir):
     plan = spark.read.parquet(f"{data_dir}/sf0.001/ontime_raw.parquet").where(
         is_zero_text("ArrDelayMinutes")).select("AirlineID")._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(ArrDelayMinutes)" in plan
-    assert F is not None
