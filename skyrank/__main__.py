@@ -22,6 +22,10 @@ def parser() -> argparse.ArgumentParser:
     clean.add_argument("--raw", required=True)
     clean.add_argument("--out", required=True)
 
+    typed = jobs.add_parser("typed", help="cleaned CSV folder -> typed Parquet partitioned by year")
+    typed.add_argument("--cleaned", required=True)
+    typed.add_argument("--out", required=True)
+
     rankings = jobs.add_parser("rankings", help="five batch rankings: print two, upsert three")
     rankings.add_argument("--cleaned", required=True)
     rankings.add_argument("--out", help="folder of file-backed keyed tables")
@@ -65,6 +69,9 @@ def run(argv: list[str] | None = None, spark=None) -> int:
     if args.job == "clean":
         from skyrank.plans.etl import clean_flights_job
         clean_flights_job(spark, args.raw, args.out)
+    elif args.job == "typed":
+        from skyrank.plans.etl import typed_flights_job
+        typed_flights_job(spark, args.cleaned, args.out)
     elif args.job == "rankings":
         from skyrank.plans.rankings import batch_rankings_job
         batch_rankings_job(spark, args.cleaned, args.out, k=args.k, keyspace=args.keyspace,

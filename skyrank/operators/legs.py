@@ -10,18 +10,26 @@ from skyrank.functions.parse import flight_label, parse_date, parse_decimal, par
 LEG_COLUMNS = ("origin", "dest", "dep_time", "flight_date", "flight_label", "arr_delay")
 
 
+def _value(flights: DataFrame, name: str, parse, typed: str) -> Column:
+    """The column itself when it already has the ``typed`` type, else its text parsed."""
+    return F.col(name) if dict(flights.dtypes).get(name) == typed else parse(name)
+
+
 def flight_legs(flights: DataFrame, with_year: bool = False) -> DataFrame:
-    """One leg per flight row: route texts as stored, parsed time, date and delay, and the flight label."""
+    """One leg per flight row: route texts as stored, parsed time, date and delay, and the flight label.
+
+    Works on cleaned text columns and on already typed flights alike.
+    """
     cols: list[Column] = []
     if with_year:
-        cols.append(parse_whole("Year").alias("year"))
+        cols.append(_value(flights, "Year", parse_whole, "int").alias("year"))
     cols += [
         F.col("Origin").alias("origin"),
         F.col("Dest").alias("dest"),
-        parse_whole("DepTime").alias("dep_time"),
-        parse_date("FlightDate").alias("flight_date"),
+        _value(flights, "DepTime", parse_whole, "int").alias("dep_time"),
+        _value(flights, "FlightDate", parse_date, "date").alias("flight_date"),
         flight_label().alias("flight_label"),
-        parse_decimal("ArrDelay").alias("arr_delay"),
+        _value(flights, "ArrDelay", parse_decimal, "double").alias("arr_delay"),
     ]
     return flights.select(*cols)
 
@@ -32,7 +40,13 @@ def distinct_legs(flights: DataFrame) -> DataFrame:
 
 
 def year_rows(flights: DataFrame, year: str | int) -> DataFrame:
-    """Rows whose Year text equals ``year``; a plain equality that Parquet can use to skip row groups."""
+    """Rows of one year: Year text equal to ``year`` or, on typed flights, the integer year.
+
+    A plain equality, so Parquet skips row groups by their statistics, and a table
+    partitioned by Year reads only that year's folder.
+    """
+    if dict(flights.dtypes).get("Year") == "int":
+        return flights.where(F.col("Year") == F.lit(int(year)))
     return flights.where(F.col("Year") == F.lit(str(year)))
 
 

@@ -37,6 +37,17 @@ FROM ontime_raw
 """
 
 
+def typed_flights_job(spark: SparkSession, cleaned_path: str, out: str) -> None:
+    """Parse the cleaned CSV folder once and write typed Parquet partitioned by year.
+
+    Later jobs then read typed columns (no text parsing) and a year's search reads only
+    that year's folder; rows whose year does not parse land in the default partition.
+    Fails if ``out`` exists.
+    """
+    typed = _typed(project_flight_columns(read_csv(spark, cleaned_path)))
+    typed.write.partitionBy("Year").mode("errorifexists").parquet(out)
+
+
 def typed_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row as the 15 cleaned columns, parsed to their types; bad text becomes null."""
     return _typed(project_flight_columns(raw_flights(spark, folder)))

@@ -120,3 +120,19 @@ def test_best_trip_per_key_equals_smallest_tie(spark, data_dir):
     direct = T.best_trip_per_key(legs)
     via_ties = T.one_trip_per_key(T.best_two_leg_trips(legs))
     assert rows(direct.collect()) == rows(via_ties.select(*direct.columns).collect())
+
+
+def test_typed_year_partitions_give_same_trips_and_prune(spark, data_dir, workdir):
+    from skyrank.plans.etl import clean_flights_job, typed_flights_job
+    from skyrank.sources.csv import write_csv
+    raw = spark.read.parquet(f"{data_dir}/sf0.01/ontime_raw.parquet")
+    for year in ("2007", "2008"):
+        write_csv(raw.where(f"Year = '{year}'"), f"{workdir}/raw/{year}")
+    clean_flights_job(spark, f"{workdir}/raw", f"{workdir}/clean")
+    typed_flights_job(spark, f"{workdir}/clean", f"{workdir}/typed")
+    typed = spark.read.parquet(f"{workdir}/typed")
+    from_typed = T.best_two_leg_trips(L.flight_legs(L.year_rows(typed, 2008)))
+    from_text = T.best_two_leg_trips(L.flight_legs(L.year_rows(project_flight_columns(raw), "2008")))
+    assert rows(from_typed.collect()) == rows(from_text.collect())
+    scan = L.year_rows(typed, 2008)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Year" in scan and "(Year#" in scan
