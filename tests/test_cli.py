@@ -9,6 +9,9 @@ from tests.golden import golden_raw
 def test_every_job_parses():
     p = parser()
     assert p.parse_args(["clean", "--raw", "r", "--out", "o"]).job == "clean"
+    assert p.parse_args(["typed", "--cleaned", "c", "--out", "o"]).job == "typed"
+    assert p.parse_args(["decode", "--topic", "t", "--out", "o"]).job == "decode"
+    assert p.parse_args(["publish", "--cleaned", "c", "--topic", "t", "--partitions", "8"]).partitions == 8
     assert p.parse_args(["stream", "--topic", "t", "--work", "w", "--watermark", "2 hours"]).watermark == "2 hours"
     with pytest.raises(SystemExit):
         p.parse_args(["trips"])
