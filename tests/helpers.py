@@ -38,3 +38,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def flights_frame(spark, rows_, columns=FLIGHT_COLUMNS):
     schema = ", ".join(f"`{c}` string" for c in columns)
     return spark.createDataFrame(rows_, schema)
+
+
+def physical_plan(df) -> str:
+    """The physical plan text that ``DataFrame.explain`` prints."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    text = out.getvalue()
+    return text[text.index("== Physical Plan =="):]

@@ -1,6 +1,7 @@
 import datetime
 
 from skyrank.functions.parse import flight_label, is_zero_text, parse_date, parse_decimal, parse_whole
+from tests.helpers import physical_plan
 
 
 def test_whole_numbers(spark):
@@ -41,6 +42,6 @@ def test_flight_label_null_if_either_null(spark):
 
 
 def test_zero_filter_pushes_not_null_to_scan(spark, data_dir):
-    plan = spark.read.parquet(f"{data_dir}/sf0.001/ontime_raw.parquet").where(
-        is_zero_text("ArrDelayMinutes")).select("AirlineID")._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(spark.read.parquet(f"{data_dir}/sf0.001/ontime_raw.parquet").where(
+        is_zero_text("ArrDelayMinutes")).select("AirlineID"))
     assert "IsNotNull(ArrDelayMinutes)" in plan

@@ -3,10 +3,11 @@
 import pytest
 
 from skyrank.plans import etl, rankings, trips
+from tests.helpers import physical_plan
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 ALL = [rankings.top_airlines, rankings.top_carriers_by_route, rankings.hub_carrier_lookup,
@@ -23,7 +24,7 @@ def test_no_python_udf_and_no_cartesian_product(spark, data_dir, fn):
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
     df = rankings.top_airlines(spark, f"{data_dir}/sf0.001")
-    p = df._jdf.queryExecution().sparkPlan().toString()
+    p = physical_plan(df)
     assert "ReadSchema: struct<AirlineID:string,ArrDelayMinutes:string>" in p
 
 

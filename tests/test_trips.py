@@ -7,7 +7,7 @@ from skyrank.operators import trips as T
 from skyrank.operators.flights import project_flight_columns
 from skyrank.plans import trips as P
 from tests.golden import golden_raw
-from tests.helpers import duck, rows
+from tests.helpers import duck, physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -134,5 +134,5 @@ def test_typed_year_partitions_give_same_trips_and_prune(spark, data_dir, workdi
     from_typed = T.best_two_leg_trips(L.flight_legs(L.year_rows(typed, 2008)))
     from_text = T.best_two_leg_trips(L.flight_legs(L.year_rows(project_flight_columns(raw), "2008")))
     assert rows(from_typed.collect()) == rows(from_text.collect())
-    scan = L.year_rows(typed, 2008)._jdf.queryExecution().executedPlan().toString()
+    scan = physical_plan(L.year_rows(typed, 2008))
     assert "PartitionFilters: [isnotnull(Year" in scan and "(Year#" in scan
