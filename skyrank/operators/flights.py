@@ -57,14 +57,26 @@ def typed_flights(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def on_time(flights: DataFrame, column: str) -> Column:
+    """True where the delay ``column`` is zero: a numeric column compared with 0, text parsed by rule."""
+    if dict(flights.dtypes).get(column) in ("double", "float", "int", "bigint", "smallint", "tinyint"):
+        return F.col(column) == 0
+    return is_zero_text(column)
+
+
+def whole_number(flights: DataFrame, column: str) -> Column:
+    """An integer column as it is, or its text parsed as a whole number."""
+    return F.col(column) if dict(flights.dtypes).get(column) == "int" else parse_whole(column)
+
+
 def on_time_arrivals(flights: DataFrame) -> DataFrame:
-    """Rows whose ArrDelayMinutes text is a number equal to zero ('0.00' and '0'; not null or 'NA')."""
-    return flights.where(is_zero_text("ArrDelayMinutes"))
+    """Rows whose ArrDelayMinutes is a number equal to zero ('0.00' and '0'; not null or 'NA')."""
+    return flights.where(on_time(flights, "ArrDelayMinutes"))
 
 
 def on_time_departures(flights: DataFrame) -> DataFrame:
-    """Rows whose DepDelayMinutes text is a number equal to zero."""
-    return flights.where(is_zero_text("DepDelayMinutes"))
+    """Rows whose DepDelayMinutes is a number equal to zero."""
+    return flights.where(on_time(flights, "DepDelayMinutes"))
 
 
 def parse_failures(flights: DataFrame) -> DataFrame:

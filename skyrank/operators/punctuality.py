@@ -8,9 +8,8 @@ batch jobs and the per-micro-batch ranking of the streaming jobs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyrank.functions.parse import is_zero_text, parse_whole
 from skyrank.operators.counts import count_by_keys, distinct_keys, key_lookup
-from skyrank.operators.flights import on_time_arrivals, on_time_departures
+from skyrank.operators.flights import on_time, on_time_arrivals, on_time_departures, whole_number
 from skyrank.operators.ranking import COUNT, sort_by_count, top_k, top_members_per_group
 from skyrank.session import shared_root
 
@@ -35,7 +34,7 @@ def top_airlines(flights: DataFrame, k: int = 10) -> DataFrame:
 def weekday_ranking(flights: DataFrame) -> DataFrame:
     """Weekday codes (as given, 1 = Monday) by on-time arrivals; unparseable codes group as null."""
     counts = count_by_keys(
-        on_time_arrivals(flights).select(parse_whole("DayOfWeek").alias("day_of_week")), ["day_of_week"]
+        on_time_arrivals(flights).select(whole_number(flights, "DayOfWeek").alias("day_of_week")), ["day_of_week"]
     )
     return sort_by_count(counts, "day_of_week")
 
@@ -133,12 +132,12 @@ def busiest_key_from_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
 
 def hub_carrier_lookup(flights: DataFrame) -> DataFrame:
     """On-time departures by carrier from the busiest origin airport, every carrier listed."""
-    return _carrier_lookup(flights, ["Origin"], is_zero_text("DepDelayMinutes"))
+    return _carrier_lookup(flights, ["Origin"], on_time(flights, "DepDelayMinutes"))
 
 
 def busiest_route_carrier_lookup(flights: DataFrame) -> DataFrame:
     """On-time arrivals by carrier on the busiest directed route, every carrier listed."""
-    return _carrier_lookup(flights, ["Origin", "Dest"], is_zero_text("ArrDelayMinutes"))
+    return _carrier_lookup(flights, ["Origin", "Dest"], on_time(flights, "ArrDelayMinutes"))
 
 
 __all__ = [
@@ -164,8 +163,8 @@ def on_time_summary(flights: DataFrame) -> DataFrame:
     all five, and the summary itself is cheap to keep.
     """
     return flights.groupBy(*SUMMARY_KEYS).agg(
-        F.count_if(is_zero_text("ArrDelayMinutes")).alias("arrivals"),
-        F.count_if(is_zero_text("DepDelayMinutes")).alias("departures"),
+        F.count_if(on_time(flights, "ArrDelayMinutes")).alias("arrivals"),
+        F.count_if(on_time(flights, "DepDelayMinutes")).alias("departures"),
     ).where((F.col("arrivals") > 0) | (F.col("departures") > 0))
 
 
@@ -175,7 +174,7 @@ def rankings_from_summary(summary: DataFrame, k: int = 10) -> dict[str, DataFram
         return (summary.groupBy(*keys).agg(F.sum(weight).alias(COUNT)).where(F.col(COUNT) > 0))
 
     airlines = summed([F.col("AirlineId").alias("airline_id")], "arrivals")
-    weekdays = summed([parse_whole("DayOfWeek").alias("day_of_week")], "arrivals")
+    weekdays = summed([whole_number(summary, "DayOfWeek").alias("day_of_week")], "arrivals")
     return {
         "top_airlines": top_k(airlines, "airline_id", k),
         "weekday_ranking": sort_by_count(weekdays, "day_of_week"),

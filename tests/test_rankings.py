@@ -4,7 +4,7 @@ from skyrank.operators import punctuality as P
 from skyrank.operators.flights import project_flight_columns
 from skyrank.plans import rankings as R
 from tests.golden import golden_raw
-from tests.helpers import duck, rows
+from tests.helpers import duck, physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +83,16 @@ def test_upsert_twice_changes_nothing(spark, data_dir, workdir):
     twice = write_upsert(spark, new, ["airport"], workdir)
     assert once != twice
     assert rows(spark.read.parquet(once).collect()) == rows(spark.read.parquet(twice).collect())
+
+
+def test_rankings_on_typed_flights_equal_rankings_on_text(spark, data_dir):
+    from skyrank.operators.flights import typed_flights
+    text = project_flight_columns(spark.read.parquet(f"{data_dir}/odd/ontime_raw.parquet"))
+    typed = typed_flights(text)
+    for name in ["top_airlines", "weekday_ranking", "top_carriers_by_airport", "top_destinations_by_airport",
+                 "top_carriers_by_route", "hub_carrier_lookup", "busiest_route_carrier_lookup"]:
+        fn = getattr(P, name)
+        assert rows(fn(typed).collect()) == rows(fn(text).collect()), name
+    # Typed delays are compared as numbers; no text pattern is evaluated after the parse.
+    plan = physical_plan(P.top_carriers_by_route(typed.where("Origin IS NOT NULL")))
+    assert "(ArrDelayMinutes" in plan and "= 0.0)" in plan
