@@ -42,3 +42,21 @@ def test_retention_prunes_only_this_runs_old_snapshots(spark, workdir):
     assert sorted(os.listdir(workdir)) == ["batch=0", "batch=4", "batch=5"]
     assert rows(read_keyed(spark, workdir).collect()) == [("K1", 1), ("K2", 2), ("K3", 3), ("K4", 4), ("K5", 5),
                                                          ("Z", 0)]
+
+
+def test_retention_needs_two_snapshots(spark):
+    import pytest
+
+    from skyrank.sources.keyed import SnapshotRetention
+    with pytest.raises(ValueError):
+        SnapshotRetention(spark, keep=1)
+
+
+def test_brokers_come_from_argument_or_setting(spark):
+    import pytest
+
+    from skyrank.sources.messages import configured_brokers
+    assert configured_brokers(spark, "b:9092") == "b:9092"
+    if spark.sparkContext.getConf().get("spark.kafka.broker", None) is None:
+        with pytest.raises(ValueError):
+            configured_brokers(spark)
