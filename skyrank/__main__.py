@@ -52,7 +52,12 @@ def parser() -> argparse.ArgumentParser:
     decode.add_argument("--out", required=True)
 
     stream = jobs.add_parser("stream", help="keep the five rankings current for a bounded run")
-    stream.add_argument("--topic", required=True)
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="read this Kafka topic from the earliest offset")
+    source.add_argument("--landed", help="read messages landed as Parquet files in this folder")
+    stream.add_argument("--files-per-trigger", type=int, default=None)
+    stream.add_argument("--until-consumed", action="store_true",
+                        help="consume what is there and stop, instead of running until --timeout")
     stream.add_argument("--brokers")
     stream.add_argument("--work", required=True, help="checkpoints and keyed tables")
     stream.add_argument("--timeout", type=float, default=900)
@@ -88,12 +93,19 @@ def run(argv: list[str] | None = None, spark=None) -> int:
         from skyrank.sources.messages import read_messages
         decode_messages_job(read_messages(spark, args.topic, args.brokers), args.out)
     elif args.job == "stream":
-        from skyrank.sources.messages import stream_messages
+        from skyrank.sources.messages import stream_landed_messages, stream_messages
         from skyrank.streaming.jobs import streaming_rankings_job
-        options = {"maxOffsetsPerTrigger": args.max_offsets_per_trigger} if args.max_offsets_per_trigger else None
-        streaming_rankings_job(spark, lambda: stream_messages(spark, args.topic, args.brokers, options), args.work,
-                               timeout_seconds=args.timeout, processing_time=args.trigger,
-                               watermark=args.watermark, state_partitions=args.state_partitions)
+        if args.landed:
+            def messages():
+                return stream_landed_messages(spark, args.landed, args.files_per_trigger)
+        else:
+            options = {"maxOffsetsPerTrigger": args.max_offsets_per_trigger} if args.max_offsets_per_trigger else None
+
+            def messages():
+                return stream_messages(spark, args.topic, args.brokers, options)
+        streaming_rankings_job(spark, messages, args.work, timeout_seconds=args.timeout,
+                               processing_time=args.trigger, watermark=args.watermark,
+                               available_now=args.until_consumed, state_partitions=args.state_partitions)
     return 0
 
 

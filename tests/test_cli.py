@@ -26,3 +26,12 @@ def test_clean_rankings_and_trips_from_the_command_line(spark, workdir):
     assert routes[("ORD", "SFO")] == ["AA", "DL"]
     assert run(["trips", "--raw", f"{workdir}/raw", "--year", "2024", "--out", f"{workdir}/trips"], spark) == 0
     assert read_keyed(spark, f"{workdir}/trips").count() == 2
+
+
+def test_stream_from_landed_files(spark, workdir):
+    from tests.test_streaming import _messages
+    from skyrank.schema import MESSAGE_SCHEMA
+    spark.createDataFrame(_messages(), MESSAGE_SCHEMA).repartition(3).write.parquet(f"{workdir}/landed")
+    assert run(["stream", "--landed", f"{workdir}/landed", "--files-per-trigger", "1", "--work", f"{workdir}/w",
+                "--until-consumed", "--timeout", "300", "--state-partitions", "4"], spark) == 0
+    assert read_keyed(spark, f"{workdir}/w/source_destination_airline2_tasks2").count() > 0
