@@ -1,11 +1,13 @@
 """Command line for the batch and streaming jobs, for use with spark-submit.
 
     python -m skyrank clean --raw s3a://bucket/raw --out hdfs:///cleaned
+    python -m skyrank typed --cleaned hdfs:///cleaned --out hdfs:///typed
     python -m skyrank rankings --cleaned hdfs:///cleaned --keyspace aviation_online
     python -m skyrank trips --raw s3a://bucket/raw --year 2008 --out hdfs:///trips
     python -m skyrank publish --cleaned hdfs:///cleaned --topic flight-messages
     python -m skyrank decode --topic flight-messages --out hdfs:///decoded
     python -m skyrank stream --topic flight-messages --work hdfs:///stream-work --timeout 900
+    python -m skyrank stream --landed hdfs:///landed --work hdfs:///stream-work-2 --until-consumed
 """
 
 import argparse
