@@ -9,4 +9,5 @@ import sys
 from pyspark import cloudpickle
 
 # Tasks get this package's functions with their code, so executors need no copy of the library.
+# Fitted models travel inside those functions for the same reason; Spark broadcasts large ones.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrank.llm import mixing, packing, simhash
+from skyrank.llm import embeddings, language, mixing, packing, quality, repeats, rules, secrets, simhash, toxicity
+from skyrank.llm.labelled import in_fold
 from skyrank.sources.tables import read_table
 
 
@@ -29,3 +30,47 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_file() -> str:
     """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in ``documents``: where each one is, and its SHA-256 in place of the value."""
+    found = secrets.find(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all ``documents``; every third label, by a hash of the id, is held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    network = toxicity.fitted(docs, labels.where(~in_fold("doc_id", 3, 1)))
+    return (toxicity.score(docs, network)
+            .select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate ``embeddings`` of equal label: cosine 0.93 and more."""
+    return embeddings.links(read_table(spark, folder, "embeddings"), least=0.93)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and quality verdicts of all ``documents``."""
+    docs = read_table(spark, folder, "documents")
+    return rules.judge(docs, rules.fitted(docs, read_table(spark, folder, "labels")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all ``documents``; every fourth label, by a hash of the id, is held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return (quality.classify(docs, labels.where(~in_fold("doc_id", 4, 2)))
+            .select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all ``documents``; every fourth document, by a hash of the id, is held out."""
+    found = language.identify(read_table(spark, folder, "documents"), learn=~in_fold("doc_id", 4, 2))
+    return found.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each of the ``documents`` when all repeated strings of 400 bytes are removed."""
+    clean = repeats.without_repeats(read_table(spark, folder, "documents"), least=400)
+    return clean.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -126,3 +126,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     whole = (nodes.join(found, "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return prints.join(whole, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs``, all columns, that have the smallest id of their near-duplicate group.
+
+    A repeated id stays once. Rows with a null id cannot be named and stay as they are.
+    """
+    groups = near_duplicates(docs, id_col, text_col, **options)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_of_group")).distinct()
+    return (docs.join(first, docs[id_col] == F.col("first_of_group"), "left_semi").dropDuplicates([id_col])
+            .union(docs.where(docs[id_col].isNull())))
