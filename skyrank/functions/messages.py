@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 
 from skyrank.schema import FLIGHT_COLUMNS, STREAM_FIELDS
 
-_CORRUPT = "_corrupt_record"
+# A member that follows the value's own object in the parsed array, to tell where the value ended.
+_END = "_end"
+# A known field followed by a JSON number that is not in quotes.
+_NUMBER = r'(?<!\\)("(?:{fields})"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])'
 
 
 def message_text(c="value") -> Column:
@@ -33,23 +36,23 @@ def encode_flight_messages(flights: DataFrame, key: str = "Year",
 
 
 def _decode_schema(fields: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(_CORRUPT, T.StringType())])
+    return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*fields, _END]]))
 
 
 def parse_flight_json(text: Column, fields: Sequence[str] = STREAM_FIELDS) -> tuple[Column, Column]:
     """(struct of decoded fields, well-formed flag) for JSON text.
 
-    Well-formed means a complete JSON object: the parser saw no syntax error (the
-    corrupt-record field stays null), the top level is an object, and nothing but
-    white space follows its closing brace.
+    The value is parsed as the first element of an array with one more object behind it.
+    It is well-formed when the parser finds exactly these two: a syntax error leaves no
+    array, further objects make it longer, and text after the value breaks it. Numbers are
+    put in quotes first, so that their text stays as written.
     """
-    parsed = F.from_json(text, _decode_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    ok = F.coalesce(
-        parsed.isNotNull() & parsed[_CORRUPT].isNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"),
-        F.lit(False),
-    )
-    return parsed, ok
+    quoted = F.regexp_replace(text, _NUMBER.format(fields="|".join(fields)), '$1"$2"')
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',{{"{_END}":"1"}}]')), _decode_schema(fields),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    ok = F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1))[_END].isNotNull()
+                    & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
+    return F.get(parsed, F.lit(0)), ok
 
 
 def decode_flight_messages(messages: DataFrame, fields: Sequence[str] = STREAM_FIELDS,

@@ -8,14 +8,15 @@ raises under ANSI mode: text that does not follow a rule becomes null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z: $ would also match before a final line break.
 # Optionally signed whole decimal number: '805', '0805', '-3', '+12'.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 # Optionally signed decimal number: '0', '-5.00', '12.', '.5'; no exponent, no spaces.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal number whose value is zero: '0', '0.00', '-0.0', '.0'.
-ZERO_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)$"
+ZERO_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)\z"
 # Calendar date text shape checked before the strict yyyy-MM-dd parse.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

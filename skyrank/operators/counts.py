@@ -26,15 +26,4 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def key_lookup(counts: DataFrame, key_row: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Restrict ``counts`` to the key combination(s) in ``key_row`` (a bounded, tiny frame)."""
-    return counts.join(F.broadcast(key_row.select(*keys)), on=list(keys), how="left_semi")
-
-
-def airport_lookup(counts: DataFrame, origin: str, column: str = "origin") -> DataFrame:
-    """Counts of one airport; for a single interactive lookup, never for looping over airports."""
-    return counts.where(F.col(column) == F.lit(origin))
-
-
-def route_lookup(counts: DataFrame, origin: str, dest: str,
-                 origin_col: str = "origin", dest_col: str = "dest") -> DataFrame:
-    """Counts of one directed route."""
-    return counts.where((F.col(origin_col) == F.lit(origin)) & (F.col(dest_col) == F.lit(dest)))
+    return counts.join(key_row.select(*keys), on=list(keys), how="left_semi")

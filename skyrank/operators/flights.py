@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.functions.parse import (
+    DECIMAL_PATTERN,
+    WHOLE_PATTERN,
     is_zero_text,
     parse_date,
     parse_decimal,
@@ -80,19 +82,20 @@ def on_time_departures(flights: DataFrame) -> DataFrame:
 
 
 def parse_failures(flights: DataFrame) -> DataFrame:
-    """Per (column_name, raw_value), the rows whose non-null text fails its column's parse rule.
+    """Per (column_name, raw_value), the rows whose non-null text breaks its column's rule.
+
+    Only the text counts: a whole number too large for the typed column breaks no rule.
 
     The checked columns are unpivoted into (name, text, parsed) triples; only failures
     survive the filter, so the aggregation sees a small fraction of the rows and its
     partial (map-side) stage absorbs repeated bad values such as 'NA'.
     """
-    checks = (
-        [(c, parse_whole(c)) for c in INTEGER_COLUMNS]
-        + [(c, parse_decimal(c)) for c in DOUBLE_COLUMNS]
-        + [(c, parse_date(c)) for c in DATE_COLUMNS]
+    fails = (
+        {c: ~F.col(c).rlike(WHOLE_PATTERN) for c in INTEGER_COLUMNS}
+        | {c: ~F.col(c).rlike(DECIMAL_PATTERN) for c in DOUBLE_COLUMNS}
+        | {c: F.col(c).isNotNull() & parse_date(c).isNull() for c in DATE_COLUMNS}
     )
-    checked = [c for c, _ in checks]
-    fails = {c: F.col(c).isNotNull() & parsed.isNull() for c, parsed in checks}
+    checked = list(fails)
     any_fail = None
     for cond in fails.values():
         any_fail = cond if any_fail is None else any_fail | cond

@@ -85,8 +85,9 @@ def best_with_ties(legs: DataFrame, keys: Sequence[str], cost: str = "arr_delay"
 def least_delayed_legs(legs: DataFrame) -> DataFrame:
     """Per (origin, dest, flight_date), every distinct leg with the smallest arrival delay.
 
-    The distinct after the window needs no second shuffle: the window's hash
-    partitioning on the group keys already clusters equal legs together.
+    Each leg is first reduced to its own smallest delay by a hash aggregate, which also
+    merges repeated rows, so only distinct legs are sorted for the ranking.
     """
     usable = usable_legs(legs, require_dep_time=False)
-    return best_with_ties(usable, ["origin", "dest", "flight_date"]).select(*LEG_COLUMNS).distinct()
+    own = usable.groupBy(*[c for c in LEG_COLUMNS if c != "arr_delay"]).agg(F.min("arr_delay").alias("arr_delay"))
+    return best_with_ties(own, ["origin", "dest", "flight_date"]).select(*LEG_COLUMNS)

@@ -44,11 +44,12 @@ def best_legs_per_side(legs: DataFrame, cutoff: int = 1200, by: Sequence[str] =
     """Per side and (by..., route, date), the distinct legs of minimum delay, ties kept.
 
     Both sides come from one scan and one shuffle: the side is part of the window key.
-    Departure time is not part of the answer, so equal (route, date, label, delay) legs collapse.
+    Departure time is not part of the answer, so each flight label is first reduced to its
+    smallest delay by a hash aggregate, and only those rows are sorted for the ranking.
     """
     keys = [*by, "side", "origin", "dest", "flight_date"]
-    return (best_with_ties(_with_sides(trip_legs(legs), cutoff), keys)
-            .select(*keys, "flight_label", "arr_delay").distinct())
+    own = _with_sides(trip_legs(legs), cutoff).groupBy(*keys, "flight_label").agg(F.min("arr_delay").alias("arr_delay"))
+    return best_with_ties(own, keys)
 
 
 def one_side(best: DataFrame, side: int) -> DataFrame:

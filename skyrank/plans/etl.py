@@ -56,8 +56,8 @@ def typed_flights(spark: SparkSession, folder: str) -> DataFrame:
 FLIGHT_PARSE_FAILURES_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {c} AS raw_value, count(*) AS row_count FROM ontime_raw "
     f"WHERE {c} IS NOT NULL AND {parse(c)} IS NULL GROUP BY 1, 2"
-    for c, parse in [("Year", _whole_sql), ("DepTime", _whole_sql), ("ArrTime", _whole_sql),
-                     ("DayOfWeek", _whole_sql), ("Flights", _number_sql), ("DepDelayMinutes", _number_sql),
+    for c, parse in [*[(c, lambda c: f"nullif(regexp_full_match({c}, '[+-]?[0-9]+'), false)")
+                       for c in ("Year", "DepTime", "ArrTime", "DayOfWeek")], ("Flights", _number_sql), ("DepDelayMinutes", _number_sql),
                      ("ArrDelayMinutes", _number_sql), ("ArrDelay", _number_sql), ("FlightDate", _date_sql)]
 )
 

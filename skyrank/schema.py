@@ -17,10 +17,6 @@ INTEGER_COLUMNS = ("Year", "DepTime", "ArrTime", "DayOfWeek")
 DOUBLE_COLUMNS = ("Flights", "DepDelayMinutes", "ArrDelayMinutes", "ArrDelay")
 DATE_COLUMNS = ("FlightDate",)
 
-CLEAN_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FLIGHT_COLUMNS])
-
-STREAM_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STREAM_FIELDS])
-
 # Rows as delivered by a message topic source (the Kafka source schema).
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -31,14 +27,3 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("timestampType", T.IntegerType()),
 ])
-
-
-def typed_type(column: str) -> T.DataType:
-    """Spark type of a cleaned column after parsing."""
-    if column in INTEGER_COLUMNS:
-        return T.IntegerType()
-    if column in DOUBLE_COLUMNS:
-        return T.DoubleType()
-    if column in DATE_COLUMNS:
-        return T.DateType()
-    return T.StringType()

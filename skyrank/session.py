@@ -55,8 +55,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/skyrank/{name}-{uuid.uuid4().hex}"
 
 
-def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 ** 2,
-                max_partitions: int = 100_000) -> dict[str, str]:
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 ** 2) -> dict[str, str]:
     """Shuffle and scan settings for an input of ``input_bytes`` (compressed Parquet on disk).
 
     AQE can merge small shuffle partitions but never splits a large one (except for
@@ -65,7 +64,7 @@ def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 ** 2,
     ``target_partition_bytes`` of input; AQE then coalesces the many small shuffles of
     pre-aggregated counts down to the advisory size.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

@@ -21,12 +21,14 @@ from skyrank.sources.files import child_dirs, delete_tree, exists
 def upsert(saved: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after writing ``new`` into ``saved``: saved rows of absent keys, plus all new rows.
 
-    ``new`` must hold at most one row per key. The anti join shuffles only key columns
-    of ``new``; saved rows keep every value, empty or null lists included.
+    Both must hold at most one row per key. ``new`` is computed once: the rows of both are
+    grouped by key and the newer one stays. Saved rows keep every value, empty or null lists
+    included.
     """
-    keys = list(keys)
-    kept = saved.join(new.select(*keys), on=keys, how="left_anti")
-    return kept.unionByName(new.select(*saved.columns))
+    row = F.struct(*saved.columns).alias("row")
+    both = saved.select(row, F.lit(0).alias("age")).union(new.select(row, F.lit(1).alias("age")))
+    return (both.groupBy(*[F.col(f"row.{k}") for k in keys]).agg(F.max_by("row", "age").alias("row"))
+            .select(*[F.col(f"row.{c}").alias(c) for c in saved.columns]))
 
 
 def upsert_newest(saved: DataFrame, new: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

@@ -35,14 +35,17 @@ def write_messages(messages: DataFrame, topic: str, brokers: str | None = None,
     """Batch-write ``key``/``value`` rows as messages to ``topic`` on ``brokers`` (or the configured ones).
 
     Another ``fmt`` (for example ``parquet`` with a ``path`` option) lands the same rows as
-    files; brokers are then not needed. ``partitions`` spreads the messages over that many
+    files; brokers are then not needed. The producer spreads messages over all topic partitions
+    without regard to the key, because one year would otherwise fill one partition; set
+    ``kafka.partitioner.ignore.keys`` to false in ``options`` to keep a key's order. ``partitions`` spreads the messages over that many
     topic partitions (see :func:`spread_partitions`).
     """
     rows = spread_partitions(messages, partitions) if partitions else messages
     cols = ["key", "value", "partition"] if partitions else ["key", "value"]
     writer = rows.select(*cols).write.format(fmt).option("topic", topic)
     if fmt == "kafka":
-        writer = writer.option("kafka.bootstrap.servers", configured_brokers(messages.sparkSession, brokers))
+        writer = (writer.option("kafka.bootstrap.servers", configured_brokers(messages.sparkSession, brokers))
+                  .option("kafka.partitioner.ignore.keys", "true"))
     writer.options(**(options or {})).save()
 
 

@@ -29,8 +29,8 @@ def airline_ranking(spark: SparkSession, messages: DataFrame, root: str,
     """Per window and airline id, on-time arrivals; with ``k``, only each window's top ``k``.
 
     Every trigger writes the complete table sorted by count (or the per-window top ``k``,
-    cut inside the micro-batch). The run ends when the available messages are consumed
-    or after ``timeout_seconds``. Returns the final table, sorted by count descending.
+    cut inside the micro-batch). The run ends when the available messages are consumed; if
+    that takes more than ``timeout_seconds``, it stops with a TimeoutError. Returns the final table, sorted by count descending.
     With ``watermark``, each window is written once when it closes (append mode) and its
     state is dropped; the result then holds the closed windows only.
     """
@@ -150,33 +150,35 @@ def watermarked_airline_counts(spark: SparkSession, messages: DataFrame, root: s
 KEYED_STREAM_TABLES = ("otdperf_tasks2", "otdestperf_tasks2", "source_destination_airline2_tasks2")
 
 
-def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, timeout_seconds: float = 900,
+def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, timeout_seconds: float | None = 900,
                            console: bool = True, k: int = 10, processing_time: str = "10 seconds",
                            watermark: str | None = None, available_now: bool = False,
                            state_partitions: int | None = None, keep_snapshots: int | None = 3):
     """Keep the five rankings current for a bounded run.
 
-    The airline and weekday rankings print the complete sorted tables on the console
-    (or to ``root`` when ``console`` is false); the three list rankings are upserted
+    The airline and weekday rankings print the first rows of the sorted tables on the console
+    (or write them whole to ``root`` when ``console`` is false); the three list rankings are upserted
     into keyed tables under ``root`` (named in :data:`KEYED_STREAM_TABLES`). The queries
     run side by side with a ``processing_time`` trigger until ``timeout_seconds``, then
     stop; with ``available_now`` each consumes the messages present at start and ends on
-    its own (``timeout_seconds`` still bounds the run). With ``watermark`` the per-window
-    airport lists are ranked once per closed window and their state is evicted. Each
-    table keeps the newest ``keep_snapshots`` snapshots this run wrote (None keeps all).
+    its own, and a run that does not get that far in ``timeout_seconds`` (None: no limit)
+    raises TimeoutError. With ``watermark`` every window is ranked once, when it closes, and
+    its state is evicted; the two printed rankings then write one batch of closed windows
+    after the other. Each complete table keeps the newest ``keep_snapshots`` snapshots this run wrote (None keeps all).
     Returns the queries.
     """
     trigger = {"available_now": True} if available_now else {"processing_time": processing_time}
 
     def leaderboard(counts, name):
-        sink = None if console else S.snapshot_writer(spark, f"{root}/{name}", keep=keep_snapshots)
-        return S.start_counts(counts, f"{root}/checkpoints/{name}", sink=sink, fmt="console",
-                                query_name=name, sort=True, state_partitions=state_partitions, **trigger)
+        sink = None if console else S.snapshot_writer(spark, f"{root}/{name}", keep=None if watermark else keep_snapshots,
+                                                      complete=not watermark)
+        return S.start_counts(counts, f"{root}/checkpoints/{name}", sink=sink, query_name=name, sort=not watermark,
+                              mode="append" if watermark else "complete", state_partitions=state_partitions, **trigger)
 
     airport_tables, dest_table, route_table = KEYED_STREAM_TABLES
     queries = [
-        leaderboard(S.airline_window_counts(messages_factory(), "1800 seconds"), "airline_ranking"),
-        leaderboard(S.weekday_window_counts(messages_factory(), "4 seconds"), "weekday_ranking"),
+        leaderboard(S.airline_window_counts(messages_factory(), "1800 seconds", watermark=watermark), "airline_ranking"),
+        leaderboard(S.weekday_window_counts(messages_factory(), "4 seconds", watermark=watermark), "weekday_ranking"),
         S.start_counts(S.airport_carrier_window_counts(messages_factory(), "60 seconds", watermark=watermark),
                          f"{root}/checkpoints/carriers_by_airport",
                          sink=airport_lists_writer(spark, None, f"{root}/{airport_tables}", k, keep_snapshots),
@@ -193,15 +195,5 @@ def streaming_rankings_job(spark: SparkSession, messages_factory, root: str, tim
                                              lambda b: S.route_carrier_lists(b, k), keep=keep_snapshots),
                          state_partitions=state_partitions, **trigger),
     ]
-    if available_now:
-        for q in queries:
-            q.awaitTermination(timeout_seconds)
-    else:
-        spark.streams.awaitAnyTermination(timeout_seconds)
-    for q in queries:
-        if q.isActive:
-            q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    S.run_together(queries, timeout_seconds, until_consumed=available_now)
     return queries

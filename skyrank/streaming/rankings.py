@@ -142,12 +142,15 @@ def route_carrier_lists(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def snapshot_writer(spark: SparkSession, root: str,
                     transform: Callable[[DataFrame], DataFrame] | None = None,
-                    keep: int | None = None) -> Callable[[DataFrame, int], None]:
+                    keep: int | None = None, complete: bool = True) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch's (transformed) complete table to ``root/batch=<id>``.
 
     With ``keep``, only the newest ``keep`` snapshots written by this run are kept, so a
-    long run does not accumulate one table copy per trigger.
+    long run does not accumulate one table copy per trigger. That needs ``complete`` tables:
+    in append mode every batch holds other windows, and none may be deleted.
     """
+    if keep and not complete:
+        raise ValueError("batches of closed windows must all be kept")
     retention = SnapshotRetention(spark, keep) if keep else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -179,6 +182,11 @@ def keyed_writer(spark: SparkSession, root: str, keys: Sequence[str],
     return write
 
 
+def show_first(order: Sequence, rows: int = 20) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function printing the first ``rows`` rows by ``order``; only those reach the driver."""
+    return lambda batch, batch_id: batch.orderBy(*order).show(rows, truncate=False)
+
+
 def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
     """Start ``writer`` with ``state_partitions`` shuffle (and state store) partitions.
 
@@ -198,16 +206,18 @@ def start_with_partitions(writer, spark: SparkSession, state_partitions: int | N
 
 
 def start_counts(counts: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
-                   fmt: str = "console", query_name: str | None = None, sort: bool = False,
+                   fmt: str | None = None, query_name: str | None = None, sort: bool = False,
                    available_now: bool = True, processing_time: str | None = None,
                    mode: str = "complete", state_partitions: int | None = None) -> StreamingQuery:
     """Start a counting query; in complete mode every trigger re-emits the whole (optionally sorted) table.
 
-    With ``sink`` the table goes to that ``foreachBatch`` function, else to format ``fmt``
-    (``console`` prints it). Progress and state live in ``checkpoint``. ``mode="append"``
+    With ``sink`` the table goes to that ``foreachBatch`` function, else to format ``fmt``;
+    without either, the first rows are printed. Progress and state live in ``checkpoint``. ``mode="append"``
     suits watermarked windows: each closed window's counts are delivered exactly once.
     ``state_partitions`` sizes the state store (default: the session's shuffle partitions).
     """
+    if not sink and not fmt:
+        sink, sort = show_first([F.desc(COUNT)]), False
     if sort:
         counts = counts.orderBy(F.desc(COUNT))
     writer = counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -222,15 +232,35 @@ def start_counts(counts: DataFrame, checkpoint: str, sink: Callable[[DataFrame,
 
 
 def bounded_run(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
-    """Wait for the query to finish or for ``timeout_seconds``, then stop it; errors are raised."""
-    query.awaitTermination(timeout_seconds) if timeout_seconds is not None else query.awaitTermination()
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    """Wait for the query to consume its input; raise its error, or TimeoutError after ``timeout_seconds``."""
+    run_together([query], timeout_seconds, until_consumed=True)
     return query
 
 
+def run_together(queries: Sequence[StreamingQuery], timeout_seconds: float | None, until_consumed: bool) -> None:
+    """Let ``queries`` run until one shared deadline, then stop them; the first error is raised.
+
+    With ``until_consumed`` they end on their own, and reaching the deadline before that raises
+    TimeoutError, so a partial result never passes for a whole one. Otherwise the deadline is
+    the normal end, and a query that ends earlier has failed. Other queries of the session
+    play no part.
+    """
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    active = [q for q in queries if q.isActive]
+    while active and (deadline is None or time.monotonic() < deadline):
+        if any(not q.isActive and (q.exception() is not None or not until_consumed) for q in queries):
+            break
+        active[0].awaitTermination(0.2 if deadline is None else max(0.01, min(0.2, deadline - time.monotonic())))
+        active = [q for q in queries if q.isActive]
+    failed = next((q.exception() for q in queries if q.exception() is not None), None)
+    for q in active:
+        q.stop()
+    if failed is not None:
+        raise failed
+    if active and until_consumed:
+        raise TimeoutError(f"{len(active)} of {len(queries)} streams had input left after {timeout_seconds} seconds")
+
+
 def stop_after_batches(query: StreamingQuery, batches: int, timeout_seconds: float = 600) -> int:
     """Stop ``query`` once ``batches`` micro-batches have completed; returns the batches seen."""
     deadline = time.monotonic() + timeout_seconds

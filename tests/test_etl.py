@@ -94,6 +94,12 @@ def test_decode_edge_cases(spark):
         ('[{"AirlineId":"1"}]', (None, None), "malformed_json"),
         ("123", (None, None), "malformed_json"),
         ('{"AirlineId":"1"} tail', (None, None), "malformed_json"),
+        ("{'AirlineId':'1'}", (None, None), "malformed_json"),
+        ('{"AirlineId":"1"}{"AirlineId":"2"}', (None, None), "malformed_json"),
+        ('{"AirlineId":"1"},{"AirlineId":"2"}', (None, None), "malformed_json"),
+        ('{"AirlineId":"1","ArrDelayMinutes":NaN}', (None, None), "malformed_json"),
+        ('{"AirlineId":"1","ArrDelayMinutes":1.50}', ("1", "1.50"), None),
+        ('{"AirlineId": 1e2 ,"ArrDelayMinutes":-0.0}', ("1e2", "-0.0"), None),
         (None, (None, None), "null_value"),
     ]
     df = spark.createDataFrame(

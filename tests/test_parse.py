@@ -1,7 +1,9 @@
 import datetime
 
 from skyrank.functions.parse import flight_label, is_zero_text, parse_date, parse_decimal, parse_whole
-from tests.helpers import physical_plan
+from skyrank.operators.flights import parse_failures
+from skyrank.schema import FLIGHT_COLUMNS
+from tests.helpers import flights_frame, physical_plan
 
 
 def test_whole_numbers(spark):
@@ -45,3 +47,14 @@ def test_zero_filter_pushes_not_null_to_scan(spark, data_dir):
     plan = physical_plan(spark.read.parquet(f"{data_dir}/sf0.001/ontime_raw.parquet").where(
         is_zero_text("ArrDelayMinutes")).select("AirlineID"))
     assert "IsNotNull(ArrDelayMinutes)" in plan
+
+
+def test_final_line_break_is_not_part_of_a_number(spark):
+    row = spark.createDataFrame([("805\n", "0.00\n")], "a string, b string").select(parse_whole("a"), parse_decimal("b"), is_zero_text("b")).first()
+    assert list(row) == [None, None, False]
+
+
+def test_large_whole_number_breaks_no_rule(spark):
+    flights = flights_frame(spark, [tuple("99999999999" if c == "DepTime" else None for c in FLIGHT_COLUMNS),
+                                    tuple("805\n" if c == "DepTime" else None for c in FLIGHT_COLUMNS)])
+    assert [tuple(r) for r in parse_failures(flights).collect()] == [("DepTime", "805\n", 1)]

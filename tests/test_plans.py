@@ -57,9 +57,9 @@ def test_trip_sides_share_one_scan(spark, data_dir):
     assert p.count("FileScan parquet") == 1 and "ReusedExchange" in p
 
 
-def test_sizing_grows_with_input_and_is_bounded():
+def test_sizing_grows_with_input():
     from skyrank.session import sizing_conf
     small, big = sizing_conf(10 * 1024 ** 3), sizing_conf(100 * 1024 ** 4)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 819_200
     assert int(sizing_conf(1024 ** 4)["spark.sql.shuffle.partitions"]) == 8192

@@ -1,5 +1,6 @@
 import datetime
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,26 @@ def test_processing_time_windows_count_every_on_time_message(spark, landed, work
     table = read_keyed(spark, f"{workdir}/pt/t")
     assert table.groupBy().sum("on_time_count").first()[0] == P.on_time_arrivals(S.decoded_flights(batch)).count()
     assert table.where(F.col("window_start") < F.lit(datetime.datetime(2025, 1, 1))).count() == 0
+
+
+def test_timed_run_ignores_streams_that_ended_before(spark, landed, workdir):
+    batch, folder = landed
+    jobs.top_carriers_by_route(spark, stream_landed_messages(spark, folder, 3), f"{workdir}/earlier")
+    began = time.monotonic()
+    jobs.streaming_rankings_job(spark, lambda: stream_landed_messages(spark, folder, 1), f"{workdir}/timed", timeout_seconds=40,
+                                processing_time="1 second", state_partitions=2, watermark="10 minutes")
+    assert 40 <= time.monotonic() - began < 60
+    expected = P.top_carriers_by_route(decode_flight_messages(batch))
+    assert rows(read_keyed(spark, f"{workdir}/timed/source_destination_airline2_tasks2").collect()) == rows(expected.collect())
+
+
+def test_run_that_is_too_short_says_so(spark, landed, workdir):
+    _, folder = landed
+    with pytest.raises(TimeoutError):
+        jobs.streaming_rankings_job(spark, lambda: stream_landed_messages(spark, folder, 1), f"{workdir}/short", timeout_seconds=0.5,
+                                    console=False, available_now=True, state_partitions=2)
+
+
+def test_closed_windows_are_never_deleted(spark, workdir):
+    with pytest.raises(ValueError):
+        S.snapshot_writer(spark, workdir, keep=3, complete=False)
