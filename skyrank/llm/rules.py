@@ -191,4 +191,6 @@ def judge(docs: DataFrame, model: Trees, id_col: str = "doc_id", text_col: str =
 def fitted(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> Trees:
     """Trees fitted to a sample of ``labels`` (``doc_id``, ``quality`` 0 or 1) of at most ``per_class`` a class."""
     texts, y = sample(docs, labels, "quality", per_class)
-    return boost(shares(statistics(texts)), y, tuple(DIRECTION.values()))
+    pieces = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 1 << 20)
+    counts = [statistics(b.column("text")) for b in pieces]
+    return boost(shares(np.concatenate(counts) if counts else np.zeros((0, len(COUNTS)))), y, tuple(DIRECTION.values()))
