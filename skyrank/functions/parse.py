@@ -17,6 +17,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 ZERO_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)\z"
 # Calendar date text shape checked before the strict yyyy-MM-dd parse.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Clock time as hhmm, leading zeros optional: '0805', '805', '5'; 2400 is midnight at the day's end.
+CLOCK_PATTERN = r"^(([01]?[0-9]|2[0-3])[0-5][0-9]|[0-5]?[0-9]|2400)\z"
 
 
 def _col(c) -> Column:
@@ -41,6 +43,13 @@ def parse_date(c) -> Column:
     return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def parse_clock(c) -> Column:
+    """Minutes after midnight of clock text such as '805', else null ('2400' is 1440, '1260' is null)."""
+    c = _col(c)
+    hhmm = F.when(c.rlike(CLOCK_PATTERN), c.try_cast("int"))
+    return F.floor(hhmm / 100).cast("int") * 60 + hhmm % 100
+
+
 def is_zero_text(c) -> Column:
     """True when the text parses as a number equal to zero; null text never matches.
 

@@ -1,12 +1,15 @@
 """Cleaning, typing, validating, publishing and decoding flight records."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyrank.functions import messages as M
 from skyrank.operators.flights import parse_failures, project_flight_columns, typed_flights as _typed
 from skyrank.plans.rankings import CLEANED_COLUMNS_SQL
 from skyrank.session import scratch_path
-from skyrank.sources.csv import read_all_years, read_csv, write_csv
+from skyrank.sources.csv import read_csv, read_one_year, write_csv
+from skyrank.sources.files import child_dirs
 from skyrank.sources.messages import write_messages
 from skyrank.sources.tables import flight_messages, raw_flights
 
@@ -70,13 +73,25 @@ def flight_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
 CLEAN_FLIGHTS_SQL = f"SELECT {CLEANED_COLUMNS_SQL} FROM ontime_raw"
 
 
+def cleaned_years(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The 15 cleaned columns of the raw files in every year folder under ``raw_root``.
+
+    Exports change over the years, so each folder is read by its own header: columns are
+    found by name, whatever their order, case and number.
+    """
+    years = sorted(child_dirs(spark, raw_root))
+    if not years:
+        raise ValueError(f"no year folders under {raw_root}")
+    return reduce(DataFrame.unionAll, [project_flight_columns(read_one_year(spark, raw_root, y)) for y in years])
+
+
 def clean_flights_job(spark: SparkSession, raw_root: str, dst: str) -> None:
     """Read every year of raw flight CSVs under ``raw_root`` and write the 15 cleaned columns to ``dst``.
 
-    Every row is kept and every value is copied unchanged. The write fails, writing
-    nothing, when ``dst`` already exists.
+    Every row is kept and every value is copied unchanged, also where the years' headers
+    differ. The write fails, writing nothing, when ``dst`` already exists.
     """
-    write_csv(project_flight_columns(read_all_years(spark, raw_root)), dst)
+    write_csv(cleaned_years(spark, raw_root), dst)
 
 
 def clean_flights(spark: SparkSession, folder: str) -> DataFrame:

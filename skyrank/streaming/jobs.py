@@ -10,7 +10,11 @@ when a query first starts and kept in its checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrank.operators.ranking import COUNT
+from skyrank.functions.messages import sort_messages
+from skyrank.functions.parse import parse_decimal
+from skyrank.operators.flights import on_time
+from skyrank.operators.ranking import COUNT, top_members_per_group
+from skyrank.schema import FLIGHT_COLUMNS
 from skyrank.sources.keyed import read_keyed
 from skyrank.streaming import rankings as S
 
@@ -145,6 +149,69 @@ def watermarked_airline_counts(spark: SparkSession, messages: DataFrame, root: s
     return spark.read.parquet(f"{root}/table")
 
 
+def route_rankings_of_closed_windows(spark: SparkSession, messages: DataFrame, root: str, duration: str = "1800 seconds",
+                                     delay: str = "2 hours", k: int = 10, state_partitions: int | None = None) -> DataFrame:
+    """Per window and directed route, the best-first list of up to ``k`` carriers by on-time arrivals.
+
+    A window is ranked and written once, when the newest message is ``delay`` past its end;
+    its state is then dropped. Windows still open when the input ends are not in the result.
+    """
+    keys = [*S.WINDOW_COLUMNS, "origin", "dest"]
+    sink = S.snapshot_writer(spark, f"{root}/lists", lambda b: top_members_per_group(b, keys, "Carrier", "carriers", k, weight=COUNT))
+    S.bounded_run(S.start_counts(S.route_carrier_window_counts(messages, duration, delay), f"{root}/checkpoint", sink=sink,
+                                 mode="append", state_partitions=state_partitions))
+    return spark.read.parquet(f"{root}/lists/batch=*")
+
+
+def punctuality_against_history(spark: SparkSession, messages: DataFrame, history: DataFrame, root: str,
+                                duration: str = "1800 seconds", state_partitions: int | None = None) -> DataFrame:
+    """Per window and origin airport, the on-time share of departures beside the airport's usual share.
+
+    The usual shares come from ``history`` (flight records), are computed once before the
+    stream starts, and are joined to every micro-batch's table. An airport without
+    departures in the history has none.
+    """
+    known = history.where(parse_decimal("DepDelayMinutes").isNotNull())
+    usual = known.groupBy(F.col("Origin").alias("airport")).agg(
+        (F.count_if(on_time(known, "DepDelayMinutes")) / F.count("*")).alias("usual_share"))
+    usual.write.parquet(f"{root}/usual")
+    usual = spark.read.schema(usual.schema).parquet(f"{root}/usual")
+
+    def compare(batch: DataFrame) -> DataFrame:
+        return batch.join(usual, "airport", "left").select(
+            *S.WINDOW_COLUMNS, "airport", "departures", (F.col("on_time") / F.col("departures")).alias("on_time_share"), "usual_share")
+
+    S.bounded_run(S.start_counts(S.airport_punctuality(messages, duration), f"{root}/checkpoint",
+                                 sink=S.snapshot_writer(spark, f"{root}/table", compare), state_partitions=state_partitions))
+    return _final(spark, f"{root}/table")
+
+
+def land_flights(spark: SparkSession, messages_factory, root: str, timeout_seconds: float | None = None,
+                 state_partitions: int | None = None) -> DataFrame:
+    """Land the stream as a table of cleaned flights, each once, in ``root/flights``.
+
+    Messages that agree in all 15 columns are one flight, however far apart they arrive, so
+    the state holds every flight seen; choose Spark's RocksDB state store for long runs.
+    Messages without a flight (no value, malformed, or none of the columns) go to
+    ``root/set_aside`` with the reason. A later call with the same ``root`` continues where the
+    last one stopped: both tables are written exactly once per message.
+    """
+    def sorted_messages() -> DataFrame:
+        found = sort_messages(messages_factory(), FLIGHT_COLUMNS)
+        empty = F.coalesce(*[F.col(c) for c in FLIGHT_COLUMNS]).isNull()
+        return found.withColumn("reason", F.when(F.col("reason").isNull() & empty, "no_fields").otherwise(F.col("reason")))
+
+    def start(rows: DataFrame, name: str):
+        writer = (rows.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
+                  .option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/checkpoints/{name}"))
+        return S.start_with_partitions(writer, spark, state_partitions)
+
+    flights = sorted_messages().where("reason is null").select(*FLIGHT_COLUMNS).dropDuplicates()
+    aside = sorted_messages().where("reason is not null").select("topic", "partition", "offset", "value_text", "reason")
+    S.run_together([start(flights, "flights"), start(aside, "set_aside")], timeout_seconds, until_consumed=True)
+    return spark.read.schema(flights.schema).parquet(f"{root}/flights")
+
+
 # Names of the keyed tables the streaming job keeps (airport carriers, airport destinations,
 # route carriers), as existing readers of the store expect them.
 KEYED_STREAM_TABLES = ("otdperf_tasks2", "otdestperf_tasks2", "source_destination_airline2_tasks2")

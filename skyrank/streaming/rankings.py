@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyrank.functions.messages import decode_flight_messages
-from skyrank.functions.parse import parse_whole
-from skyrank.operators.flights import on_time_arrivals, on_time_departures
+from skyrank.functions.parse import parse_decimal, parse_whole
+from skyrank.operators.flights import on_time, on_time_arrivals, on_time_departures
 from skyrank.operators.ranking import COUNT, ranked_list, top_k_per_group
 from skyrank.sources.keyed import SnapshotRetention, write_upsert
 
@@ -105,6 +105,30 @@ def route_carrier_counts(messages: DataFrame) -> DataFrame:
                           ["origin", "dest", "Carrier"])
 
 
+def route_carrier_window_counts(messages: DataFrame, duration: str = "1800 seconds", watermark: str = "2 hours") -> DataFrame:
+    """On-time arrivals per window, directed route and carrier, for append mode.
+
+    Every message moves the watermark, on time or not. A filter would be pushed below the
+    watermark and hold it back, so all flights are grouped and zero counts are left to the
+    ranking.
+    """
+    flights = decoded_flights(messages.withWatermark("timestamp", watermark))
+    return (flights.groupBy(F.window("timestamp", duration).alias("window"), F.col("Origin").alias("origin"),
+                            F.col("Dest").alias("dest"), "Carrier")
+            .agg(F.count_if(on_time(flights, "ArrDelayMinutes")).alias(COUNT))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "origin", "dest", "Carrier", COUNT))
+
+
+def airport_punctuality(messages: DataFrame, duration: str = "1800 seconds") -> DataFrame:
+    """Per window and origin airport: ``departures`` with a known delay, and how many were ``on_time``."""
+    flights = decoded_flights(messages).where(F.col("Origin").isNotNull() & parse_decimal("DepDelayMinutes").isNotNull())
+    return (flights.groupBy(F.window("timestamp", duration).alias("window"), F.col("Origin").alias("airport"))
+            .agg(F.count("*").alias("departures"), F.count_if(on_time(flights, "DepDelayMinutes")).alias("on_time"))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "airport", "departures", "on_time"))
+
+
 # -- per-micro-batch rankings ------------------------------------------------------
 
 
