@@ -78,7 +78,8 @@ def late_chances(flights: DataFrame, known: DataFrame, weight: float = 50.0) ->
 
     The learned tables have one row per delay and carrier, whatever the number of flights.
     """
-    minutes = F.round(F.greatest(F.lit(-30.0), F.least(F.lit(120.0), parse_decimal("DepDelay")))).cast("int")
+    delay = parse_decimal("DepDelay")
+    minutes = F.when(delay.isNotNull(), F.round(F.greatest(F.lit(-30.0), F.least(F.lit(120.0), delay))).cast("int"))
     late = parse_decimal("ArrDelayMinutes") > 0
     counts = (known.select(minutes.alias("delay"), F.col("UniqueCarrier").alias("carrier"), late.cast("int").alias("late"))
               .where("delay is not null and late is not null")

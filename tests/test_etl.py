@@ -177,3 +177,18 @@ def test_spread_partitions_balances_one_key(spark):
     df = spark.range(4000).select(F.lit("2008").alias("key"), F.col("id").cast("string").alias("value"))
     counts = [r["count"] for r in spread_partitions(df, 8).groupBy("partition").count().collect()]
     assert len(counts) == 8 and min(counts) > 350
+
+
+def test_years_with_different_headers(spark, workdir):
+    raw = golden_raw(spark)
+    write_csv(raw, f"{workdir}/raw/2007")
+    later = raw.select(F.lit("x").alias("Remarks"), *reversed(raw.columns)).withColumnRenamed("AirlineID", "AIRLINEID")
+    write_csv(later, f"{workdir}/raw/2008")
+    E.clean_flights_job(spark, f"{workdir}/raw", f"{workdir}/cleaned")
+    expected = project_flight_columns(raw).collect()
+    assert rows(read_csv(spark, f"{workdir}/cleaned").collect()) == rows(expected * 2)
+
+
+def test_no_year_folders(spark, workdir):
+    with pytest.raises(ValueError):
+        E.clean_flights_job(spark, workdir, f"{workdir}/cleaned")

@@ -1,6 +1,6 @@
 import datetime
 
-from skyrank.functions.parse import flight_label, is_zero_text, parse_date, parse_decimal, parse_whole
+from skyrank.functions.parse import flight_label, is_zero_text, parse_clock, parse_date, parse_decimal, parse_whole
 from skyrank.operators.flights import parse_failures
 from skyrank.schema import FLIGHT_COLUMNS
 from tests.helpers import flights_frame, physical_plan
@@ -22,6 +22,14 @@ def test_decimal_numbers(spark):
     assert got == cases
 
 
+def test_clock_times(spark):
+    cases = {"0805": 485, "805": 485, "5": 5, "59": 59, "60": None, "0000": 0, "2359": 1439, "2400": 1440, "2401": None, "1260": None,
+             "99": None, "-805": None, "00805": None, "8:05": None, "805\n": None, "": None, None: None}
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = {r.s: r.v for r in df.select("s", parse_clock("s").alias("v")).collect()}
+    assert got == cases
+
+
 def test_dates(spark):
     cases = {"2008-02-29": datetime.date(2008, 2, 29), "2008-02-30": None, "2007/13/01": None, "n/a": None,
              "2008-2-3": None, " 2008-01-01": None, "12008-01-01": None, None: None}

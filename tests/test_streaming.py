@@ -173,3 +173,63 @@ def test_run_that_is_too_short_says_so(spark, landed, workdir):
 def test_closed_windows_are_never_deleted(spark, workdir):
     with pytest.raises(ValueError):
         S.snapshot_writer(spark, workdir, keep=3, complete=False)
+
+
+def _landed_in_order(spark, folder, messages):
+    """One file per third of the messages, oldest first, so that none is late."""
+    df = spark.createDataFrame(messages, MESSAGE_SCHEMA)
+    for part in range(3):
+        df.where(F.floor(F.col("offset") * 3 / len(messages)) == part).coalesce(1).write.mode("append").parquet(folder)
+    return df
+
+
+def test_weekday_counts_equal_batch(spark, landed, workdir):
+    batch, folder = landed
+    out = jobs.weekday_ranking(spark, stream_landed_messages(spark, folder, 1), f"{workdir}/weekday", "60 seconds")
+    flights = P.on_time_arrivals(S.decoded_flights(batch))
+    expected = flights.groupBy(F.window("timestamp", "60 seconds").start.alias("window_start"), F.col("DayOfWeek").cast("int")).count()
+    assert rows(out.select("window_start", "day_of_week", "on_time_count").collect()) == rows(expected.collect())
+
+
+def test_route_lists_of_closed_windows(spark, workdir):
+    def message(n, minute, carrier, late="0.00"):
+        value = json.dumps({"Origin": "A1", "Dest": "A2", "Carrier": carrier, "ArrDelayMinutes": late}).encode()
+        return (b"2008", value, "t", 0, n, BASE + datetime.timedelta(minutes=minute), 0)
+
+    # Made-up messages: the last one is late itself, yet its time closes the windows before it.
+    minutes = [(1, "K2"), (2, "K2"), (3, "K1"), (31, "K1"), (32, "K0"), (61, "K1")]
+    _landed_in_order(spark, f"{workdir}/in", [*(message(n, *m) for n, m in enumerate(minutes)), message(6, 180, "K1", "5.00")])
+    out = jobs.route_rankings_of_closed_windows(spark, stream_landed_messages(spark, f"{workdir}/in", 1), f"{workdir}/out")
+    got = {(r.window_start - BASE).total_seconds() / 60: r.carriers for r in out.where("origin = 'A1' and dest = 'A2'").collect()}
+    assert got == {0: ["K2", "K1"], 30: ["K0", "K1"]}
+
+
+def test_punctuality_against_history(spark, landed, workdir):
+    batch, folder = landed
+    history = spark.createDataFrame([("A0", "0.00"), ("A0", "0"), ("A0", "3.00"), ("A0", "NA"), ("A1", None), (None, "0.00")],
+                                    "Origin string, DepDelayMinutes string")
+    out = jobs.punctuality_against_history(spark, stream_landed_messages(spark, folder, 1), history, f"{workdir}/usual")
+    assert {(r.airport, r.usual_share) for r in out.collect()} == {("A0", 2 / 3), ("A1", None), ("A2", None)}
+    flights = S.decoded_flights(batch).where("DepDelayMinutes is not null")
+    expected = flights.groupBy(F.window("timestamp", "1800 seconds").start, "Origin").agg(
+        F.count("*"), F.avg((F.col("DepDelayMinutes") == "0.00").cast("int")))
+    assert rows(out.select("window_start", "airport", "departures", "on_time_share").collect()) == rows(expected.collect())
+
+
+def test_landed_flights_once_and_the_rest_set_aside(spark, workdir):
+    flight, other = b'{"Year":"2008","Carrier":"K1","ArrDelayMinutes":0.50}', b'{"Year":"2008","Carrier":"k1"}'
+    # Made-up messages: a flight sent again much later, one spelled differently, and four without a flight.
+    first = [flight, other, b"{}", None]
+    then = [flight, b'{"Carrier":', b'{"AirlineID":"7"}', b'{"AirlineId":"7"}']
+
+    def land(values, start):
+        messages = [(b"2008", v, "t", 0, start + i, BASE + datetime.timedelta(days=start), 0) for i, v in enumerate(values)]
+        spark.createDataFrame(messages, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+        return jobs.land_flights(spark, lambda: stream_landed_messages(spark, f"{workdir}/in"), f"{workdir}/out", state_partitions=2)
+
+    columns = "Year", "Carrier", "ArrDelayMinutes", "AirlineId"
+    assert rows(land(first, 0).select(*columns).collect()) == rows([("2008", "K1", "0.50", None), ("2008", "k1", None, None)])
+    assert rows(land(then, 4).select(*columns).collect()) == rows(
+        [("2008", "K1", "0.50", None), ("2008", "k1", None, None), (None, None, None, "7")])
+    aside = spark.read.parquet(f"{workdir}/out/set_aside").select("offset", "reason")
+    assert rows(aside.collect()) == [(2, "no_fields"), (3, "null_value"), (5, "malformed_json"), (6, "no_fields")]
