@@ -193,7 +193,8 @@ class Network:
         return sigmoid(self.scale * self.worst(column) + self.shift)
 
 
-def fit(column: pa.Array, labels: np.ndarray, least_steps: int = 500, least_texts: int = 8, batch: int = 256, rate: float = 0.01, seed: int = 5) -> Network:
+def fit(column: pa.Array, labels: np.ndarray, least_steps: int = 500, least_texts: int = 8, batch: int = 256, rate: float = 0.01,
+        start_texts: int = 16, seed: int = 5) -> Network:
     """Fit a network to texts labelled 0 or 1.
 
     Only texts are labelled, not windows. In the first fifth of the epochs every window of a toxic text
@@ -201,13 +202,21 @@ def fit(column: pa.Array, labels: np.ndarray, least_steps: int = 500, least_text
     left out. Words of fewer than ``least_texts`` texts are known by their characters alone. Last, a line through the worst
     windows' log odds is fitted to the texts' labels. With one class only, the network gives
     every text that class.
+
+    The words' own vectors start from how much more often toxic texts have the word. That
+    start counts less the more toxic texts there are to learn from: half with ``start_texts``.
     """
     words, rng = read_words(column), np.random.default_rng(seed)
-    spread = np.bincount(np.unique(words.text * len(words.word) + words.kind) % max(1, len(words.word)), minlength=len(words.word))
+    texts, kinds = np.divmod(np.unique(words.text * len(words.word) + words.kind), max(1, len(words.word)))
+    spread = np.bincount(kinds, minlength=len(words.word))
     network = Network(np.sort(words.word[spread >= least_texts]), seed=seed)
     if len(np.unique(labels)) < 2 or not len(words.word):
         network.scale, network.shift = 0.0, 3.0 if labels.any() else -3.0
         return network
+    toxic = np.bincount(kinds[labels[texts] == 1], minlength=len(words.word))
+    excess = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((spread - toxic + 1) / ((labels == 0).sum() + 2))
+    network.p["word"][network.own(words), 0] = excess * start_texts / (start_texts + labels.sum())
+    network.p["word"][-1] = 0
     start, end, text = windows(words.text, len(column), network.length, network.step)
     y = labels[text].astype(np.float32)
     moment = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.p.items()}
