@@ -6,7 +6,13 @@ minimizer, the 32-byte substring with the smallest hash in it. Neighbouring stri
 share their minimizer, so a text falls into few segments, and equal strings always have
 equal minimizers. Only segments whose minimizer occurs again are looked at further.
 
-The segments of one minimizer are indexed together: their suffixes are sorted, and the
+Equal segments are counted, not compared: with two or more of them, all of their strings are
+repeated, and one of them stands for all in what follows. A common passage still has a different
+segment in every text at its edges. Where the different segments of one minimizer are too many
+to be searched together, they are cut again by longer minimizers, in the end into single
+strings, so the work grows with the number of segments and not with its square.
+
+The different segments of one minimizer are indexed together: their suffixes are sorted, and the
 Burrows-Wheeler transform is searched backward, breadth first. Each step extends all
 current substrings by one byte to the left and so yields the boundaries between suffixes
 whose common prefix has the current length. The search stops at ``least``: boundaries that it
@@ -14,6 +20,7 @@ has not reached separate suffixes with at least that many equal bytes.
 """
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.llm.batches import slices, whole_groups
-from skyrank.llm.cells import bounded_cells, in_cells
+from skyrank.llm.cells import in_cells
 from skyrank.llm.staging import staged
 from skyrank.llm.words import BASE, mixed, powers, text_bytes
 
 GRAM = 32
+CROWDED = 1 << 21  # bytes of different segments with one minimizer that are searched together
 PIECE = 1 << 20  # window starts that are hashed at once
 PLACE = np.uint64((1 << 21) - 1)  # the bits that hold a place inside a piece
 
@@ -42,10 +50,11 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def segments(data: np.ndarray, texts: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings of ``least`` bytes that have the same minimizer.
+def segments(data: np.ndarray, texts: np.ndarray, least: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
+    """Runs of strings of ``least`` bytes that have the same minimizer, a substring of ``gram`` bytes.
 
-    Returns each run's text, its first string's place in the text, its number of strings, the
+    A run has at most as many strings as can hold one place, so repetitive texts give many
+    short runs. Returns each run's text, its first string's place in the text, its number of strings, the
     minimizer's hash, and how many places of the run have that minimizer.
     """
     found = []
@@ -54,13 +63,15 @@ def segments(data: np.ndarray, texts: np.ndarray, least: int) -> tuple[np.ndarra
         n = len(part) - least + 1
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(part)), out=sums[1:])
-        grams = mixed((sums[GRAM:] - sums[:-GRAM]) * powers(pow(BASE, -1, 1 << 64), len(part))[:len(part) - GRAM + 1])
+        grams = mixed((sums[gram:] - sums[:-gram]) * powers(pow(BASE, -1, 1 << 64), len(part))[:len(part) - gram + 1])
         # The smallest hash wins, the first one of equals: both depend on the string's bytes only.
-        place = sliding_min((grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64), least - GRAM + 1) & PLACE
+        place = sliding_min((grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64), least - gram + 1) & PLACE
         key = grams[place.astype(np.int64)]
         text = np.searchsorted(texts, at + np.arange(n), side="right") - 1
         inside = at + np.arange(n) + least <= texts[text + 1]
         new = inside & np.concatenate([[True], (key[1:] != key[:-1]) | ~inside[:-1]])
+        begin = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+        new |= inside & ((np.arange(n) - begin) % (least - gram + 1) == 0)
         start = np.flatnonzero(new)
         if not len(start):
             continue
@@ -191,32 +202,88 @@ def repeated_ranges(docs: DataFrame, least: int = 400, id_col: str = "doc_id", t
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     texts = texts.where(F.octet_length("text") >= least).withColumn("text_key", F.unhex(F.md5("text")))
 
-    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text", PIECE):
-            text, *columns = segments(*text_bytes(b.column("text")), least)
-            yield pa.RecordBatch.from_arrays([b.column("id").take(pa.array(text)), b.column("text_key").take(pa.array(text)), *map(pa.array, columns)],
-                                             ["id", "text_key", "start", "n", "cell", "places"])
-
     copies = texts.groupBy("text_key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first(F.octet_length("text")).alias("size"))
     copies = staged(copies, "text-copies")
-    cut = staged(texts.mapInArrow(cut_up, "id long, text_key binary, start long, n long, cell long, places long")
-                 .join(copies.select("text_key", "id"), ["text_key", "id"]), "segments")
-    again = cut.groupBy("cell").agg(F.sum("places").alias("all")).where(F.col("all") > 1).select("cell")
-    wanted = cut.join(again, "cell").groupBy("text_key", "id").agg(F.collect_list(F.struct("cell", "start", "n")).alias("parts"))
+    found = copies.where("copies > 1").select("text_key", F.lit(0).cast("long").alias("from_byte"), F.col("size").cast("long").alias("to_byte"))
+    cut = texts.mapInArrow(_cut_texts(least), SEGMENT).join(copies.select("text_key", "id"), ["text_key", "id"])
+    longer = sorted({max(GRAM, least - 15), least} - {GRAM})
+    while True:
+        cut = staged(cut, "segments")
+        again = cut.groupBy("cell").agg(F.sum("places").alias("all")).where(F.col("all") > 1).select("cell")
+        shared = staged(cut.join(again, "cell").drop("places"), "shared-segments")
+        same = ["cell", "content", "n"]
+        different = staged(shared.groupBy(same).agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "id", "start")).alias("first")), "different-segments")
+        equal = shared.join(different.where("copies > 1").select(same), same)
+        found = found.union(equal.select("text_key", F.col("start").alias("from_byte"), (F.col("start") + F.col("n") + least - 1).alias("to_byte")))
+        # A cell whose segments are all equal is settled.
+        cells = different.groupBy("cell").agg(F.sum(F.col("n") + least - 1).alias("size"), F.count("*").alias("kinds"), F.max("copies").alias("most"))
+        cells = staged(cells.where("kinds > 1 or most = 1").select("cell", (F.col("size") > CROWDED).alias("crowded")), "open-cells")
+        rest = different.join(cells, "cell").select("first.*", "n", "cell", "crowded")
+        split = bool(longer) and not cells.where("crowded").isEmpty()
+        parts = _with_text(texts, rest.where("not crowded") if split else rest).mapInArrow(_take(least), "text_key binary, start long, cell long, data binary")
+        found = found.union(in_cells(parts).mapInArrow(_repeated_spans(least), "text_key binary, from_byte long, to_byte long"))
+        if not split:
+            break
+        cut = _with_text(texts, rest.where("crowded")).mapInArrow(_cut_parts(least, longer.pop(0)), SEGMENT)
+    return staged(found.groupBy("text_key").agg(F.collect_set(F.struct("from_byte", "to_byte")).alias("spans")), "repeated-ranges")
+
+
+SEGMENT = "id long, text_key binary, start long, n long, cell long, places long, content long"
+
+
+def _segment_rows(ids: pa.Array, keys: pa.Array, shift: np.ndarray, data: np.ndarray, texts: np.ndarray, least: int, gram: int) -> pa.RecordBatch:
+    """The segments of texts that begin ``shift`` bytes into their documents; ``content`` is half the MD5 of a segment's bytes."""
+    text, start, n, cell, places = segments(data, texts, least, gram)
+    view, begin = memoryview(np.ascontiguousarray(data)), texts[text] + start
+    content = b"".join(md5(view[a:b]).digest()[:8] for a, b in zip(begin.tolist(), (begin + n + least - 1).tolist()))
+    at = pa.array(text)
+    return pa.RecordBatch.from_arrays([ids.take(at), keys.take(at), *map(pa.array, (start + shift[text], n, cell, places, np.frombuffer(content, np.int64)))],
+                                      ["id", "text_key", "start", "n", "cell", "places", "content"])
+
+
+def _cut_texts(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text", PIECE):
+            yield _segment_rows(b.column("id"), b.column("text_key"), np.zeros(b.num_rows, np.int64), *text_bytes(b.column("text")), least, GRAM)
+
+    return run
+
+
+def _cut_parts(least: int, gram: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text", PIECE):
+            rows = [(key, id_, p["start"], data) for id_, key, p, data in _parts(b, least)]
+            keys, ids, starts, parts = zip(*rows) if rows else [[]] * 4
+            ends = np.cumsum([0, *map(len, parts)])
+            yield _segment_rows(pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), np.array(starts, np.int64),
+                                np.frombuffer(b"".join(parts), np.uint8), ends, least, gram)
+
+    return run
 
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _take(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
-            rows = [(key, p["start"], p["cell"], data[p["start"]:p["start"] + p["n"] + least - 1])
-                    for key, text, parts in zip(*(b.column(c).to_pylist() for c in ("text_key", "text", "parts")))
-                    for data in [text.encode("utf-8", "surrogatepass")] for p in parts]
+            rows = [(key, p["start"], p["cell"], data) for _, key, p, data in _parts(b, least)]
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.binary(), pa.int64(), pa.int64(), pa.binary()))],
                                              ["text_key", "start", "cell", "data"])
 
-    parts = texts.join(wanted, ["text_key", "id"]).mapInArrow(take, "text_key binary, start long, cell long, data binary")
-    found = in_cells(bounded_cells(parts, "data", 4096)).mapInArrow(_repeated_spans(least), "text_key binary, from_byte long, to_byte long")
-    whole = copies.where("copies > 1").select("text_key", F.lit(0).cast("long").alias("from_byte"), F.col("size").cast("long").alias("to_byte"))
-    return staged(found.union(whole).groupBy("text_key").agg(F.collect_set(F.struct("from_byte", "to_byte")).alias("spans")), "repeated-ranges")
+    return run
+
+
+def _with_text(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts that hold the segments ``found``, with these as ``parts``."""
+    wanted = found.groupBy("text_key", "id").agg(F.collect_list(F.struct("cell", "start", "n")).alias("parts"))
+    return texts.join(wanted, ["text_key", "id"])
+
+
+def _parts(batch: pa.RecordBatch, least: int) -> Iterator[tuple]:
+    """Each segment in ``parts`` with its text's id and key, and its bytes."""
+    for id_, key, text, parts in zip(*(batch.column(c).to_pylist() for c in ("id", "text_key", "text", "parts"))):
+        data = text.encode("utf-8", "surrogatepass")
+        for p in parts:
+            yield id_, key, p, data[p["start"]:p["start"] + p["n"] + least - 1]
 
 
 def without_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -80,6 +80,24 @@ def test_repeated_strings_match_brute_force(spark, least):
         assert len(got[i].spans) == sum(j - 1 not in gone for j in gone)
 
 
+def test_common_passage_is_searched_in_bounded_cells(spark, monkeypatch):
+    r = random.Random(4)
+    letters = lambda n: "".join(r.choices("abcdefgh", k=n))
+    passage, least = letters(300), 60
+    texts = [letters(r.randint(60, 90)) + passage + letters(r.randint(60, 90)) for _ in range(150)] + ["z" * 5000, "ab" * 900]
+    monkeypatch.setattr(repeats, "CROWDED", 2000)
+    searched, search = [], repeats.in_cells
+    monkeypatch.setattr(repeats, "in_cells", lambda parts: searched.append(parts) or search(parts))
+    data = [t.encode() for t in texts]
+    count = Counter(d[i:i + least] for d in data for i in range(len(d) - least + 1))
+    got = {r.doc_id: r for r in repeats.without_repeats(docs(spark, texts), least).collect()}
+    for i, d in enumerate(data):
+        gone = {j for a in range(len(d) - least + 1) if count[d[a:a + least]] > 1 for j in range(a, a + least)}
+        assert bytes(got[i].kept) == bytes(b for j, b in enumerate(d) if j not in gone)
+    sizes = [row.size for parts in searched for row in parts.groupBy("cell").agg(F.sum(F.octet_length("data")).alias("size")).collect()]
+    assert len(searched) == 3 and max(sizes, default=0) <= 2000
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(8, 16))
