@@ -45,4 +45,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 
 def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return parts[0] if len(parts) == 1 else pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+    """One batch with all rows; byte strings get 64-bit offsets, since a group may have more than 2 GiB of them."""
+    if len(parts) == 1:
+        return parts[0]
+    wide = {pa.binary(): pa.large_binary(), pa.string(): pa.large_string()}
+    schema = pa.schema([f.with_type(wide.get(f.type, f.type)) for f in parts[0].schema])
+    whole = pa.Table.from_batches(parts).cast(schema).combine_chunks().to_batches()
+    if len(whole) != 1:
+        raise ValueError(f"a group of {sum(p.num_rows for p in parts)} rows does not fit one batch")
+    return whole[0]

@@ -5,11 +5,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from skyrank.llm import embeddings, repeats, simhash
+from skyrank.llm.batches import whole_groups
 from skyrank.llm.cells import bounded_cells, in_cells, pairs
 from skyrank.llm.components import components
 
@@ -124,6 +126,14 @@ def test_large_cells_compare_each_pair_once(spark):
     assert met == Counter(combinations(range(50), 2))
 
 
+def test_groups_above_two_gibibytes_keep_all_rows():
+    size, n = 1 << 20, 1100
+    offsets = pa.py_buffer(np.arange(0, (n + 1) * size, size, dtype=np.int32))
+    data = pa.Array.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(np.zeros(n * size, np.uint8))])
+    part = pa.RecordBatch.from_arrays([pa.array(np.zeros(n, np.int64)), data], ["cell", "data"])
+    assert [b.num_rows for b in whole_groups(iter([part, part]), "cell")] == [2 * n]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
