@@ -190,7 +190,11 @@ class Network:
 
     def score(self, column: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; 0 for texts without words."""
-        return sigmoid(self.scale * self.worst(column) + self.shift)
+        worst = self.worst(column)
+        known = np.isfinite(worst)
+        out = np.zeros(len(worst))
+        out[known] = sigmoid(self.scale * worst[known] + self.shift)
+        return out
 
 
 def fit(column: pa.Array, labels: np.ndarray, least_steps: int = 500, least_texts: int = 8, batch: int = 256, rate: float = 0.01,
