@@ -1,7 +1,7 @@
 """Credentials in texts, with a random forest that removes false positives.
 
-One scan collects every long run of key characters with a digit in it, together with the
-text around it. Most such candidates are no secrets: addresses, numbers, checksums, paths.
+One scan collects every long run of key characters with a digit in it, and whole private keys,
+together with the text around them. Most such candidates are no secrets: addresses, numbers, checksums, paths.
 A random forest separates them by length, character transitions, how much of the candidate
 is made of ordinary words, path marks and the neighbouring words. It is trained on labelled
 findings; :func:`labelled` takes them from the candidates themselves, where a provider's
@@ -22,23 +22,48 @@ from skyrank.llm.staging import staged
 
 KEY = r"[A-Za-z0-9+/_.\-]"
 CANDIDATE = re.compile(rf"(?<!{KEY})(?={KEY}*?[0-9]){KEY}{{16,}}+={{0,2}}")
+NAMES = r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)"
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*-----END [A-Z ]*PRIVATE KEY-----|(?:(?:\s|\\n)*[A-Za-z0-9+/=]{16,})+)")
 AROUND = 32
 #: How keys of well-known providers begin.
-PREFIXES = r"^(AKIA|ASIA|AIza|ghp_|gho_|ghs_|github_pat_|glpat-|xox[abprs]-|sk_live_|rk_live_|SG\.|npm_|eyJ)"
+PREFIXES = r"^(-----BEGIN |AKIA|ASIA|AIza|ghp_|gho_|ghs_|github_pat_|glpat-|xox[abprs]-|sk_live_|rk_live_|SG\.|npm_|eyJ)"
 #: Names that credentials are assigned to, and names of values that only look like them.
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)\W{0,6}$"
+CREDENTIAL = rf"(?i){NAMES}\W{{0,20}}$"
+LOGIN = r"://[^\s:/@]*:$"
 CHECKSUM = r"(?i)(sha-?\d*|md5|checksum|digest|commit|revision|etag|uuid|guid)\W{0,6}$"
+#: Values that stand for something else: constants, variables, calls, placeholders, paths in small letters.
+REFERENCE = (r"^(?i:none|null|nil|true|false|undefined|str|string)$|^[$%]?[({<]|^\$[A-Za-z_]+$|^\*+$|^[A-Za-z_]+([.][A-Za-z_]+)*[(\[]"
+             r"|^[a-z_]+([.][a-z_]+)+$|^[a-z0-9_.~\-]*/[a-z0-9_.~/\-]*$|^\w+://")
 MASK = "[SECRET]"
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of a text begin and end, in order; of two that overlap, the more specific form counts."""
+    found = [m.span() for m in KEY_BLOCK.finditer(text)]
+    for pattern in (CANDIDATE,):
+        taken, at = sorted(found), 0
+        for m in pattern.finditer(text):
+            start, end = m.span(m.lastgroup or 0)
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if at == len(taken) or taken[at][0] >= end:
+                found.append((start, end))
+    return sorted(found)
+
+
+def in_context(text: str, start: int, end: int) -> tuple[str, str, str]:
+    """A candidate with the text just before and after it."""
+    return text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND]
+
+
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``start`` (in characters), ``value``, and the text just ``before`` and ``after``, per candidate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
-            rows = [(key, m.start(), m[0], text[max(0, m.start() - AROUND):m.start()], text[m.end():m.end() + AROUND])
+            rows = [(key, start, *in_context(text, start, end))
                     for key, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()) if text
-                    for m in CANDIDATE.finditer(text)]
+                    for start, end in spans(text)]
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -49,11 +74,18 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def labelled(found: DataFrame) -> DataFrame:
-    """Candidates whose nature is plain, with ``label``: 1 for secrets, 0 for anything else."""
-    value, before = F.col("value"), F.col("before")
+    """Candidates whose nature is plain, with ``label``: 1 for secrets, 0 for anything else.
+
+    A credential's name directly before a value outweighs slashes in it and a URL around it. A
+    value of letters alone is left open unless it is a word of a sentence.
+    """
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    named = before.rlike(CREDENTIAL)
+    word = before.rlike(r":\s+$") & value.rlike(r"^[A-Za-z][a-z'-]*$") & after.rlike(r"^[,;.]?\s+[a-z]")
     other = before.rlike(r"@$") | value.rlike(r"^[0-9.\-+]+$") | before.rlike(CHECKSUM) | before.rlike(r"://\S*$") | (F.instr(value, "/") > 0)
-    secret = value.rlike(PREFIXES) | (before.rlike(CREDENTIAL) & ~other)
-    return found.withColumn("label", F.when(secret, 1).when(other, 0)).where("label is not null")
+    refers = value.rlike(REFERENCE) | word
+    secret = value.rlike(PREFIXES) | (before.rlike(LOGIN) & after.startswith("@") & ~refers) | (named & ~refers & value.rlike(r"[^A-Za-z_.\s-]"))
+    return found.withColumn("label", F.when(secret, 1).when(refers | (other & ~named), 0)).where("label is not null")
 
 
 def dictionary(found: DataFrame, least: int = 3, most: int = 20_000) -> list[str]:
@@ -74,7 +106,8 @@ def describe(value: str, before: str, after: str, words: frozenset[str]) -> list
             n = next((n for n in range(min(12, len(run) - at), 2, -1) if run[at:at + n] in words), 0)
             covered += n
             at += n or 1
-    names = [bool(re.search(p, before)) for p in (CREDENTIAL, CHECKSUM, r"[@/\\]$", r"[=:]\s*[\"']?$")]
+    names = [bool(re.search(p, before)) for p in (CREDENTIAL, CHECKSUM, r"[@/\\]$", r"[=:]\s*[\"']?$", LOGIN)]
+    names += [bool(re.search(PREFIXES, value)), bool(re.search(REFERENCE, value))]
     return [len(value), changes, covered / len(value), kinds.count("d") / len(value), kinds.count("U") / len(value),
             len(set(value)) / len(value), sum(value.count(c) for c in "/.-"), *names, after[:1] in "\"'"]
 
@@ -113,7 +146,7 @@ def grow(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int = 6, seed: in
                 out.leaf[t, node - inner] = share
                 continue
             best, left = 1e-9, np.ones(len(rows), bool)
-            for f in rng.choice(x.shape[1], 4, replace=False) if 0 < share < 1 else ():
+            for f in rng.choice(x.shape[1], 4, replace=False) if 0 < share < 1 and len(rows) > 1 else ():
                 order = np.argsort(x[rows, f], kind="stable")
                 v, ones = x[rows[order], f], np.cumsum(y[rows[order]])[:-1]
                 n = np.arange(1, len(rows))
@@ -173,11 +206,11 @@ def masked(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", find
     judge = Judge(staged(candidates(docs, id_col, text_col), "secret-candidates"), findings, per_class)
 
     def clean(text: str | None) -> str | None:
-        found = list(CANDIDATE.finditer(text or ""))
-        scores = judge.score([(m[0], text[max(0, m.start() - AROUND):m.start()], text[m.end():m.end() + AROUND]) for m in found])
-        for m, score in reversed(list(zip(found, scores))):
+        found = spans(text or "")
+        scores = judge.score([in_context(text, *span) for span in found])
+        for (start, end), score in reversed(list(zip(found, scores))):
             if score >= threshold:
-                text = text[:m.start()] + mask + text[m.end():]
+                text = text[:start] + mask + text[end:]
         return text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
