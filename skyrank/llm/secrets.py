@@ -1,7 +1,8 @@
 """Credentials in texts, with a random forest that removes false positives.
 
-One scan collects every long run of key characters with a digit in it, and whole private keys,
-together with the text around them. Most such candidates are no secrets: addresses, numbers, checksums, paths.
+One scan collects every long run of key characters with a digit in it, whatever is assigned to
+the name of a credential, passwords in URLs and whole private keys, together with the text around
+them. Most such candidates are no secrets: addresses, numbers, checksums, paths.
 A random forest separates them by length, character transitions, how much of the candidate
 is made of ordinary words, path marks and the neighbouring words. It is trained on labelled
 findings; :func:`labelled` takes them from the candidates themselves, where a provider's
@@ -23,6 +24,11 @@ from skyrank.llm.staging import staged
 KEY = r"[A-Za-z0-9+/_.\-]"
 CANDIDATE = re.compile(rf"(?<!{KEY})(?={KEY}*?[0-9]){KEY}{{16,}}+={{0,2}}")
 NAMES = r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)"
+#: A value after a credential's name: quoted, inside a URL's query, or up to the next space.
+ASSIGNED = re.compile(rf"""(?i)(?:(?<=[?&])[\w.\-]*?{NAMES}=(?P<query>[^\s&#"'<>]+)
+    |{NAMES}["'\]]{{0,2}}\s{{0,8}}(?:(?:[:=]=?>?|:=)\s{{0,8}})?(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)')
+    |{NAMES}["'\]]{{0,2}}\s{{0,8}}(?:[:=]=?>?|:=)\s{{0,8}}(?P<bare>[^\s"'`<>({{\[=][^\s"'`<>]*?)(?=[,;.)\]}}]*(?:[\s"'`<>]|$)))""", re.VERBOSE)
+IN_URL = re.compile(r"://[^\s:/@\"'<>]*:(?P<login>[^\s/\"'<>]+)(?=@)")
 KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*-----END [A-Z ]*PRIVATE KEY-----|(?:(?:\s|\\n)*[A-Za-z0-9+/=]{16,})+)")
 AROUND = 32
 #: How keys of well-known providers begin.
@@ -40,7 +46,7 @@ MASK = "[SECRET]"
 def spans(text: str) -> list[tuple[int, int]]:
     """Where the candidates of a text begin and end, in order; of two that overlap, the more specific form counts."""
     found = [m.span() for m in KEY_BLOCK.finditer(text)]
-    for pattern in (CANDIDATE,):
+    for pattern in (IN_URL, ASSIGNED, CANDIDATE):
         taken, at = sorted(found), 0
         for m in pattern.finditer(text):
             start, end = m.span(m.lastgroup or 0)
@@ -184,6 +190,9 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", findin
          per_class: int = 2000, threshold: float = 0.5) -> DataFrame:
     """The secrets in all whole texts: ``doc_id``, ``start``, ``value`` and the forest's ``score``.
 
+    Values of any length count after a credential's name with ``=``, ``:`` or a quote, and as a URL's
+    password; elsewhere a key has 16 characters or more, one of them a digit.
+
     ``findings`` (``value``, ``before``, ``after``, ``label``) train the forest, at most ``per_class`` of a
     class; by default they come from the corpus itself (:func:`labelled`). Null and empty texts
     have no candidates, repeated rows are reported each time, other columns are ignored.
