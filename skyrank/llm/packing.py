@@ -9,6 +9,7 @@ the windows that have room.
 
 import heapq
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import count
@@ -27,6 +28,9 @@ from skyrank.llm.batches import slices
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 # The split pattern of byte-level BPE tokenizers with the default pre-tokenizer.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Runs of white space of this length are not left to tiktoken.
+LONG_SPACE = 50_000
+BLANKS = re.compile(r"\s{2,}")
 
 
 def byte_of_character() -> dict[str, int]:
@@ -39,20 +43,26 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
+def vocabulary(definition: str) -> dict[str, int]:
+    """The tokens of a tokenizer given as JSON text, as it writes them, and their ids."""
+    return json.loads(definition)["model"]["vocab"]
+
+
+def encoder(definition: str, plain: bool = False) -> Callable[[list[str]], list[list[int]]]:
     """A function from texts to lists of token ids for the tokenizer given as JSON text.
 
     Byte-level BPE vocabularies whose ids follow the merge order run through tiktoken, several
-    times faster and with the same ids; texts that spell a special token go through the
-    tokenizer itself. The encoding stays in tiktoken's registry for later tasks of a worker.
+    times faster and with the same ids. Texts that spell a special token go through the
+    tokenizer itself, and so do those with very long runs of white space, on which tiktoken
+    fails. With ``plain``, special tokens in a text are ordinary text. The encoding stays in
+    tiktoken's registry for later tasks of a worker.
     """
     name = f"bpe-{zlib.crc32(definition.encode())}-{len(definition)}"
     added = definition[definition.index('"added_tokens"'):]
     special = [t["content"] for t in json.JSONDecoder().raw_decode(added[added.index("["):])[0]]
     if name not in ENCODINGS:
         letters = byte_of_character()
-        vocabulary = json.loads(definition)["model"]["vocab"]
-        ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t not in special}
+        ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary(definition).items() if t not in special}
         ENCODINGS[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     fast = ENCODINGS[name]
     exact: list[Tokenizer] = []
@@ -60,8 +70,11 @@ def encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
     def encode(texts: list[str]) -> list[list[int]]:
         out = []
         for text in texts:
-            if any(s in text for s in special):
-                exact or exact.append(Tokenizer.from_str(definition))
+            if (not plain and any(s in text for s in special)) or (
+                    len(text) > LONG_SPACE and any(len(run) > LONG_SPACE for run in BLANKS.findall(text))):
+                if not exact:
+                    exact.append(Tokenizer.from_str(definition))
+                    exact[0].encode_special_tokens = plain
                 out.append(exact[0].encode(text, add_special_tokens=False).ids)
             else:
                 out.append(fast.encode_ordinary(text))

@@ -5,7 +5,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrank.llm import embeddings, language, mixing, packing, quality, repeats, rules, secrets, simhash, toxicity
+from skyrank.llm import (
+    alignment, embeddings, language, mixing, neighbours, packing, phrases, quality, repeats, rules, secrets, simhash, toxicity,
+)
 from skyrank.llm.labelled import in_fold
 from skyrank.sources.tables import read_table
 
@@ -74,3 +76,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each of the ``documents`` when all repeated strings of 400 bytes are removed."""
     clean = repeats.without_repeats(read_table(spark, folder, "documents"), least=400)
     return clean.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language in ``documents`` whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"), least=10, covered=50, top=2000)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in all ``documents``, with a checksum of the groups."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = alignment.align(read_table(spark, folder, "documents"), tokenizer_file(), pieces)
+    checksum = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return (alignment.with_link_counts(aligned.withColumn("groups_sha256", checksum).drop("groups"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest ``embeddings`` of every hundredth one, by its id."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
