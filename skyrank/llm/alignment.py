@@ -10,7 +10,6 @@ their words, each of which a task aligns once.
 
 import re
 from array import array
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -36,115 +35,161 @@ GLUED = re.compile(r"\s ")
 CUT_A = re.compile(r"(?<=\S)[ \n\t]")
 CUT_B = re.compile(f"(?<=[^ {SPACE}]) ")
 
-Encode = Callable[[str], tuple[list[int], bytes, list[int]]]
+Encode = Callable[[list[str]], list[list[int]]]
 OUTPUT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 TEXTS = "row long, doc_id long, place long, a string, b string, a_from long, b_from long"
 FRAGMENT = ("row long, doc_id long, place long, ok boolean, cut boolean, n_a long, n_b long, n_groups long, groups string, "
             "pairs array<long>, times array<long>, head_a array<long>, head_b array<long>, tail_a array<long>, tail_b array<long>")
 
 
-def byte_level(definition: str) -> Encode:
-    """Ids, bytes and byte lengths of a text's tokens by the byte-level tokenizer given as JSON text."""
-    letters, encode = byte_of_character(), encoder(definition, plain=True)
-    tokens = {i: bytes(letters[c] for c in t) for t, i in vocabulary(definition).items() if all(c in letters for c in t)}
+class Spelling(dict):
+    """A token id and what follows it as text, for codes of four times the id plus 0 to 3: ``,`` ``|`` ``;`` or a line break."""
 
-    def run(text: str) -> tuple[list[int], bytes, list[int]]:
-        ids = encode([text])[0]
-        parts = [tokens[i] for i in ids]
-        return ids, b"".join(parts), [len(p) for p in parts]
+    def __missing__(self, code: int) -> str:
+        return self.setdefault(code, f"{code >> 2}{',|;\n'[code & 3]}")
 
-    return run
 
+SPELLING = Spelling()
 
-def pieces(model: bytes) -> Encode:
-    """The same for a sentencepiece model. The text begins with the space that the model adds by itself."""
+
+@dataclass
+class Side:
+    """One tokenizer: ids of many texts at once, and the bytes of each id."""
+
+    encode: Encode
+    tokens: list[bytes]
+
+    def __post_init__(self):
+        self.sizes = np.array([len(t) for t in self.tokens])
+
+    def placed(self, texts: list[str], start: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of neighbouring texts, how many each has, and which texts the tokens give back byte by byte."""
+        found = self.encode(texts)
+        n = np.array([len(ids) for ids in found], np.int64)
+        flat = [i for ids in found for i in ids]
+        ids = np.array(flat, np.int64)
+        data = [t.encode() for t in texts]
+        sizes = np.concatenate([[0], np.cumsum(self.sizes[ids])])
+        ends = np.concatenate([[0], np.cumsum(n)])
+        ok = np.diff(sizes[ends]) == [len(d) for d in data]
+        if not ok.all() or b"".join([self.tokens[i] for i in flat]) != b"".join(data):
+            ok &= [b"".join([self.tokens[i] for i in ids]) == d for ids, d in zip(found, data)]
+        return (start + sizes[1:]) << BITS | ids, n, ok
+
+
+def byte_level(definition: str) -> Side:
+    """The byte-level tokenizer given as JSON text."""
+    letters, known = byte_of_character(), vocabulary(definition)
+    tokens = [b""] * (max(known.values()) + 1)
+    for t, i in known.items():
+        tokens[i] = bytes(letters[c] for c in t) if all(c in letters for c in t) else b""
+    return Side(encoder(definition, plain=True), tokens)
+
+
+def pieces(model: bytes) -> Side:
+    """A sentencepiece model. Texts begin with the space that the model adds by itself."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     lone = processor.piece_to_id(SPACE)
     tokens = [bytes([int(p[3:5], 16)]) if processor.is_byte(i) else p.replace(SPACE, " ").encode()
               for i, p in enumerate(map(processor.id_to_piece, range(processor.vocab_size())))]
-
-    def run(text: str) -> tuple[list[int], bytes, list[int]]:
-        ids = processor.encode(text[1:]) if len(text) != 1 else [lone]
-        parts = [tokens[i] for i in ids]
-        return ids, b"".join(parts), [len(p) for p in parts]
-
-    return run
+    return Side(lambda texts: [ids or [lone] * len(t) for t, ids in zip(texts, processor.encode([t[1:] for t in texts], num_threads=1))], tokens)
 
 
-def placed(ids: list[int], sizes: list[int], at: int = 0) -> list[int]:
-    """Tokens with their ends, for a text that begins at byte ``at``."""
-    out = []
-    for i, n in zip(ids, sizes):
-        at += n
-        out.append(at << BITS | i)
-    return out
+NONE = np.zeros(0, np.int64)
 
 
 @dataclass
 class Groups:
-    """Complete groups: their ids as ``a1,a2|b1;a3|b2``, and the linked pairs (a id shifted, plus b id) with their numbers."""
+    """Complete groups: their ids as ``a1,a2|b1;a3|b2;``, and the linked pairs (a id shifted, plus b id) with their numbers.
+
+    A pair may be listed more than once.
+    """
 
     n_groups: int = 0
     groups: str = ""
-    pairs: list[int] = field(default_factory=list)
-    times: list[int] = field(default_factory=list)
+    pairs: np.ndarray = field(default_factory=lambda: NONE)
+    times: np.ndarray = field(default_factory=lambda: NONE)
 
     def __add__(self, other: "Groups") -> "Groups":
-        return Groups(self.n_groups + other.n_groups, self.groups + ";" * bool(self.groups and other.groups) + other.groups,
-                      self.pairs + other.pairs, self.times + other.times)
-
-
-def complete(a: list[int], b: list[int]) -> tuple[Groups, list[int], list[int]]:
+        return Groups(self.n_groups + other.n_groups, self.groups + other.groups, np.concatenate([self.pairs, other.pairs]),
+                      np.concatenate([self.times, other.times]))
+
+
+def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes where both tokenizers end a token, and how many tokens of each end up to there."""
+    common = np.intersect1d(a >> BITS, b >> BITS, assume_unique=True)
+    return common, np.searchsorted(a >> BITS, common, side="right"), np.searchsorted(b >> BITS, common, side="right")
+
+
+def spelled(a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray, last: np.ndarray | None = None) -> str:
+    """The groups that end after ``to_a`` and ``to_b`` tokens as text; a line break follows those where ``last`` holds."""
+    if not len(to_a):
+        return ""
+    codes = np.zeros(to_a[-1] + to_b[-1], np.int64)
+    codes[np.arange(to_a[-1]) + np.repeat(np.append(0, to_b[:-1]), np.diff(to_a, prepend=0))] = (a[:to_a[-1]] & ID) << 2
+    codes[np.arange(to_b[-1]) + np.repeat(to_a, np.diff(to_b, prepend=0))] = (b[:to_b[-1]] & ID) << 2
+    codes[to_a + np.append(0, to_b[:-1]) - 1] += 1
+    codes[to_a + to_b - 1] += 2 if last is None else 2 + last
+    return "".join([SPELLING[c] for c in codes.tolist()])
+
+
+def linked(a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray, most: int = 4096) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The linked pairs of all groups, their numbers, and the group of each; groups with over ``most`` links list a pair once."""
+    n_a, n_b = np.diff(to_a, prepend=0), np.diff(to_b, prepend=0)
+    n = n_a * n_b
+    large = np.flatnonzero(n > most)
+    n[large] = 0
+    group = np.repeat(np.arange(len(n)), n)
+    within = np.arange(len(group)) - np.repeat(np.cumsum(n) - n, n)
+    x, y = a[(to_a - n_a)[group] + within // n_b[group]] & ID, b[(to_b - n_b)[group] + within % n_b[group]] & ID
+    pairs, times, groups = [x << BITS | y], [np.ones(len(x), np.int64)], [group]
+    for g in large:
+        x, n_x = np.unique(a[to_a[g] - n_a[g]:to_a[g]] & ID, return_counts=True)
+        y, n_y = np.unique(b[to_b[g] - n_b[g]:to_b[g]] & ID, return_counts=True)
+        pairs.append((x[:, None] << BITS | y).ravel())
+        times.append((n_x[:, None] * n_y).ravel())
+        groups.append(np.full(len(pairs[-1]), g))
+    return np.concatenate(pairs), np.concatenate(times), np.concatenate(groups)
+
+
+def complete(a: np.ndarray, b: np.ndarray) -> tuple[Groups, np.ndarray, np.ndarray]:
     """The groups of tokens that begin at one byte, and the tokens after the last common end."""
-    text, links = [], Counter()
-    i = j = first_a = first_b = 0
-    while i < len(a) and j < len(b):
-        end_a, end_b = a[i] >> BITS, b[j] >> BITS
-        i += end_a <= end_b
-        j += end_b <= end_a
-        if end_a == end_b:
-            ids_a, ids_b = [t & ID for t in a[first_a:i]], [t & ID for t in b[first_b:j]]
-            text.append(f"{','.join(map(str, ids_a))}|{','.join(map(str, ids_b))}")
-            n_b = Counter(ids_b)
-            for x, n in Counter(ids_a).items():
-                for y, m in n_b.items():
-                    links[x << BITS | y] += n * m
-            first_a, first_b = i, j
-    return Groups(len(text), ";".join(text), list(links), list(links.values())), a[first_a:], b[first_b:]
+    common, to_a, to_b = common_ends(a, b)
+    if not len(common):
+        return Groups(), a, b
+    pairs, times, _ = linked(a, b, to_a, to_b)
+    return Groups(len(common), spelled(a, b, to_a, to_b), pairs, times), a[to_a[-1]:], b[to_b[-1]:]
 
 
 @dataclass
 class Fragment:
     """The tokens of part of a text. Without a common end (``cut`` false) all of them are in the head."""
 
-    head_a: list[int]
-    head_b: list[int]
+    head_a: np.ndarray
+    head_b: np.ndarray
     closed: Groups = field(default_factory=Groups)
-    tail_a: list[int] = field(default_factory=list)
-    tail_b: list[int] = field(default_factory=list)
+    tail_a: np.ndarray = field(default_factory=lambda: NONE)
+    tail_b: np.ndarray = field(default_factory=lambda: NONE)
     cut: bool = False
 
 
-def fragment(a: list[int], b: list[int]) -> Fragment:
+def fragment(a: np.ndarray, b: np.ndarray) -> Fragment:
     """Tokens as a fragment; where they begin, only one of the tokenizers may have ended a token."""
-    first = next(iter(sorted({t >> BITS for t in a} & {t >> BITS for t in b})), None)
-    if first is None:
+    common, to_a, to_b = common_ends(a, b)
+    if not len(common):
         return Fragment(a, b)
-    i, j = (sum(t >> BITS <= first for t in side) for side in (a, b))
-    return Fragment(a[:i], b[:j], *complete(a[i:], b[j:]), cut=True)
+    return Fragment(a[:to_a[0]], b[:to_b[0]], *complete(a[to_a[0]:], b[to_b[0]:]), cut=True)
 
 
 def joined(x: Fragment, y: Fragment) -> Fragment:
     """Two neighbouring fragments as one. Associative; a fragment without tokens changes nothing."""
+    end_a, end_b = (x.tail_a, x.tail_b) if x.cut else (x.head_a, x.head_b)
+    middle_a, middle_b = np.concatenate([end_a, y.head_a]), np.concatenate([end_b, y.head_b])
     if not x.cut:
-        middle = fragment(x.head_a + y.head_a, x.head_b + y.head_b)
-        if not y.cut:
-            return middle
-        return Fragment(middle.head_a, middle.head_b, middle.closed + y.closed, y.tail_a, y.tail_b, True)
-    closed, rest_a, rest_b = complete(x.tail_a + y.head_a, x.tail_b + y.head_b)
-    if not y.cut:
-        return Fragment(x.head_a, x.head_b, x.closed + closed, rest_a, rest_b, True)
-    return Fragment(x.head_a, x.head_b, x.closed + closed + y.closed, y.tail_a, y.tail_b, True)
+        middle = fragment(middle_a, middle_b)
+        return Fragment(middle.head_a, middle.head_b, middle.closed + y.closed, y.tail_a, y.tail_b, True) if y.cut else middle
+    closed, rest_a, rest_b = complete(middle_a, middle_b)
+    return Fragment(x.head_a, x.head_b, x.closed + closed + y.closed, *((y.tail_a, y.tail_b) if y.cut else (rest_a, rest_b)), cut=True)
 
 
 def ranges(text: str, size: int) -> Iterator[dict]:
@@ -165,8 +210,8 @@ def ranges(text: str, size: int) -> Iterator[dict]:
 class Words:
     """Words aligned so far, at most about ``most``: their groups, pairs and numbers of tokens."""
 
-    def __init__(self, a: Encode, b: Encode, most: int = 1 << 18):
-        self.encode, self.most = (a, b), most
+    def __init__(self, a: Side, b: Side, most: int = 1 << 19):
+        self.a, self.b, self.most = a, b, most
         self.clear()
 
     def clear(self) -> None:
@@ -174,34 +219,48 @@ class Words:
         self.groups: list[str] = []
         self.counts, self.pairs, self.times, self.ends = array("q"), array("q"), array("q"), array("q", [0])
 
-    def add(self, word: str) -> int:
-        """Align one word; its counts are -1 if a tokenizer does not give its bytes back."""
-        (a, bytes_a, sizes_a), (b, bytes_b, sizes_b) = (encode(word) for encode in self.encode)
-        ok = bytes_a == bytes_b == word.encode()
-        found = complete(placed(a, sizes_a), placed(b, sizes_b))[0] if ok else Groups()
-        self.groups.append(found.groups)
-        self.counts.extend((len(a), len(b), found.n_groups) if ok else (-1, -1, -1))
-        self.pairs.extend(found.pairs)
-        self.times.extend(found.times)
-        self.ends.append(len(self.pairs))
-        return self.number.setdefault(word, len(self.number))
+    def add(self, words: list[str]) -> None:
+        """Align words. The counts of those that a tokenizer does not give back byte by byte are -1."""
+        (_, _, ok_a), (_, _, ok_b) = found = self.a.placed(words), self.b.placed(words)
+        ok = ok_a & ok_b
+        if not ok.all():
+            bad = [w for w, good in zip(words, ok) if not good]
+            self._append(bad, np.full((len(bad), 3), -1), [""] * len(bad), NONE, NONE, np.zeros(len(bad), np.int64))
+            return self.add([w for w, good in zip(words, ok) if good])
+        (a, n_a, _), (b, n_b, _) = found
+        _, to_a, to_b = common_ends(a, b)
+        word_of = np.searchsorted(np.cumsum(n_a), to_a)
+        last = np.diff(word_of, append=len(words)) > 0
+        pairs, times, group = linked(a, b, to_a, to_b)
+        order = np.argsort(group, kind="stable")
+        self._append(words, np.stack([n_a, n_b, np.bincount(word_of, minlength=len(words))], axis=1),
+                     [g[:-1] + ";" for g in spelled(a, b, to_a, to_b, last).splitlines(keepends=True)], pairs[order], times[order],
+                     np.bincount(word_of[group], minlength=len(words)))
+
+    def _append(self, words: list[str], counts: np.ndarray, groups: list[str], pairs: np.ndarray, times: np.ndarray, n_pairs: np.ndarray) -> None:
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.groups += groups
+        for store, values in ((self.counts, counts), (self.ends, self.ends[-1] + np.cumsum(n_pairs)), (self.pairs, pairs), (self.times, times)):
+            store.frombytes(values.astype(np.int64).tobytes())
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The columns after ``doc_id`` of :data:`OUTPUT` for whole texts."""
         if len(self.number) > self.most:
             self.clear()
-        number, of, n_words = self.number, [], []
-        for text in texts:
-            words = WORDS.split(" " + text) if GLUED.search(" " + text) else [" " + w for w in text.split(" ")] if text else []
-            of.extend([number[w] if w in number else self.add(w) for w in words])
-            n_words.append(len(words))
+        words = [WORDS.split(" " + t) if GLUED.search(" " + t) else [" " + w for w in t.split(" ")] if t else [] for t in texts]
+        n_words = [len(w) for w in words]
+        flat = [w for text in words for w in text]
+        fresh = list(dict.fromkeys([w for w in flat if w not in self.number]))
+        if fresh:
+            self.add(fresh)
+        of = [self.number[w] for w in flat]
         word = np.array(of, np.int64)
         text = np.repeat(np.arange(len(texts)), n_words)
         counts = np.array(self.counts).reshape(-1, 3)[word]
         bad = np.bincount(text, counts[:, 0] < 0, len(texts)) > 0
         sums = [np.where(bad, 0, np.bincount(text, c, len(texts)).astype(np.int64)) for c in counts.T]
         starts = np.concatenate([[0], np.cumsum(n_words)])
-        groups = ["" if x else ";".join([self.groups[w] for w in of[i:j]]) for x, i, j in zip(bad, starts, starts[1:])]
+        groups = ["" if x else "".join([self.groups[w] for w in of[i:j]])[:-1] for x, i, j in zip(bad, starts, starts[1:])]
         # All pairs of all words, added up per text.
         ends = np.array(self.ends)
         size = np.where(bad[text], 0, ends[word + 1] - ends[word])
@@ -246,14 +305,11 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str =
                 yield _batch([{"row": row["row"], "doc_id": row["doc_id"], **r} for r in ranges(row["text"], long_text)], TEXTS)
 
     def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_a, encode_b = byte_level(shared.value[0]), pieces(shared.value[1])
+        sides = {"a": byte_level(shared.value[0]), "b": pieces(shared.value[1])}
         for b in batches:
             for r in b.to_pylist():
-                a_ids, a_bytes, a_sizes = encode_a(r["a"]) if r["a"] else ([], b"", [])
-                b_ids, b_bytes, b_sizes = encode_b(r["b"]) if r["b"] else ([], b"", [])
-                made = fragment(placed(a_ids, a_sizes, r["a_from"]), placed(b_ids, b_sizes, r["b_from"]))
-                ok = a_bytes == r["a"].encode() and b_bytes == r["b"].encode()
-                yield _stored(r, made, ok, len(a_ids), len(b_ids))
+                (a, _, ok_a), (b, _, ok_b) = (side.placed([r[name]] if r[name] else [], r[f"{name}_from"]) for name, side in sides.items())
+                yield _stored(r, fragment(a, b), bool(ok_a.all() and ok_b.all()), len(a), len(b))
 
     def together(table: pa.Table) -> pa.Table:
         parts = table.sort_by("place").to_pylist()
@@ -264,12 +320,11 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str =
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for r in b.to_pylist():
-                found = joined(Fragment([], [], cut=True), _restored(r)).closed if r["ok"] else Groups()
-                links = Counter()
-                for pair, n in zip(found.pairs, found.times):
-                    links[pair] += n
+                found = joined(Fragment(NONE, NONE, cut=True), _restored(r)).closed if r["ok"] else Groups()
+                pairs, at = np.unique(found.pairs, return_inverse=True)
+                times = np.bincount(at, found.times, len(pairs)).astype(np.int64)
                 yield _batch([{"doc_id": r["doc_id"], "n_a": r["ok"] * r["n_a"], "n_b": r["ok"] * r["n_b"], "n_groups": found.n_groups,
-                               "n_links": sum(found.times), "groups": found.groups, "pairs": list(links), "times": list(links.values())}], OUTPUT)
+                               "n_links": int(times.sum()), "groups": found.groups[:-1], "pairs": pairs, "times": times}], OUTPUT)
 
     short = rows.where(~is_long).mapInArrow(whole, OUTPUT)
     texts = staged(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, TEXTS), "text-ranges")
@@ -294,6 +349,7 @@ def _stored(at: dict, made: Fragment, ok: bool, n_a: int, n_b: int) -> pa.Record
 
 
 def _restored(r: dict) -> Fragment:
+    r = r | {k: np.array(v, np.int64) for k, v in r.items() if isinstance(v, list)}
     return Fragment(r["head_a"], r["head_b"], Groups(r["n_groups"], r["groups"], r["pairs"], r["times"]), r["tail_a"], r["tail_b"], r["cut"])
 
 

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -67,7 +68,7 @@ def test_alignment_matches_a_plain_version(spark, long_text):
 def test_fragments_join_in_any_order():
     r = random.Random(5)
     for _ in range(200):
-        a, b = ([(end << alignment.BITS) | r.randrange(9) for end in sorted(r.sample(range(1, 30), r.randint(1, 12))) + [30]] for _ in "ab")
+        a, b = (np.array([(end << alignment.BITS) | r.randrange(9) for end in sorted(r.sample(range(1, 30), r.randint(1, 12))) + [30]]) for _ in "ab")
         cuts = [[0, *sorted(r.choices(range(len(side) + 1), k=3)), len(side)] for side in (a, b)]
         parts = [alignment.fragment(a[i:j], b[k:m]) for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
         x, y, z, w = parts
@@ -75,8 +76,8 @@ def test_fragments_join_in_any_order():
         made = [join(join(join(x, y), z), w), join(x, join(y, join(z, w))), join(join(x, y), join(z, w))]
         whole = alignment.complete(a, b)[0]
         for m in made:
-            closed = join(alignment.Fragment([], [], cut=True), m)
-            assert (closed.closed.groups, closed.tail_a, closed.tail_b) == (whole.groups, [], [])
+            closed = join(alignment.Fragment(alignment.NONE, alignment.NONE, cut=True), m)
+            assert (closed.closed.groups, len(closed.tail_a), len(closed.tail_b)) == (whole.groups, 0, 0)
 
 
 def test_empty_table_and_very_long_white_space(spark):
