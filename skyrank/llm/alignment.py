@@ -210,7 +210,7 @@ def ranges(text: str, size: int) -> Iterator[dict]:
 class Words:
     """Words aligned so far, at most about ``most``: their groups, pairs and numbers of tokens."""
 
-    def __init__(self, a: Side, b: Side, most: int = 1 << 19):
+    def __init__(self, a: Side, b: Side, most: int = 1 << 18):
         self.a, self.b, self.most = a, b, most
         self.clear()
 
