@@ -114,6 +114,10 @@ class Groups:
         return Groups(self.n_groups + other.n_groups, self.groups + other.groups, np.concatenate([self.pairs, other.pairs]),
                       np.concatenate([self.times, other.times]))
 
+    def with_distinct_pairs(self) -> "Groups":
+        pairs, at = np.unique(self.pairs, return_inverse=True)
+        return Groups(self.n_groups, self.groups, pairs, np.bincount(at, self.times, len(pairs)).astype(np.int64))
+
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes where both tokenizers end a token, and how many tokens of each end up to there."""
@@ -301,30 +305,29 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", 1 << 20):
-            for row in b.to_pylist():
+            for row in _rows(b):
                 yield _batch([{"row": row["row"], "doc_id": row["doc_id"], **r} for r in ranges(row["text"], long_text)], TEXTS)
 
     def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = {"a": byte_level(shared.value[0]), "b": pieces(shared.value[1])}
         for b in batches:
-            for r in b.to_pylist():
+            for r in _rows(b):
                 (a, _, ok_a), (b, _, ok_b) = (side.placed([r[name]] if r[name] else [], r[f"{name}_from"]) for name, side in sides.items())
                 yield _stored(r, fragment(a, b), bool(ok_a.all() and ok_b.all()), len(a), len(b))
 
     def together(table: pa.Table) -> pa.Table:
-        parts = table.sort_by("place").to_pylist()
-        made = reduce(joined, map(_restored, parts))
+        table = table.sort_by("place")
+        made = reduce(joined, (_restored(r) for b in table.to_batches() for r in _rows(b)))
+        parts = table.select(["row", "doc_id", "place", "ok", "n_a", "n_b"]).to_pylist()
         ok, n_a, n_b = all(p["ok"] for p in parts), sum(p["n_a"] for p in parts), sum(p["n_b"] for p in parts)
         return pa.Table.from_batches([_stored(parts[0], made, ok, n_a, n_b)])
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for r in b.to_pylist():
-                found = joined(Fragment(NONE, NONE, cut=True), _restored(r)).closed if r["ok"] else Groups()
-                pairs, at = np.unique(found.pairs, return_inverse=True)
-                times = np.bincount(at, found.times, len(pairs)).astype(np.int64)
+            for r in _rows(b):
+                found = (joined(Fragment(NONE, NONE, cut=True), _restored(r)).closed if r["ok"] else Groups()).with_distinct_pairs()
                 yield _batch([{"doc_id": r["doc_id"], "n_a": r["ok"] * r["n_a"], "n_b": r["ok"] * r["n_b"], "n_groups": found.n_groups,
-                               "n_links": int(times.sum()), "groups": found.groups[:-1], "pairs": pairs, "times": times}], OUTPUT)
+                               "n_links": int(found.times.sum()), "groups": found.groups[:-1], "pairs": found.pairs, "times": found.times}], OUTPUT)
 
     short = rows.where(~is_long).mapInArrow(whole, OUTPUT)
     texts = staged(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, TEXTS), "text-ranges")
@@ -338,13 +341,18 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str =
     return short.union(parts.mapInArrow(finished, OUTPUT))
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """One row at a time, since a row may hold a long text."""
+    return (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))
+
+
 def _batch(rows: list[dict], schema: str) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
     return pa.RecordBatch.from_pylist(rows, pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in schema.split(", ")]))
 
 
 def _stored(at: dict, made: Fragment, ok: bool, n_a: int, n_b: int) -> pa.RecordBatch:
-    row = {k: at[k] for k in ("row", "doc_id", "place")} | {"ok": ok, "n_a": n_a, "n_b": n_b} | vars(made.closed) | vars(made)
+    row = {k: at[k] for k in ("row", "doc_id", "place")} | {"ok": ok, "n_a": n_a, "n_b": n_b} | vars(made.closed.with_distinct_pairs()) | vars(made)
     return _batch([{k: v for k, v in row.items() if k != "closed"}], FRAGMENT)
 
 
