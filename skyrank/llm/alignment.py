@@ -315,19 +315,21 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str =
                 (a, _, ok_a), (b, _, ok_b) = (side.placed([r[name]] if r[name] else [], r[f"{name}_from"]) for name, side in sides.items())
                 yield _stored(r, fragment(a, b), bool(ok_a.all() and ok_b.all()), len(a), len(b))
 
-    def together(table: pa.Table) -> pa.Table:
+    def together(table: pa.Table) -> tuple[dict, Fragment, bool, int, int]:
         table = table.sort_by("place")
         made = reduce(joined, (_restored(r) for b in table.to_batches() for r in _rows(b)))
         parts = table.select(["row", "doc_id", "place", "ok", "n_a", "n_b"]).to_pylist()
-        ok, n_a, n_b = all(p["ok"] for p in parts), sum(p["n_a"] for p in parts), sum(p["n_b"] for p in parts)
-        return pa.Table.from_batches([_stored(parts[0], made, ok, n_a, n_b)])
+        return parts[0], made, all(p["ok"] for p in parts), sum(p["n_a"] for p in parts), sum(p["n_b"] for p in parts)
 
-    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for r in _rows(b):
-                found = (joined(Fragment(NONE, NONE, cut=True), _restored(r)).closed if r["ok"] else Groups()).with_distinct_pairs()
-                yield _batch([{"doc_id": r["doc_id"], "n_a": r["ok"] * r["n_a"], "n_b": r["ok"] * r["n_b"], "n_groups": found.n_groups,
-                               "n_links": int(found.times.sum()), "groups": found.groups[:-1], "pairs": found.pairs, "times": found.times}], OUTPUT)
+    def partly(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_stored(*together(table))])
+
+    def finished(table: pa.Table) -> pa.Table:
+        at, made, ok, n_a, n_b = together(table)
+        found = (joined(Fragment(NONE, NONE, cut=True), made).closed if ok else Groups()).with_distinct_pairs()
+        return pa.Table.from_batches([_batch([{
+            "doc_id": at["doc_id"], "n_a": ok * n_a, "n_b": ok * n_b, "n_groups": found.n_groups, "n_links": int(found.times.sum()),
+            "groups": found.groups[:-1], "pairs": found.pairs, "times": found.times}], OUTPUT)])
 
     short = rows.where(~is_long).mapInArrow(whole, OUTPUT)
     texts = staged(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, TEXTS), "text-ranges")
@@ -335,10 +337,11 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str =
     if most is None:
         return short
     parts = texts.repartition("row", "place").mapInArrow(in_parts, FRAGMENT)
-    while most > 0:
-        parts = parts.groupBy("row", F.floor(F.col("place") / 8)).applyInArrow(together, FRAGMENT).withColumn("place", F.floor(F.col("place") / 8))
+    while most >= 8:
+        above = F.floor(F.col("place") / 8)
+        parts = parts.groupBy("row", above).applyInArrow(partly, FRAGMENT).withColumn("place", above)
         most //= 8
-    return short.union(parts.mapInArrow(finished, OUTPUT))
+    return short.union(parts.groupBy("row").applyInArrow(finished, OUTPUT))
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
