@@ -61,3 +61,39 @@ def monthly_carrier_report(spark: SparkSession, folder: str) -> DataFrame:
                            F.col("on_time_share").alias("previous_on_time_share"))
     same = F.col("carrier").eqNullSafe(F.col("of")) & (F.col("year") * 12 + F.col("month") == F.col("next"))
     return months.join(before, same, "left").drop("of", "next")
+
+
+PUNCTUALITY_LEVELS_SQL = f"""
+SELECT grouping(carrier) = 0 AS by_carrier, grouping(airport) = 0 AS by_airport, grouping(year) = 0 AS by_month, carrier, airport, year, month,
+       count(*) AS departures, count(*) FILTER (late = 0) AS on_time_count, count(*) FILTER (late = 0) / count(*) AS on_time_share
+FROM (
+  SELECT Carrier AS carrier, Origin AS airport, CASE WHEN regexp_full_match(Year, '[+-]?[0-9]+') THEN TRY_CAST(Year AS INT) END AS year,
+         CASE WHEN regexp_full_match(Month, '[+-]?[0-9]+') THEN TRY_CAST(Month AS INT) END AS month, DepDelayMinutes::DOUBLE AS late
+  FROM ontime_raw WHERE regexp_full_match(DepDelayMinutes, {_NUMBER})
+)
+GROUP BY GROUPING SETS ((carrier, airport, year, month), (carrier, airport), (carrier, year, month), (airport, year, month), (carrier), (airport), (year, month), ())
+"""
+
+
+def punctuality_levels(flights: DataFrame) -> DataFrame:
+    """On-time share of departures for every combination of carrier, airport and month, down to the grand total.
+
+    ``by_carrier``, ``by_airport`` and ``by_month`` tell a total from a group of null values. Flights are counted per
+    cell first, so the eight levels are built from the cells and not from the flights.
+    """
+    month = ["year", "month"]
+    cells = (flights.select(F.col("Carrier").alias("carrier"), F.col("Origin").alias("airport"), parse_whole("Year").alias("year"),
+                            parse_whole("Month").alias("month"), parse_decimal("DepDelayMinutes").alias("late"))
+             .where("late is not null").groupBy("carrier", "airport", *month)
+             .agg(F.count("*").alias("n"), F.count_if(F.col("late") == 0).alias("on_time")))
+    levels = [c + a + m for c in (["carrier"], []) for a in (["airport"], []) for m in (month, [])]
+    sums = cells.groupingSets([[F.col(c) for c in level] for level in levels], "carrier", "airport", *month).agg(
+        (F.grouping("carrier") == 0).alias("by_carrier"), (F.grouping("airport") == 0).alias("by_airport"), (F.grouping("year") == 0).alias("by_month"),
+        F.sum("n").alias("departures"), F.sum("on_time").alias("on_time_count"))
+    return (sums.where("departures > 0").withColumn("on_time_share", F.col("on_time_count") / F.col("departures"))
+            .select("by_carrier", "by_airport", "by_month", "carrier", "airport", *month, "departures", "on_time_count", "on_time_share"))
+
+
+def punctuality_at_every_level(spark: SparkSession, folder: str) -> DataFrame:
+    """One report from single cells of carrier, airport and month to the grand total."""
+    return punctuality_levels(raw_flights(spark, folder))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyrank.session import scratch_path
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; Catalyst prunes columns and pushes filters into the scan."""
@@ -16,3 +18,10 @@ def raw_flights(spark: SparkSession, folder: str) -> DataFrame:
 def flight_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Flight messages as landed from the topic (Kafka source schema)."""
     return read_table(spark, folder, "flight_messages")
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back: computed once, and not lost with an executor."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
