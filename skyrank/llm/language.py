@@ -5,7 +5,6 @@ model that reaches the tasks is one matrix of log probabilities, languages by ha
 whose size does not depend on the number of documents.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from skyrank.llm.batches import slices
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -54,7 +52,7 @@ class Model:
         share = np.exp(total - total.max(axis=1, keepdims=True))
         best = total.argmax(axis=1)
         score = share[np.arange(len(texts)), best] / share.sum(axis=1)
-        plain = np.array([not LETTER.search(t or "") for t in texts], bool)
+        plain = np.array([not any(map(str.isalpha, t or "")) for t in texts], bool)
         return [UNKNOWN if p else self.languages[b] for b, p in zip(best, plain)], np.where(plain, 0.0, score)
 
 

@@ -26,7 +26,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All ``documents`` packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_file(), capacity=2048, end_id=1)
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def tokenizer_file() -> str:
@@ -56,7 +56,8 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and quality verdicts of all ``documents``."""
     docs = read_table(spark, folder, "documents")
-    return rules.judge(docs, rules.fitted(docs, read_table(spark, folder, "labels")))
+    verdicts = rules.judge(docs, rules.fitted(docs, read_table(spark, folder, "labels")))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

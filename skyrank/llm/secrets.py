@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.llm.batches import slices
-from skyrank.llm.staging import staged
+from skyrank.llm.staging import kept_for_now
 
 KEY = r"[A-Za-z0-9+/_.\-]"
 CANDIDATE = re.compile(rf"(?<!{KEY})(?={KEY}*?[0-9]){KEY}{{16,}}+={{0,2}}")
@@ -27,7 +27,9 @@ NAMES = r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_
 #: A value after a credential's name: quoted, inside a URL's query, or up to the next space.
 ASSIGNED = re.compile(rf"""(?i)(?:(?<=[?&])[\w.\-]*?{NAMES}=(?P<query>[^\s&#"'<>]+)
     |{NAMES}["'\]]{{0,2}}\s{{0,8}}(?:(?:[:=]=?>?|:=)\s{{0,8}})?(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)')
-    |{NAMES}["'\]]{{0,2}}\s{{0,8}}(?:[:=]=?>?|:=)\s{{0,8}}(?P<bare>[^\s"'`<>({{\[=][^\s"'`<>]*?)(?=[,;.)\]}}]*(?:[\s"'`<>]|$)))""", re.VERBOSE)
+    |{NAMES}["'\]]{{0,2}}\s{{0,8}}(?:[:=]=?>?|:=)\s{{0,8}}(?P<bare>[^\s"'`<>({{\[=][^\s"'`<>]*))""", re.VERBOSE)
+#: Marks that close a sentence or a bracket after an unquoted value and are no part of it.
+CLOSING = ",;.)]}"
 IN_URL = re.compile(r"://[^\s:/@\"'<>]*:(?P<login>[^\s/\"'<>]+)(?=@)")
 KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*-----END [A-Z ]*PRIVATE KEY-----|(?:(?:\s|\\n)*[A-Za-z0-9+/=]{16,})+)")
 AROUND = 32
@@ -50,6 +52,8 @@ def spans(text: str) -> list[tuple[int, int]]:
         taken, at = sorted(found), 0
         for m in pattern.finditer(text):
             start, end = m.span(m.lastgroup or 0)
+            if m.lastgroup == "bare":
+                end = max(start + 1, start + len(m["bare"].rstrip(CLOSING)))
             while at < len(taken) and taken[at][1] <= start:
                 at += 1
             if at == len(taken) or taken[at][0] >= end:
@@ -169,10 +173,11 @@ def grow(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int = 6, seed: in
 
 
 class Judge:
-    """A trained forest with the dictionary that it needs."""
+    """A trained forest with the dictionary that it needs. Values of over ``max_chars`` characters are not learned from."""
 
-    def __init__(self, found: DataFrame, findings: DataFrame | None, per_class: int):
+    def __init__(self, found: DataFrame, findings: DataFrame | None, per_class: int, max_chars: int = 10_000):
         known = (labelled(found) if findings is None else findings).select("value", "before", "after", "label").distinct()
+        known = known.where(F.length("value") <= max_chars)
         order = F.xxhash64("value", "before"), "value", "before", "after"
         train = [r for label in (0, 1) for r in known.where(F.col("label") == label).orderBy(*order).limit(per_class).collect()]
         self.words = frozenset(dictionary(found))
@@ -186,6 +191,12 @@ class Judge:
         return self.forest.score(self.features(rows)) if rows else np.zeros(0)
 
 
+def trained(found: DataFrame, findings: DataFrame | None, per_class: int) -> Judge:
+    """A judge for the candidates ``found``, which are on disk only while it learns."""
+    with kept_for_now(found, "secret-candidates") as rows:
+        return Judge(rows, findings, per_class)
+
+
 def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", findings: DataFrame | None = None,
          per_class: int = 2000, threshold: float = 0.5) -> DataFrame:
     """The secrets in all whole texts: ``doc_id``, ``start``, ``value`` and the forest's ``score``.
@@ -197,8 +208,8 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", findin
     class; by default they come from the corpus itself (:func:`labelled`). Null and empty texts
     have no candidates, repeated rows are reported each time, other columns are ignored.
     """
-    found = staged(candidates(docs, id_col, text_col), "secret-candidates")
-    judge = Judge(found, findings, per_class)
+    found = candidates(docs, id_col, text_col)
+    judge = trained(found, findings, per_class)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -211,8 +222,11 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", findin
 
 def masked(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", findings: DataFrame | None = None,
            per_class: int = 2000, threshold: float = 0.5, mask: str = MASK) -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mask``; all rows, columns and other characters stay."""
-    judge = Judge(staged(candidates(docs, id_col, text_col), "secret-candidates"), findings, per_class)
+    """``docs`` with every secret in the text replaced by ``mask``; all rows, columns and other characters stay.
+
+    Null and empty texts stay as they are; an empty table gives an empty table.
+    """
+    judge = trained(candidates(docs, id_col, text_col), findings, per_class)
 
     def clean(text: str | None) -> str | None:
         found = spans(text or "")
