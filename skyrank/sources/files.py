@@ -31,3 +31,10 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete ``path`` and everything below it. Callers pass only folders they wrote themselves."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def file_marks(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the data files directly under ``path``; any change of them changes this text."""
+    fs, p = _fs_path(spark, path)
+    files = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p) if s.isFile()]
+    return ";".join(f"{name} {size} {at}" for name, size, at in sorted(files) if not name.startswith(("_", ".")))
