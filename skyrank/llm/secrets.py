@@ -28,6 +28,8 @@ NAMES = r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_
 ASSIGNED = re.compile(rf"""(?i)(?:(?<=[?&])[\w.\-]*?{NAMES}=(?P<query>[^\s&#"'<>]+)
     |{NAMES}["'\]]{{0,2}}\s{{0,8}}(?:(?:[:=]=?>?|:=)\s{{0,8}})?(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)')
     |{NAMES}["'\]]{{0,2}}\s{{0,8}}(?:[:=]=?>?|:=)\s{{0,8}}(?P<bare>[^\s"'`<>({{\[=][^\s"'`<>]*))""", re.VERBOSE)
+#: Without one of these, in small letters, a text has no credential's name, and the costly search for values is left out.
+NAMED = re.compile(r"token|secret|passw|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth")
 #: Marks that close a sentence or a bracket after an unquoted value and are no part of it.
 CLOSING = ",;.)]}"
 IN_URL = re.compile(r"://[^\s:/@\"'<>]*:(?P<login>[^\s/\"'<>]+)(?=@)")
@@ -48,7 +50,8 @@ MASK = "[SECRET]"
 def spans(text: str) -> list[tuple[int, int]]:
     """Where the candidates of a text begin and end, in order; of two that overlap, the more specific form counts."""
     found = [m.span() for m in KEY_BLOCK.finditer(text)]
-    for pattern in (IN_URL, ASSIGNED, CANDIDATE):
+    named = NAMED.search(text.lower().replace("\u017f", "s"))
+    for pattern in (IN_URL, ASSIGNED, CANDIDATE) if named else (IN_URL, CANDIDATE):
         taken, at = sorted(found), 0
         for m in pattern.finditer(text):
             start, end = m.span(m.lastgroup or 0)
