@@ -57,9 +57,10 @@ def monthly_carrier_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n").alias("flights"), F.sum("cancelled").alias("cancelled"),
         F.try_divide(F.sum("on_time"), F.sum("arrivals")).alias("on_time_share"),
         F.percentile("delay", F.lit(0.5), F.col("n")).alias("median_arr_delay"))
-    before = months.select(F.col("carrier").alias("of"), (F.col("year") * 12 + F.col("month") + 1).alias("next"),
+    number = F.col("year").cast("long") * 12 + F.col("month")
+    before = months.select(F.col("carrier").alias("of"), (number + 1).alias("next"),
                            F.col("on_time_share").alias("previous_on_time_share"))
-    same = F.col("carrier").eqNullSafe(F.col("of")) & (F.col("year") * 12 + F.col("month") == F.col("next"))
+    same = F.col("carrier").eqNullSafe(F.col("of")) & (number == F.col("next"))
     return months.join(before, same, "left").drop("of", "next")
 
 
