@@ -40,15 +40,20 @@ def _decode_schema(fields: Sequence[str]) -> T.StructType:
 
 
 def parse_flight_json(text: Column, fields: Sequence[str] = STREAM_FIELDS) -> tuple[Column, Column]:
-    """(struct of decoded fields, well-formed flag) for JSON text.
+    """(struct of decoded fields, well-formed flag) for JSON text; without ``fields`` only the flag is worth reading.
 
     The value is parsed as the first element of an array with one more object behind it.
     It is well-formed when the parser finds exactly these two: a syntax error leaves no
     array, further objects make it longer, and text after the value breaks it. Numbers are
-    put in quotes first, so that their text stays as written.
+    put in quotes first, so that their text stays as written; most messages hold none, which
+    a much cheaper pattern tells.
     """
-    quoted = F.regexp_replace(text, _NUMBER.format(fields="|".join(fields)), '$1"$2"')
-    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',{{"{_END}":"1"}}]')), _decode_schema(fields),
+    if fields:
+        quoted = F.regexp_replace(text, _NUMBER.format(fields="|".join(fields)), '$1"$2"')
+        text_of_numbers = F.when(text.rlike(r'"\s*:\s*[-0-9]'), quoted).otherwise(text)
+    else:
+        text_of_numbers = text
+    parsed = F.from_json(F.concat(F.lit("["), text_of_numbers, F.lit(f',{{"{_END}":"1"}}]')), _decode_schema(fields),
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     ok = F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1))[_END].isNotNull()
                     & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
@@ -71,7 +76,7 @@ def decode_flight_messages(messages: DataFrame, fields: Sequence[str] = STREAM_F
 def message_decode_failures(messages: DataFrame) -> DataFrame:
     """Messages whose value is null ('null_value') or not a well-formed JSON object ('malformed_json')."""
     text = message_text("value")
-    _, ok = parse_flight_json(text)
+    _, ok = parse_flight_json(text, fields=())
     return messages.where(~ok).select(
         "topic", "partition", "offset",
         text.alias("value_text"),
