@@ -7,7 +7,7 @@ from skyrank.operators import trips as T
 from skyrank.operators.flights import project_flight_columns
 from skyrank.session import scratch_path
 from skyrank.sources.csv import read_one_year
-from skyrank.sources.keyed import upsert, write_snapshot, write_to_store, write_upsert
+from skyrank.sources.keyed import upsert, write_changed, write_snapshot, write_to_store
 from skyrank.sources.tables import raw_flights, read_table
 
 TRIP_YEAR = "2008"
@@ -184,8 +184,8 @@ def best_two_leg_trips_job(spark: SparkSession, raw_root: str, year: str | int =
 
     The trip table is keyed by (x, y, z, dt) with one row per key (the tied row with the
     smallest flight labels). It goes to a store connector when ``keyspace`` is given
-    (table ``x_y_z_tbl``, the name existing readers of the store expect), else to a new
-    file snapshot under ``keyed_root``. Returns the trips with all ties as a lazy
+    (table ``x_y_z_tbl``, the name existing readers of the store expect), else to the files
+    under ``keyed_root``, of which only the parts with changed trips are written. Returns the trips with all ties as a lazy
     DataFrame; reading it scans the year's files again.
     """
     legs = L.flight_legs(project_flight_columns(read_one_year(spark, raw_root, year)))
@@ -194,5 +194,5 @@ def best_two_leg_trips_job(spark: SparkSession, raw_root: str, year: str | int =
     if keyspace:
         write_to_store(per_key, "x_y_z_tbl", keyspace, **({"fmt": store_format} if store_format else {}))
     elif keyed_root:
-        write_upsert(spark, per_key, TRIP_KEYS, keyed_root)
+        write_changed(spark, per_key, TRIP_KEYS, keyed_root)
     return found

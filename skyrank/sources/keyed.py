@@ -6,7 +6,8 @@ writing the same rows twice leaves the same table. Two backends share that rule:
 * a key-value store connector (for example Cassandra, whose writes are upserts by
   primary key): rows are appended through the connector format;
 * plain files: each write produces a new Parquet snapshot folder computed from the
-  previous snapshot, so the table being read is never overwritten.
+  previous snapshot, so the table being read is never overwritten. A large table is dealt
+  into parts by its keys, and a write then adds only the parts in which a row changed.
 """
 
 from collections.abc import Sequence
@@ -15,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skyrank.session import shared_root
 from skyrank.sources.files import child_dirs, delete_tree, exists
 
+#: Folder names of a table in parts: ``changes=<version>/part=<number>-of-<parts>``.
+CHANGES, PART = "changes=", "part"
+
 
 def upsert(saved: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after writing ``new`` into ``saved``: saved rows of absent keys, plus all new rows.
@@ -85,6 +90,8 @@ def write_upsert(spark: SparkSession, new: DataFrame, keys: Sequence[str], root:
     number is used. Writing the same version again from the same input writes the same
     rows, which makes a replayed streaming micro-batch harmless.
     """
+    if latest_snapshot(spark, root, prefix=CHANGES):
+        raise ValueError(f"{root} is a table in parts; use write_changed")
     prev = latest_snapshot(spark, root, below=version)
     saved = spark.read.parquet(prev[0]) if prev else initial
     if saved is None:
@@ -100,8 +107,59 @@ def write_upsert(spark: SparkSession, new: DataFrame, keys: Sequence[str], root:
     return out
 
 
+def current_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest complete folder of each part of a table written by :func:`write_changed`."""
+    newest: dict[str, str] = {}
+    last = latest_snapshot(spark, root, prefix=CHANGES)
+    while last:
+        path, version = last
+        for name in child_dirs(spark, path):
+            if name.startswith(f"{PART}="):
+                newest.setdefault(name[len(PART) + 1:], f"{path}/{name}")
+        last = latest_snapshot(spark, root, below=version, prefix=CHANGES)
+    return newest
+
+
+def write_changed(spark: SparkSession, new: DataFrame, keys: Sequence[str], root: str, parts: int = 64) -> list[str]:
+    """Upsert ``new`` into the table in parts under ``root``; return the names of the parts written.
+
+    Rows are dealt into ``parts`` by the hash of their keys. Only parts that get a new or
+    different row are written again, as ``<root>/changes=<version>/part=...``; the files of all
+    others stay, and rows that are saved already write nothing. A write that was cut short is
+    ignored. Choose ``parts`` so that one fits a task; the number stays fixed. A table of whole
+    snapshots (:func:`write_upsert`) under ``root`` is taken over by the first write.
+    """
+    current = current_parts(spark, root)
+    if any(not name.endswith(f"-of-{parts}") for name in current):
+        raise ValueError(f"{root} has another number of parts than {parts}")
+    part = F.concat(F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("string"), F.lit(f"-of-{parts}"))
+    shared_root(spark)
+    new = new.withColumn(PART, part).checkpoint()
+    columns = [c for c in new.columns if c != PART]
+    saved = None if current else read_keyed(spark, root)
+    touched = [r[0] for r in new.select(PART).distinct().collect()]
+    if saved is None and current:
+        paths = [current[name] for name in touched if name in current]
+        saved = spark.read.parquet(*paths) if paths else None
+        if saved is not None:
+            touched = [r[0] for r in new.select(columns).subtract(saved.select(columns)).select(part).distinct().collect()]
+            saved = saved.where(part.isin(touched))
+        new = new.where(F.col(PART).isin(touched))
+    if not touched:
+        return []
+    rows = new.drop(PART)
+    merged = rows if saved is None else upsert(saved.select(columns), rows, keys)
+    last = latest_snapshot(spark, root, prefix=CHANGES)
+    out = f"{root.rstrip('/')}/{CHANGES}{last[1] + 1 if last else 0}"
+    merged.withColumn(PART, part).repartition(PART).write.partitionBy(PART).mode("overwrite").parquet(out)
+    return [name[len(PART) + 1:] for name in child_dirs(spark, out) if name.startswith(f"{PART}=")]
+
+
 def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
     """The current rows of the file-backed keyed table under ``root``, or None if nothing was written."""
+    parts = current_parts(spark, root)
+    if parts:
+        return spark.read.parquet(*parts.values())
     latest = latest_snapshot(spark, root)
     return spark.read.parquet(latest[0]) if latest else None
 

@@ -1,6 +1,6 @@
 import datetime
 
-from skyrank.sources.keyed import latest_snapshot, read_keyed, upsert, upsert_newest, write_upsert
+from skyrank.sources.keyed import current_parts, latest_snapshot, read_keyed, upsert, upsert_newest, write_changed, write_upsert
 from tests.helpers import rows
 
 
@@ -30,6 +30,30 @@ def test_replayed_version_rewrites_same_snapshot(spark, workdir):
     assert rows(read_keyed(spark, workdir).collect()) == [("A", 1), ("B", 2)]
 
 
+def test_untouched_parts_keep_their_files(spark, workdir):
+    import pytest
+    row = lambda k, v: (k, [v] if v else None)
+    table = lambda found: spark.createDataFrame([row(*f) for f in found.items()], "k string, v array<int>")
+    want = {f"K{i}": i for i in range(40)} | {None: 7}
+    write_upsert(spark, table({"old": 1, "K3": 99}), ["k"], workdir)  # whole snapshots are taken over
+    write_changed(spark, table(want), ["k"], workdir, parts=8)
+    want["old"] = 1
+    before = current_parts(spark, workdir)
+    assert len(before) == 8 and rows(read_keyed(spark, workdir).collect()) == rows(row(*f) for f in want.items())
+
+    change = {"K5": 500, "K6": 6}
+    written = write_changed(spark, table(change), ["k"], workdir, parts=8)
+    after = current_parts(spark, workdir)
+    assert len(written) == 1 and {p for p in after if after[p] != before[p]} == set(written)
+    assert rows(read_keyed(spark, workdir).collect()) == rows(row(*f) for f in (want | change).items())
+    assert write_changed(spark, table(change), ["k"], workdir, parts=8) == []
+    assert write_changed(spark, table(change).limit(0), ["k"], workdir, parts=8) == []
+    with pytest.raises(ValueError):
+        write_changed(spark, table(change), ["k"], workdir, parts=9)
+    with pytest.raises(ValueError):
+        write_upsert(spark, table(change), ["k"], workdir)
+
+
 def test_retention_prunes_only_this_runs_old_snapshots(spark, workdir):
     import os
 
