@@ -209,7 +209,8 @@ def repeated_ranges(docs: DataFrame, least: int = 400, id_col: str = "doc_id", t
     longer = sorted({max(GRAM, least - 15), least} - {GRAM})
     while True:
         cut = staged(cut, "segments")
-        again = cut.groupBy("cell").agg(F.sum("places").alias("all")).where(F.col("all") > 1).select("cell")
+        # Written first, so that the join meets plain shuffles, of which Spark can split an uneven one.
+        again = staged(cut.groupBy("cell").agg(F.sum("places").alias("all")).where(F.col("all") > 1).select("cell"), "cells-met-again")
         shared = staged(cut.join(again, "cell").drop("places"), "shared-segments")
         same = ["cell", "content", "n"]
         different = staged(shared.groupBy(same).agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "id", "start")).alias("first")), "different-segments")
