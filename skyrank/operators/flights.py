@@ -44,6 +44,16 @@ def project_flight_columns(df: DataFrame, columns: Iterable[str] = FLIGHT_COLUMN
     return df.select(*resolve_columns(df, columns))
 
 
+def record_key(df: DataFrame) -> Column:
+    """Sixteen bytes that tell apart rows of ``df`` which differ in any column: the start of a SHA-256 over all values.
+
+    A job that counts repeated rows once moves this key with the few columns it needs, instead of whole rows.
+    """
+    # JSON names each value and leaves nulls out, so different rows never spell the same text.
+    text = F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]))
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def typed_flights(df: DataFrame) -> DataFrame:
     """Parse cleaned flight text once into typed columns; bad text becomes null, no row is dropped."""
     cols = []

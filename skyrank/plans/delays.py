@@ -1,10 +1,11 @@
 """What delays do to passengers: connections that break, and the chance of a late arrival."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrank.functions.parse import parse_clock, parse_date, parse_decimal
-from skyrank.sources.tables import raw_flights
+from skyrank.operators.flights import record_key
+from skyrank.sources.tables import raw_flights, staged
 
 _CLOCK = r"'([01]?[0-9]|2[0-3])[0-5][0-9]|[0-5]?[0-9]|2400'"
 _NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
@@ -35,25 +36,27 @@ def missed_connections(flights: DataFrame, least: int = 60, most: int = 180) ->
     arrived. Repeated rows count once; a flight without a readable time that its part needs
     connects with nothing.
 
-    Flights that agree in airport, scheduled minute and delay are counted before the join, so
-    its size follows the time span rather than the number of flights. The join is on the
-    airport and a slot as long as the range of waiting times, of which each arrival meets two.
+    Repeated rows are found by a key of the whole row, which moves once with the times and delays. The
+    join is on the airport and a slot as long as the range of waiting times, of which each arrival
+    meets two. Flights that agree in airport, scheduled minute and delay are counted where they meet
+    for the join, so its size follows the time span rather than the number of flights.
     """
     clock_dep, clock_arr = parse_clock("CRSDepTime"), parse_clock("CRSArrTime")
     departs = F.unix_date(parse_date("FlightDate")).cast("long") * 1440 + clock_dep
     arrives = departs + 1 + F.pmod(clock_arr - clock_dep - 1, F.lit(1440))
-    timed = flights.distinct().select("Origin", "Dest", departs.alias("departs"), arrives.alias("arrives"),
-                                      parse_decimal("DepDelay").alias("dep_delay"), parse_decimal("ArrDelay").alias("arr_delay"))
+    timed = flights.select(record_key(flights).alias("record"), "Origin", "Dest", departs.alias("departs"), arrives.alias("arrives"),
+                           parse_decimal("DepDelay").alias("dep_delay"), parse_decimal("ArrDelay").alias("arr_delay"))
+    timed = staged(timed.where("departs is not null").distinct().drop("record"), "timed-flights")
+    length = most - least + 1
 
-    def counted(airport: str, at: str, delay: str, name: str) -> DataFrame:
-        return (timed.where(F.col(airport).isNotNull() & F.col(at).isNotNull() & F.col(delay).isNotNull())
-                .groupBy(F.col(airport).alias("airport"), F.col(at).alias(f"{name}_at"), (F.col(at) + F.col(delay)).alias(f"{name}_really"))
-                .agg(F.count("*").alias(f"{name}_flights")))
+    def counted(airport: str, at: str, delay: str, name: str, slot: Column) -> DataFrame:
+        known = timed.where(F.col(airport).isNotNull() & F.col(at).isNotNull() & F.col(delay).isNotNull())
+        return (known.select(F.col(airport).alias("airport"), slot.alias("slot"), F.col(at).alias(f"{name}_at"), (F.col(at) + F.col(delay)).alias(f"{name}_really"))
+                .repartition("airport", "slot").groupBy("airport", "slot", f"{name}_at", f"{name}_really").agg(F.count("*").alias(f"{name}_flights")))
 
-    length = most - least + 1
-    first = F.floor((F.col("in_at") + least) / length)
-    inbound = counted("Dest", "arrives", "arr_delay", "in").withColumn("slot", F.explode(F.array(first, first + 1)))
-    outbound = counted("Origin", "departs", "dep_delay", "out").withColumn("slot", F.floor(F.col("out_at") / length))
+    first = F.floor((F.col("arrives") + least) / length)
+    inbound = counted("Dest", "arrives", "arr_delay", "in", F.explode(F.array(first, first + 1)))
+    outbound = counted("Origin", "departs", "dep_delay", "out", F.floor(F.col("departs") / length))
     pairs = F.col("in_flights") * F.col("out_flights")
     return (inbound.join(outbound, ["airport", "slot"]).where((F.col("out_at") - F.col("in_at")).between(least, most))
             .groupBy("airport")

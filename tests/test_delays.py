@@ -3,7 +3,7 @@
 import pytest
 
 from skyrank.plans import delays
-from tests.helpers import duck, rows
+from tests.helpers import duck, physical_plan, rows
 
 COLUMNS = ("Origin", "Dest", "FlightDate", "CRSDepTime", "CRSArrTime", "DepDelay", "ArrDelay", "FlightNum")
 
@@ -33,6 +33,14 @@ def test_connections_by_hand(spark):
     assert delays.missed_connections(flights(spark, [])).count() == 0
 
 
+def test_connections_do_not_move_whole_rows(spark):
+    data = [("A", "H", "2008-02-28", "800", "0900", "0.00", "0.00", note) for note in ("x", "y", "y", None)]
+    data.append(("H", "B", "2008-02-28", "1000", "1100", "0.00", "0.00", None))
+    found = delays.missed_connections(flights(spark, data, (*COLUMNS[:-1], "Note")))
+    assert rows(found.collect()) == [("H", 3, 0, 0.0)]
+    assert not [line for line in physical_plan(found).splitlines() if "Note#" in line and ("Exchange" in line or "Aggregate" in line)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_connections_match_sql(spark, data_dir, folder):
     path = f"{data_dir}/{folder}"
