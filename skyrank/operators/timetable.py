@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyrank.functions.parse import parse_clock, parse_date, parse_decimal
+from skyrank.operators.flights import record_key
 from skyrank.sources.tables import staged
 
 
@@ -64,11 +65,12 @@ def delay_chains(flights: DataFrame, rest: int = 720) -> DataFrame:
     readable departure or a delay are left out.
 
     Flights are first counted per aircraft, minute and delay, which bounds what is sorted for one
-    aircraft by the time span, whatever the number of rows.
+    aircraft by the time span, whatever the number of rows. They move once for this, dealt by aircraft and
+    minute, with a key of the whole row that tells repeated rows.
     """
-    rows = flights.distinct().select(F.col("TailNum").alias("tail_num"), planned_departure().alias("at"), parse_decimal("DepDelayMinutes").alias("late"),
-                                     F.coalesce(parse_decimal("ArrDelayMinutes"), F.lit(0.0)).alias("arrived"))
-    counted = (rows.where("tail_num is not null and at is not null and late is not null")
+    rows = flights.select(record_key(flights).alias("record"), F.col("TailNum").alias("tail_num"), planned_departure().alias("at"),
+                          parse_decimal("DepDelayMinutes").alias("late"), F.coalesce(parse_decimal("ArrDelayMinutes"), F.lit(0.0)).alias("arrived"))
+    counted = (rows.where("tail_num is not null and at is not null and late is not null").repartition("tail_num", "at").distinct()
                .groupBy("tail_num", "at", "late").agg(F.count("*").alias("n"), F.max("arrived").alias("arrived")))
     moments = counted.groupBy("tail_num", "at").agg(F.collect_list(F.struct("late", "n")).alias("flights"), F.max("arrived").alias("arrived"))
     order = Window.partitionBy("tail_num").orderBy("at")

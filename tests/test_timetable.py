@@ -8,7 +8,7 @@ import pytest
 
 from skyrank.operators import network, timetable
 from skyrank.plans import reports, timetable as jobs
-from tests.helpers import duck, rows
+from tests.helpers import duck, physical_plan, rows
 
 LEG = ("FlightDate", "Origin", "Dest", "CRSDepTime", "CRSArrTime")
 
@@ -73,6 +73,13 @@ def test_delay_chains_by_hand(spark):
     assert rows(timetable.delay_chains(table(spark, columns, [*data, data[0]])).collect()) == rows(want)
 
 
+def test_delay_chains_do_not_move_whole_rows(spark):
+    columns = ("TailNum", "FlightDate", "CRSDepTime", "DepDelayMinutes", "ArrDelayMinutes", "Note")
+    found = timetable.delay_chains(table(spark, columns, [("N1", "2008-01-01", "800", "10", "0", note) for note in ("x", "y", "y", None)]))
+    assert rows(found.collect()) == [("N1", clock("800"), 3, 30.0, 0.0)]
+    assert not [line for line in physical_plan(found).splitlines() if "Note#" in line and ("Exchange" in line or "Aggregate" in line)]
+
+
 def test_last_known_delay_by_hand(spark):
     columns = ("Origin", "FlightDate", "CRSDepTime", "DepDelay")
     data = [("A", "2008-01-01", "900", "5.00"), ("A", "2008-01-01", "0910", "-5.00"), ("A", "2008-01-01", "905", None), ("A", "2008-01-01", "906", None),
