@@ -3,12 +3,14 @@
 Times are minutes since 1970-01-01, clock time read as UTC.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyrank.functions.parse import parse_clock, parse_date, parse_decimal
 from skyrank.operators.flights import record_key
-from skyrank.sources.tables import staged
 
 
 def planned_departure() -> Column:
@@ -31,29 +33,61 @@ def earliest_arrivals(flights: DataFrame, change: int = 60) -> DataFrame:
     All legs of a trip have the same FlightDate, and each leaves ``change`` minutes or more after the last
     one arrived. Repeated rows change nothing; rows without readable times or airports are no legs.
 
-    Searches in rounds of one more leg. Only the earliest arrival per pair of airports and day is
-    kept, and only pairs that the last round made earlier are extended, so what a round holds
-    depends on days and airports and not on the number of flights. With the same number of
-    legs, arriving earlier at a stop is never worse, so no best trip is lost.
+    The legs of a day are searched together, days apart from each other: see ``_arrivals_of_a_day``.
     """
-    timetable = staged(
-        flights.select(parse_date("FlightDate").alias("flight_date"), F.col("Origin").alias("via"), F.col("Dest").alias("dest"),
-                       planned_departure().alias("departs"), planned_arrival().alias("arrives"))
-        .where("via is not null and dest is not null and departs is not null and arrives is not null and via != dest")
-        .groupBy("flight_date", "via", "dest", "departs").agg(F.min("arrives").alias("arrives")), "timetable")
-    keys = ["flight_date", "origin", "dest"]
-    best = staged(timetable.withColumnRenamed("via", "origin").groupBy(*keys).agg(F.min("arrives").alias("arrives"), F.lit(1).alias("legs")),
-                  "arrivals-1")
-    n = 1
-    while not best.where(F.col("legs") == n).isEmpty():
-        reached = best.where(F.col("legs") == n).select("flight_date", "origin", F.col("dest").alias("via"), F.col("arrives").alias("at"))
-        further = (reached.join(timetable, ["flight_date", "via"])
-                   .where((F.col("departs") >= F.col("at") + change) & (F.col("dest") != F.col("origin")))
-                   .groupBy(*keys).agg(F.min("arrives").alias("arrives"), F.lit(n + 1).alias("legs")))
-        n += 1
-        best = staged(best.union(further).groupBy(*keys).agg(F.min(F.struct("arrives", "legs")).alias("b")).select(*keys, "b.arrives", "b.legs"),
-                      f"arrivals-{n}")
-    return best.select(*keys, at_minute("arrives").alias("arrival"), "legs")
+    legs = (flights.select(parse_date("FlightDate").alias("flight_date"), F.col("Origin").alias("via"), F.col("Dest").alias("dest"),
+                           planned_departure().alias("departs"), planned_arrival().alias("arrives"))
+            .where("via is not null and dest is not null and departs is not null and arrives is not null and via != dest")
+            .groupBy("flight_date", "via", "dest", "departs").agg(F.min("arrives").alias("arrives")))
+    found = legs.groupBy("flight_date").applyInArrow(lambda day: _arrivals_of_a_day(day, change),
+                                                     "flight_date date, origin string, dest string, arrives long, legs int")
+    return found.select("flight_date", "origin", "dest", at_minute("arrives").alias("arrival"), "legs")
+
+
+def _arrivals_of_a_day(day: pa.Table, change: int, block: int = 128) -> pa.Table:
+    """Earliest arrivals over the legs of one day, following its clock once for each ``block`` of origins.
+
+    ``known`` holds, per airport and origin, the fewest legs after which a traveller can leave the airport by
+    now. A leg adds one to it when it departs, and hands that on to its destination once it has arrived
+    and the time for a change is over. So each leg is looked at once, whatever the number of trips.
+    """
+    day = day.sort_by([("departs", "ascending"), ("dest", "ascending")])
+    names = pa.chunked_array([*day["via"].chunks, *day["dest"].chunks]).unique()
+    via, dest = (pc.index_in(day[c], names).to_numpy() for c in ("via", "dest"))
+    departs, arrives = day["departs"].to_numpy(), day["arrives"].to_numpy()
+    by_change = np.argsort(arrives + change, kind="stable")
+    minutes, starts = np.unique(departs, return_index=True)
+    over = np.searchsorted((arrives + change)[by_change], minutes, side="right")
+    never, latest = 1 << 14, np.iinfo(np.int64).max
+
+    def lower(table: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
+        """Put the least of ``values`` and ``table`` into its rows ``at``, which are in order."""
+        firsts = np.flatnonzero(np.diff(at, prepend=-1))
+        table[at[firsts]] = np.minimum(table[at[firsts]], np.minimum.reduceat(values, firsts, axis=0))
+
+    found = []
+    for low in range(0, len(names), block):
+        origins = np.arange(low, min(low + block, len(names)))
+        known = np.full((len(names), len(origins)), never, np.int16)
+        known[origins, origins - low] = 0
+        best = np.full(known.shape, latest)
+        legs = np.empty((len(via), len(origins)), np.int16)
+        done = 0
+        for start, end, now in zip(starts, [*starts[1:], len(via)], over):
+            if now > done:
+                changed = by_change[done:now]
+                changed = changed[np.argsort(dest[changed], kind="stable")]
+                lower(known, dest[changed], legs[changed])
+                done = now
+            legs[start:end] = known[via[start:end]] + 1
+            # Arrival and legs in one number, so that the least has the fewest legs of the earliest arrival.
+            lower(best, dest[start:end], np.where(legs[start:end] < never, arrives[start:end, None] * never + legs[start:end], latest))
+        best[origins, origins - low] = latest
+        to, origin = np.nonzero(best < latest)
+        arrival, n = np.divmod(best[to, origin], never)
+        found.append(pa.table({"flight_date": pa.repeat(day["flight_date"][0], len(to)), "origin": names.take(pa.array(origin + low)),
+                               "dest": names.take(pa.array(to)), "arrives": arrival, "legs": n.astype(np.int32)}))
+    return pa.concat_tables(found)
 
 
 def delay_chains(flights: DataFrame, rest: int = 720) -> DataFrame:

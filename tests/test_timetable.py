@@ -4,6 +4,7 @@ import datetime
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyrank.operators import network, timetable
@@ -54,6 +55,14 @@ def test_earliest_arrivals_match_all_trips(spark, seed):
     assert rows(timetable.earliest_arrivals(table(spark, LEG, data)).collect()) == rows(want)
 
 
+def test_a_day_is_searched_once_for_each_block_of_origins():
+    r = random.Random(7)
+    legs = [(a, b, dep, dep + r.randrange(1, 300)) for a, b, dep in ((*r.sample("ABCDEFGHI", 2), r.randrange(0, 1440, 5)) for _ in range(200))]
+    day = pa.table({"flight_date": [datetime.date(2008, 1, 1)] * len(legs), **dict(zip(("via", "dest", "departs", "arrives"), map(list, zip(*legs))))})
+    found = [rows(map(tuple, (x.values() for x in timetable._arrivals_of_a_day(day, 60, block).to_pylist()))) for block in (1, 4, 128)]
+    assert found[0] == found[1] == found[2] and len(found[0]) > 60
+
+
 def test_earliest_arrivals_of_no_flights(spark):
     assert timetable.earliest_arrivals(table(spark, LEG, [])).collect() == []
 
