@@ -143,5 +143,6 @@ def with_last_known_delay(flights: DataFrame) -> DataFrame:
     order = Window.partitionBy("airport").orderBy("at", "left")
     answers = (both.withColumn("last", F.last("last", ignorenulls=True).over(order)).where("left = 0 and last is not null")
                .select(F.col("airport").alias("of_airport"), F.col("at").alias("of_at"), "last"))
-    return (flights.join(answers, (F.col("Origin") == F.col("of_airport")) & (planned == F.col("of_at")), "left")
+    # The planned minute is a column of its own, so that sorting for the join doesn't parse it again at each comparison.
+    return (flights.withColumn("asked_at", planned).join(answers, (F.col("Origin") == F.col("of_airport")) & (F.col("asked_at") == F.col("of_at")), "left")
             .select(*flights.columns, F.timestamp_micros("last.at").alias("last_departure"), F.col("last.delay").alias("last_delay")))

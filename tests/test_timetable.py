@@ -101,6 +101,18 @@ def test_last_known_delay_by_hand(spark):
     assert rows(got) == rows(want)
 
 
+def test_last_known_delay_sorts_by_parsed_times(spark):
+    columns = ("Origin", "FlightDate", "CRSDepTime", "DepDelay")
+    found = timetable.with_last_known_delay(table(spark, columns, [("A", "2008-01-01", "900", "5.00")]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        plan = physical_plan(found.select("*"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sorts = [line for line in plan.splitlines() if "Sort" in line]
+    assert any("SortMergeJoin" in line for line in sorts) and not [line for line in sorts if "CRSDepTime" in line]
+
+
 def test_importance_matches_a_dense_solution(spark):
     r = random.Random(4)
     flights = [(r.choice("ABCDEFG"), r.choice("AABCDEFGHI")) for _ in range(60)] + [(None, "A"), ("A", None)]
