@@ -82,6 +82,19 @@ def test_repeated_strings_match_brute_force(spark, least):
         assert len(got[i].spans) == sum(j - 1 not in gone for j in gone)
 
 
+def test_only_equal_suffixes_are_sorted_again(monkeypatch):
+    r = np.random.default_rng(6)
+    text = r.integers(1, 27, 8000)
+    text[-500:] = text[:500]
+    text = np.append(text, 0)
+    sizes, sort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda values, **options: sizes.append(len(values)) or sort(values, **options))
+    order = repeats.suffix_order(text, 401)
+    beginnings = [text[i:i + 401].tolist() for i in order]
+    assert sorted(order) == list(range(len(text))) and beginnings == sorted(beginnings)
+    assert sum(sizes) < 2 * len(text)
+
+
 def test_common_passage_is_searched_in_bounded_cells(spark, monkeypatch):
     r = random.Random(4)
     letters = lambda n: "".join(r.choices("abcdefgh", k=n))
