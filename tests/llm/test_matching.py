@@ -95,6 +95,24 @@ def test_only_equal_suffixes_are_sorted_again(monkeypatch):
     assert sum(sizes) < 2 * len(text)
 
 
+def test_texts_are_not_shuffled_for_a_few_crowded_segments(spark, monkeypatch):
+    r = random.Random(7)
+    letters = lambda n: "".join(r.choices("abcdefgh", k=n))
+    passage = letters(300)
+    texts = docs(spark, [letters(70) + passage + letters(70) for _ in range(30)])
+    monkeypatch.setattr(repeats, "CROWDED", 2000)
+    plans, stage = [], repeats.staged
+    monkeypatch.setattr(repeats, "staged", lambda df, name: plans.append((name, df._jdf.queryExecution().executedPlan().toString())) or stage(df, name))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeats.repeated_ranges(texts, 60)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    again = [plan for name, plan in plans if name == "segments"][1:]
+    assert again and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in again)
+
+
 def test_common_passage_is_searched_in_bounded_cells(spark, monkeypatch):
     r = random.Random(4)
     letters = lambda n: "".join(r.choices("abcdefgh", k=n))
