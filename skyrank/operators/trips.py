best_two_leg_trips_every_year: compare only trips that can repeat

Symptom: The trip search spilled 1,169 MB on 0.08 GB of flights, because every found trip was held and moved once more to drop repeated rows.
Evidence: 27.5 million trips went through a distinct after the join: 706 of 889 MB shuffled and all of the spill. Trips repeat only if a route has several dates with the same dd/MM.
Fix: Mark first legs whose route has one date for its dd/MM. Their trips are distinct by construction and leave the join as results; only the others are compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1867 -> 1042 s, shuffle 4.92 -> 1.50 GB, spill 2.09 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 52 -> 38 s, peak JVM execution memory of a task 822 -> 705 MB; at 6 GB of input CPU 4222 -> 3394 s, shuffle 11.25 -> 7.27 GB, spill 2.39 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 944 -> 503 MB; with hot keys, at 1 GB of input CPU 1757 -> 1115 s, shuffle 4.92 -> 1.49 GB, spill 2.09 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 53 -> 44 s, peak JVM execution memory of a task 822 -> 705 MB.

@@ -16,7 +16,7 @@ plain hash/sort-merge equi-join and never a theta join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyrank.functions.parse import day_month_label
@@ -72,23 +72,34 @@ def best_two_leg_trips(legs: DataFrame, gap_days: int = 2, cutoff: int = 1200,
     """
     by = list(by)
     best = best_legs_per_side(legs, cutoff, by)
-    first = one_side(best, 1).alias("a")
-    second = one_side(best, 2).alias("b")
+    # dd/MM drops the year, so trips of two dates can meet in one row. Most routes have one date
+    # per dd/MM: their trips are distinct already, and only the others are compared.
+    first = one_side(best, 1).withColumn("dt", day_month_label("flight_date"))
+    same_day = Window.partitionBy(*by, "origin", "dest", "dt")
+    first = first.withColumn("one_date", F.min("flight_date").over(same_day) == F.max("flight_date").over(same_day))
+    second = one_side(best, 2)
+    distinct = _connected(first.where("one_date"), second, gap_days, by)
+    compared = _connected(first.where("not one_date"), second, gap_days, by).distinct()
+    # Comparing rows makes a delay of -0.0 plain 0.0, and so does adding 0.0.
+    return distinct.withColumn("arr_delay", F.col("arr_delay") + F.lit(0.0)).unionByName(compared)
+
+
+def _connected(first: DataFrame, second: DataFrame, gap_days: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each first leg with every second leg that leaves its destination ``gap_days`` later."""
+    first, second = first.alias("a"), second.alias("b")
     cond = [F.col("a.dest") == F.col("b.origin"),
             F.date_add(F.col("a.flight_date"), gap_days) == F.col("b.flight_date")]
     cond += [F.col(f"a.{k}") == F.col(f"b.{k}") for k in by]
-    trips = first.join(second, on=cond, how="inner").select(
+    return first.join(second, on=cond, how="inner").select(
         *[F.col(f"a.{k}").alias(k) for k in by],
         F.col("a.origin").alias("x"),
         F.col("a.dest").alias("y"),
         F.col("b.dest").alias("z"),
-        day_month_label(F.col("a.flight_date")).alias("dt"),
+        F.col("a.dt").alias("dt"),
         (F.col("a.arr_delay") + F.col("b.arr_delay")).alias("arr_delay"),
         F.col("a.flight_label").alias("x_y_flight"),
         F.col("b.flight_label").alias("y_z_flight"),
     )
-    # dd/MM drops the year, so two first-leg dates of different years could meet in one row.
-    return trips.distinct()
 
 
 def _sided(legs: DataFrame, cutoff: int, gap_days: int) -> DataFrame:

@@ -1,3 +1,6 @@
+import datetime
+import math
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -136,3 +139,36 @@ def test_typed_year_partitions_give_same_trips_and_prune(spark, data_dir, workdi
     assert rows(from_typed.collect()) == rows(from_text.collect())
     scan = physical_plan(L.year_rows(typed, 2008))
     assert "PartitionFilters: [isnotnull(Year" in scan and "(Year#" in scan
+
+
+def legs_frame(spark, data):
+    return spark.createDataFrame(
+        [(o, d, t, datetime.date.fromisoformat(day), label, delay) for o, d, t, day, label, delay in data],
+        "origin string, dest string, dep_time int, flight_date date, flight_label string, arr_delay double")
+
+
+def test_trips_of_two_years_meet_in_one_row(spark):
+    legs = legs_frame(spark, [
+        ("A", "B", 800, "2007-03-01", "ZZ1", 1.0), ("B", "C", 1300, "2007-03-03", "ZZ2", 2.0),
+        ("A", "B", 900, "2008-03-01", "ZZ1", 2.0), ("B", "C", 1300, "2008-03-03", "ZZ2", 1.0),
+        ("A", "B", 900, "2008-03-01", "ZZ1", 2.0), ("B", "D", 1300, "2008-03-03", None, 4.0),
+        ("E", "B", 700, "2008-03-01", None, -0.0), ("B", "F", 1400, "2008-03-03", "ZZ3", -0.0),
+    ])
+    got = T.best_two_leg_trips(legs).where("x = 'A' or z = 'F'").collect()
+    assert rows(got) == rows([
+        ("A", "B", "C", "01/03", 3.0, "ZZ1", "ZZ2"), ("A", "B", "D", "01/03", 6.0, "ZZ1", None),
+        ("A", "B", "F", "01/03", 2.0, "ZZ1", "ZZ3"), ("E", "B", "F", "01/03", 0.0, None, "ZZ3"),
+    ])
+    assert [math.copysign(1, r.arr_delay) for r in got if r.x == "E"] == [1.0]
+
+
+def test_trips_of_one_date_are_not_compared_after_the_join(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(P.best_two_leg_trips_every_year(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    after_join = plan[:plan.index("SortMergeJoin")]
+    assert "Exchange" not in after_join and "Aggregate" not in after_join
