store_best_two_leg_trips: move each trip once on its way into the table

Symptom: The job shuffled 897 MB for 0.08 GB of flights.
Evidence: 13.4 million trips were moved twice: 373 MB to find trips with one key, 481 MB for the upsert, which sent the key columns twice and sorted all rows before and after the move.
Fix: Only trips of routes with several dates for one dd/MM are searched for equal keys. The upsert sends each column once and sorts after the move only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1219 -> 1071 s, shuffle 3.62 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.50 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 805 -> 336 MB; at 6 GB of input CPU 2278 -> 2062 s, shuffle 4.79 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.27 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 1249 -> 964 s, shuffle 3.62 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.50 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 805 -> 336 MB.

@@ -72,18 +72,24 @@ def best_two_leg_trips(legs: DataFrame, gap_days: int = 2, cutoff: int = 1200,
     """
     by = list(by)
     best = best_legs_per_side(legs, cutoff, by)
-    # dd/MM drops the year, so trips of two dates can meet in one row. Most routes have one date
-    # per dd/MM: their trips are distinct already, and only the others are compared.
-    first = one_side(best, 1).withColumn("dt", day_month_label("flight_date"))
-    same_day = Window.partitionBy(*by, "origin", "dest", "dt")
-    first = first.withColumn("one_date", F.min("flight_date").over(same_day) == F.max("flight_date").over(same_day))
-    second = one_side(best, 2)
+    first, second = _first_legs(best, by), one_side(best, 2)
     distinct = _connected(first.where("one_date"), second, gap_days, by)
     compared = _connected(first.where("not one_date"), second, gap_days, by).distinct()
     # Comparing rows makes a delay of -0.0 plain 0.0, and so does adding 0.0.
     return distinct.withColumn("arr_delay", F.col("arr_delay") + F.lit(0.0)).unionByName(compared)
 
 
+def _first_legs(best: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """First legs with their day ``dt`` as dd/MM, and ``one_date``: whether their route has one date for it.
+
+    dd/MM drops the year, so trips of two dates can have the same x, y, z and dt. Most routes have
+    one date per dd/MM: their trips are apart already, and only the others need to be compared.
+    """
+    first = one_side(best, 1).withColumn("dt", day_month_label("flight_date"))
+    same_day = Window.partitionBy(*by, "origin", "dest", "dt")
+    return first.withColumn("one_date", F.min("flight_date").over(same_day) == F.max("flight_date").over(same_day))
+
+
 def _connected(first: DataFrame, second: DataFrame, gap_days: int, by: Sequence[str] = ()) -> DataFrame:
     """Each first leg with every second leg that leaves its destination ``gap_days`` later."""
     first, second = first.alias("a"), second.alias("b")
@@ -156,21 +162,9 @@ def best_trip_per_key(legs: DataFrame, gap_days: int = 2, cutoff: int = 1200) ->
             .groupBy("side", "origin", "dest", "flight_date")
             .agg(F.min(F.struct("arr_delay", "flight_label")).alias("best"))
             .select("side", "origin", "dest", "flight_date", "best.arr_delay", "best.flight_label"))
-    first = one_side(best, 1).alias("a")
-    second = one_side(best, 2).alias("b")
-    cond = [F.col("a.dest") == F.col("b.origin"),
-            F.date_add(F.col("a.flight_date"), gap_days) == F.col("b.flight_date")]
-    trips = first.join(second, on=cond, how="inner").select(
-        F.col("a.origin").alias("x"),
-        F.col("a.dest").alias("y"),
-        F.col("b.dest").alias("z"),
-        day_month_label(F.col("a.flight_date")).alias("dt"),
-        (F.col("a.arr_delay") + F.col("b.arr_delay")).alias("arr_delay"),
-        F.col("a.flight_label").alias("x_y_flight"),
-        F.col("b.flight_label").alias("y_z_flight"),
-    )
-    # dd/MM drops the year: should two first-leg dates share a key, keep the smallest labels.
-    return one_trip_per_key(trips)
+    first, second = _first_legs(best), one_side(best, 2)
+    return _connected(first.where("one_date"), second, gap_days).unionByName(
+        one_trip_per_key(_connected(first.where("not one_date"), second, gap_days)))
 
 
 def one_trip_per_key(trips: DataFrame, keys: Sequence[str] = ("x", "y", "z", "dt")) -> DataFrame:

@@ -30,10 +30,11 @@ def upsert(saved: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     grouped by key and the newer one stays. Saved rows keep every value, empty or null lists
     included.
     """
-    row = F.struct(*saved.columns).alias("row")
-    both = saved.select(row, F.lit(0).alias("age")).union(new.select(row, F.lit(1).alias("age")))
-    return (both.groupBy(*[F.col(f"row.{k}") for k in keys]).agg(F.max_by("row", "age").alias("row"))
-            .select(*[F.col(f"row.{c}").alias(c) for c in saved.columns]))
+    both = saved.withColumn("_new", F.lit(0)).union(new.select(*saved.columns).withColumn("_new", F.lit(1)))
+    values = F.struct(*[c for c in saved.columns if c not in keys])
+    # Hardly any key has two rows, so grouping them before they move would only sort them once more.
+    return (both.repartition(*keys).groupBy(*keys).agg(F.max_by(values, "_new").alias("_row"))
+            .select(*[c if c in keys else F.col(f"_row.{c}").alias(c) for c in saved.columns]))
 
 
 def upsert_newest(saved: DataFrame, new: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import datetime
 
 from skyrank.sources.keyed import current_parts, latest_snapshot, read_keyed, upsert, upsert_newest, write_changed, write_upsert
-from tests.helpers import rows
+from tests.helpers import physical_plan, rows
 
 
 def test_upsert_replaces_present_keys_and_keeps_others(spark):
@@ -12,6 +12,25 @@ def test_upsert_replaces_present_keys_and_keeps_others(spark):
     assert rows(upsert(out, new, ["airport"]).collect()) == rows(out.collect())
 
 
+def test_upsert_groups_null_keys_repeated_rows_and_tables_of_keys(spark):
+    saved = spark.createDataFrame([("A", None, 1), (None, None, 2), ("B", "b", 3), ("B", "b", 3)], "k string, l string, v int")
+    new = spark.createDataFrame([(9, None, None), (None, None, "A")], "v int, l string, k string")
+    assert rows(upsert(saved, new, ["k", "l"]).collect()) == rows([("A", None, None), (None, None, 9), ("B", "b", 3)])
+    keys = upsert(saved.select("k", "l"), new.select("k", "l"), ["k", "l"])
+    assert rows(keys.collect()) == rows([("A", None), (None, None), ("B", "b")])
+
+
+def test_upsert_moves_rows_before_it_sorts_them(spark):
+    saved = spark.range(9).selectExpr("cast(id as string) as k", "cast(id as string) as v")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical_plan(upsert(saved, saved, ["k"]))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_older_window_never_overwrites_newer(spark):
     t1, t2 = datetime.datetime(2024, 2, 1, 0, 1), datetime.datetime(2024, 2, 1, 0, 2)
     saved = spark.createDataFrame([("A", ["new"], t2)], "airport string, l array<string>, window_start timestamp")

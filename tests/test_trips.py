@@ -162,11 +162,24 @@ def test_trips_of_two_years_meet_in_one_row(spark):
     assert [math.copysign(1, r.arr_delay) for r in got if r.x == "E"] == [1.0]
 
 
-def test_trips_of_one_date_are_not_compared_after_the_join(spark, data_dir):
+def test_best_trip_of_two_years_is_the_one_with_the_smallest_labels(spark):
+    legs = legs_frame(spark, [
+        ("A", "B", 800, "2007-03-01", "ZZ2", 1.0), ("B", "C", 1300, "2007-03-03", "ZZ1", 1.0),
+        ("A", "B", 900, "2008-03-01", "ZZ1", 5.0), ("B", "C", 1300, "2008-03-03", "ZZ3", 5.0),
+        ("A", "B", 900, "2008-03-01", "ZZ1", 5.0), ("B", "C", 1300, "2008-03-03", "ZZ4", 5.0),
+        ("E", "B", 700, "2008-03-01", None, -0.0), ("E", "B", 700, "2008-03-01", "ZZ9", 0.0),
+    ])
+    assert rows(T.best_trip_per_key(legs).collect()) == rows([
+        ("A", "B", "C", "01/03", 10.0, "ZZ1", "ZZ3"), ("E", "B", "C", "01/03", 5.0, None, "ZZ3")])
+
+
+@pytest.mark.parametrize("find", [T.best_two_leg_trips, T.best_trip_per_key])
+def test_trips_of_one_date_are_not_compared_after_the_join(spark, data_dir, find):
+    legs = L.flight_legs(project_flight_columns(spark.read.parquet(f"{data_dir}/sf0.001/ontime_raw.parquet")))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = physical_plan(P.best_two_leg_trips_every_year(spark, f"{data_dir}/sf0.001"))
+        plan = physical_plan(find(legs))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
