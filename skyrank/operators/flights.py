@@ -45,13 +45,14 @@ def project_flight_columns(df: DataFrame, columns: Iterable[str] = FLIGHT_COLUMN
 
 
 def record_key(df: DataFrame) -> Column:
-    """Sixteen bytes that tell apart rows of ``df`` which differ in any column: the start of a SHA-256 over all values.
+    """Two 64-bit hashes over all values, which tell apart rows of ``df`` that differ in any column.
 
     A job that counts repeated rows once moves this key with the few columns it needs, instead of whole rows.
     """
-    # JSON names each value and leaves nulls out, so different rows never spell the same text.
-    text = F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]))
-    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+    texts = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    # A hash passes over nulls, so each value comes with whether it is null.
+    values = [v for text in texts for v in (text, text.isNull())]
+    return F.struct(F.xxhash64(*values).alias("first"), F.xxhash64(F.lit(1), *values).alias("second"))
 
 
 def typed_flights(df: DataFrame) -> DataFrame:

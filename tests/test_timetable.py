@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from skyrank.operators import network, timetable
+from skyrank.operators.flights import record_key
 from skyrank.plans import reports, timetable as jobs
 from tests.helpers import duck, physical_plan, rows
 
@@ -89,6 +90,15 @@ def test_delay_chains_do_not_move_whole_rows(spark):
     assert not [line for line in physical_plan(found).splitlines() if "Note#" in line and ("Exchange" in line or "Aggregate" in line)]
 
 
+def test_record_key_tells_rows_apart_by_hashes_of_their_values(spark):
+    data = [("a", None, "b"), (None, "a", "b"), ("ab", None, None), ("a", "b", None), ("a", "", "b"), ("", "a", "b"),
+            (None, None, None), ("", "", ""), ("null", None, None), ("true", None, None)]
+    flights = table(spark, ("TailNum", "Origin", "Dest"), data * 2)
+    keys = flights.select(record_key(flights).alias("key"), "*").distinct()
+    assert keys.count() == keys.select("key").distinct().count() == len(data)
+    assert "xxhash64(" in physical_plan(keys) and "sha2(" not in physical_plan(keys)
+
+
 def test_last_known_delay_by_hand(spark):
     columns = ("Origin", "FlightDate", "CRSDepTime", "DepDelay")
     data = [("A", "2008-01-01", "900", "5.00"), ("A", "2008-01-01", "0910", "-5.00"), ("A", "2008-01-01", "905", None), ("A", "2008-01-01", "906", None),
